@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.support import start_session
+from tests.odd_feed import odd_tables
+from tests.support import data_dir, start_session, write_dataset
 from tradewind.deployment import Deployment, Route
 from tradewind.model import TOPICS
 from tradewind.sources.topics import FileTopics
@@ -16,6 +17,16 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def datasets(spark, tmp_path_factory):
+    """The folders of a realistic, an awkward and an empty dataset."""
+    return {
+        "sample": data_dir("sf0.01"),
+        "odd": write_dataset(tmp_path_factory.mktemp("odd"), odd_tables()),
+        "empty": write_dataset(tmp_path_factory.mktemp("empty"), {}),
+    }
+
+
 @pytest.fixture
 def workspace(spark):
     return Workspace.scratch(spark)

@@ -3,11 +3,15 @@
 import json
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -69,6 +73,22 @@ def messages(spark: SparkSession, values: Iterable, topic=SOUTHEAST_ASIA, first_
     return frame(spark, MESSAGE_SCHEMA, rows)
 
 
+def write_dataset(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
+    """Write a dataset in which the tables that are not given are empty."""
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def run_side_by_side(request: pytest.FixtureRequest, work: Callable, *parameters: str) -> dict[tuple, Future]:
+    """Do `work` for the `parameters` of every selected test that uses a fixture. Small jobs leave most cores idle."""
+    tests = [item for item in request.session.items if item.parent is request.node]
+    cases = [test.callspec.params for test in tests if request.fixturename in test.fixturenames]
+    distinct = dict.fromkeys(tuple(case[name] for name in parameters) for case in cases)
+    with ThreadPoolExecutor(5) as pool:
+        return {values: pool.submit(work, *values) for values in distinct}
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL, which may start with `-- uses:`, over the dataset in `folder`."""
     with duckdb.connect() as database:
@@ -102,10 +122,10 @@ def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | I
     if isinstance(actual, DataFrame):
         actual = actual.toArrow()
     if isinstance(expected, pa.Table):
-        assert [(each.name, each.type) for each in actual.schema] == [(each.name, each.type) for each in expected.schema]
+        assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     actual, expected = rows_of(actual), rows_of(expected)
     differing = [pair for pair in zip(actual, expected) if not all(map(_same, *pair)) or len(pair[0]) != len(pair[1])]
-    assert (len(actual), differing[:3]) == (len(expected), []), f"{len(actual)} / {len(expected)} rows: {differing[:3]}"
+    assert len(actual) == len(expected) and not differing, f"{len(actual)} / {len(expected)} rows: {differing[:3]}"
 
 
 def plan_of(rows: DataFrame) -> str:

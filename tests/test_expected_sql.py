@@ -1,14 +1,57 @@
-"""Every query that has SQL beside it returns what DuckDB computes from that SQL."""
+"""Every query that SQL can state returns what DuckDB computes from that SQL, on realistic, awkward and empty tables."""
 
 import pytest
 
-from tests.support import assert_rows, data_dir, run_sql
+from tests.support import assert_rows, rows_of, run_side_by_side, run_sql
 from tradewind.registry import all_queries, expected_sql
 
 QUERIES = all_queries()
+DATASETS = ["sample", "odd", "empty"]
 
+# The loads whose ids depend on how the rows fall into tasks, with the SQL for their other columns.
+WITH_FREE_IDS = {
+    "append_to_databases": "database_readings",
+    "load_weather_stream": "loaded_readings",
+    "merge_new_observations": "merged_readings",
+    "resume_load_from_offsets": "resumed_readings",
+}
+WITH_SQL = [name for name in QUERIES if expected_sql(name)]
+WITHOUT_SQL = [name for name in QUERIES if name not in [*WITH_SQL, *WITH_FREE_IDS]]
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if expected_sql(name)])
-def test_query_matches_its_sql(spark, name):
-    folder = data_dir("sf0.01")
-    assert_rows(QUERIES[name](spark, folder), run_sql(expected_sql(name), folder))
+
+@pytest.fixture(scope="module")
+def results(request, spark, datasets):
+    def run(name, dataset):
+        return QUERIES[name](spark, datasets[dataset]).toArrow()
+
+    return run_side_by_side(request, run, "name", "dataset")
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_matches_its_sql(results, datasets, name, dataset):
+    assert_rows(results[name, dataset].result(), run_sql(expected_sql(name), datasets[dataset]))
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+@pytest.mark.parametrize("name", WITH_FREE_IDS)
+def test_load_matches_its_sql_and_gives_unique_ids(results, datasets, name, dataset):
+    loaded = results[name, dataset].result()
+    assert_rows(loaded.drop_columns("id"), run_sql(expected_sql(WITH_FREE_IDS[name]), datasets[dataset]))
+    keys = rows_of(loaded.select(["topic", "id"]))
+    assert len(set(keys)) == len(keys) and all(row_id > 0 for _, row_id in keys)
+
+
+@pytest.mark.parametrize("dataset", ["sample", "odd"])
+@pytest.mark.parametrize("name", ["merge_new_observations", "resume_load_from_offsets"])
+def test_new_ids_lie_above_the_stored_ones(results, datasets, name, dataset):
+    stored = run_sql(expected_sql("stored_rows"), datasets[dataset])
+    highest = dict(rows_of(stored.group_by("topic").aggregate([("id", "max")])))
+    assert all(row["id"] > highest[row["topic"]] for row in results[name, dataset].result().to_pylist())
+
+
+@pytest.mark.parametrize("dataset", ["empty"])
+@pytest.mark.parametrize("name", WITHOUT_SQL)
+def test_query_copes_with_empty_tables(results, name, dataset):
+    seed_rows = 2 if name == "catalog_to_tables" else 0
+    assert results[name, dataset].result().num_rows == seed_rows

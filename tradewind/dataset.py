@@ -1,5 +1,6 @@
 """A folder that holds the feed's tables as `NAME.parquet`, and the common views of them."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,8 +46,8 @@ SCHEMAS = {
 WEATHER_TABLE = {SOUTHEAST_ASIA: "weather_southeast", EAST_ASIA: "weather_east"}
 
 _TWO_LETTER_CODES = 26 * 26
-_LEAST_BYTES_PER_TASK = 512 << 10
-_MOST_BYTES_PER_TASK = 128 << 20
+_LEAST_BYTES_PER_TASK = 256 << 10
+_MOST_BYTES_PER_TASK = 48 << 20
 
 
 class Dataset:
@@ -72,35 +73,37 @@ class Dataset:
 
     def lookups(self) -> DataFrame:
         """The lookup log with each answer's outcome."""
-        return classify(self.table("lookup_responses"))
+        return classify(self._ready_to_parse("lookup_responses", ["request_id"]))
 
     def located_cities(self) -> DataFrame:
         return located_cities(self.table("city_catalog"), self.countries)
 
     def topics(self) -> FileTopics:
         """The retained messages as topics to subscribe to."""
-        return FileTopics(self.spark, self.path("topic_messages"), tasks=self.parsing_tasks)
+        return FileTopics(self.spark, self.path("topic_messages"), tasks=self.parsing_tasks("topic_messages"))
 
     def committed_positions(self) -> DataFrame:
         return committed_positions(self.table("committed_offsets").where(F.col("topic").isin(TOPICS)))
 
-    @cached_property
-    def parsing_tasks(self) -> int | None:
-        """How many tasks to spread the messages over for parsing, or None if their files give enough tasks.
+    def parsing_tasks(self, name: str) -> int | None:
+        """How many tasks to spread a table of JSON documents over, or None if its files give enough tasks.
 
         Parsing costs far more than reading, so a log in a few mid-sized files is worth a shuffle. A large one is not.
         """
-        cores, files = self.spark.sparkContext.defaultParallelism, self.table("topic_messages").inputFiles()
+        cores, files = self.spark.sparkContext.defaultParallelism, self.table(name).inputFiles()
         if len(files) >= cores:
             return None
-        size = storage.size_in_bytes(self.spark, self.path("topic_messages"))
+        size = storage.size_in_bytes(self.spark, self.path(name))
         tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
         return tasks if tasks > len(files) and size < cores * _MOST_BYTES_PER_TASK else None
 
+    def _ready_to_parse(self, name: str, unique_key: Sequence[str]) -> DataFrame:
+        tasks = self.parsing_tasks(name)
+        return self.table(name).repartition(tasks, *unique_key) if tasks else self.table(name)
+
     def all_messages(self) -> DataFrame:
         """The retained messages of any topic, ready to be parsed on all cores."""
-        messages = self.table("topic_messages")
-        return messages.repartition(self.parsing_tasks, *POSITION) if self.parsing_tasks else messages
+        return self._ready_to_parse("topic_messages", POSITION)
 
     def messages(self) -> DataFrame:
         """The retained messages of the two regional topics."""

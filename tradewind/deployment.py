@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tradewind.dataset import Dataset
 from tradewind.model import CADENCE_SECONDS, COUNTRIES, MEASURE_TYPE, MEASURES, REJECT_SCHEMA, TOPICS, Countries
 from tradewind.runtime import Result, in_parallel, union_all
-from tradewind.sources.destinations import LOAD_ID, Destination, FileDestination
+from tradewind.sources.destinations import LOAD_ID, Destination, DestinationError, FileDestination
 from tradewind.sources.tables import Table
 from tradewind.sources.topics import FileTopics, Topics
 from tradewind.workspace import Workspace
@@ -36,15 +36,24 @@ class Route:
         keep_positions: bool = False,
     ) -> "Route":
         """A route to `destination`, by default a file-based table in the workspace in the region's precision."""
-        spark, name = workspace.spark, workspace.qualified(topic)
-        measure_type = MEASURE_TYPE.get(topic, "double")
+        spark, measure_type = workspace.spark, MEASURE_TYPE.get(topic, "double")
         return cls(
             topic,
-            destination or FileDestination(spark, f"{name}_weather_data", measure_type, keep_positions),
-            Table(spark, f"{name}_rejects", {**REJECT_SCHEMA, LOAD_ID: "string"}, [LOAD_ID]),
+            destination or FileDestination(spark, cls.table_name(workspace, topic), measure_type, keep_positions),
+            Table(spark, workspace.qualified(f"{topic}_rejects"), {**REJECT_SCHEMA, LOAD_ID: "string"}, [LOAD_ID]),
             cadence_seconds or CADENCE_SECONDS.get(topic, DEFAULT_CADENCE_SECONDS),
         )
 
+    @staticmethod
+    def table_name(workspace: Workspace, topic: str) -> str:
+        return workspace.qualified(f"{topic}_weather_data")
+
+    def file_table(self) -> Table:
+        """The table behind a file-based destination, for the jobs that rewrite stored rows."""
+        if not isinstance(self.destination, FileDestination):
+            raise DestinationError(f"This job rewrites Parquet tables, but {self.topic} goes to a database.")
+        return self.destination.table
+
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows that take this route. Only their topic decides, never the country that they name."""
         return rows.where(F.col("topic") == self.topic)
@@ -85,7 +94,7 @@ class Deployment:
 
         def copy(route: Route) -> None:
             route.destination.create()
-            route.destination.table.write_partition(dataset.stored(route.topic), "copied")
+            route.file_table().write_partition(dataset.stored(route.topic), "copied")
 
         deployment = cls.trial(dataset)
         deployment.for_each_route(copy)
@@ -108,5 +117,8 @@ class Deployment:
         """The rows of all destinations, or those added since `highest_ids` were noted; `topic` names the table."""
         return union_all(route.read((after_ids or {}).get(route.topic)) for route in self.routes)
 
+    def retained_messages(self) -> DataFrame:
+        return self.topics.read(self.topic_names)
+
     def rejected_messages(self) -> DataFrame:
         return union_all(route.rejects.read().drop(LOAD_ID) for route in self.routes)

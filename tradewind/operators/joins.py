@@ -9,7 +9,8 @@ from tradewind.runtime import settle
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 ROWS_PER_SALT = 2_000_000
-MAX_SALTED_KEYS = 50_000
+
+_HASH_BUCKETS = 1 << 16
 
 
 class Dimension:
@@ -37,15 +38,41 @@ class Dimension:
         """Join `facts` on the keys; `how` is inner, left, left_semi or left_anti."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        # Keys that are not among the hottest get a single salt, so the limit only bounds the broadcast.
-        counts = facts.groupBy(*self.keys).agg(F.ceil(F.count("*") / self.rows_per_salt).alias("_salts"))
-        hot = F.broadcast(settle(counts.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS)))
+        hot = self._hot_buckets(facts)
+
+        def salted(rows: DataFrame, salt: Column) -> DataFrame:
+            marked = rows.withColumn("_bucket", self._bucket()).join(F.broadcast(hot), "_bucket", "left")
+            return marked.withColumn("_salt", salt).drop(*hot.columns)
+
         salts = F.coalesce("_salts", F.lit(1))
-        matches_nothing = F.array_contains(F.array(*map(F.isnull, self.keys)), True)
-        salt = F.when(matches_nothing, F.spark_partition_id()).otherwise(F.spark_partition_id() % salts)
-        dealt = facts.join(hot, self.keys, "left").withColumn("_salt", salt)
-        copies = self.rows.join(hot, self.keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return dealt.drop("_salts").join(copies.drop("_salts"), [*self.keys, "_salt"], how).drop("_salt")
+        dealt = salted(facts, F.spark_partition_id() % salts)
+        copies = salted(self.rows, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return dealt.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(_HASH_BUCKETS))
+
+    def _hot_buckets(self, facts: DataFrame) -> DataFrame:
+        """The hash buckets of the keys that need several salts.
+
+        Counting a fixed number of buckets instead of the keys needs next to no shuffle and bounds the result.
+        """
+        counts = settle(facts.groupBy(self._bucket().alias("_bucket")).count())
+        total = counts.agg(F.sum("count")).first()[0] or 0
+        fair_share = max(self.rows_per_salt, 2 * total // _HASH_BUCKETS)
+        salts = F.ceil(F.col("count") / fair_share).cast("int")
+        return counts.select("_bucket", salts.alias("_salts")).where("_salts > 1")
+
+
+def without_known(offered: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The offered rows whose keys no known row has. Null equals null and NaN equals NaN.
+
+    For a small offer, `known` is scanned but not shuffled. `offered` is read twice, so cache or settle a costly one.
+    """
+    key = F.struct(*keys).alias("_key")
+    asked = Dimension(offered.select(key).distinct(), ["_key"])
+    found = asked.attach(known.select(key), "left_semi").distinct()
+    return offered.select("*", key).join(found, "_key", "left_anti").drop("_key")
 
 
 def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:

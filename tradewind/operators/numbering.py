@@ -13,6 +13,11 @@ from tradewind.runtime import settle
 _ROW_IN_TASK = (1 << 33) - 1
 
 
+def row_in_task() -> Column:
+    """A row's number within its task, from 0."""
+    return F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
+
+
 def sort_for_numbering(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     """Sort rows across tasks and fix the result, since Spark samples new range bounds for every action."""
     return settle(rows.orderBy(*order_by))
@@ -27,5 +32,4 @@ def number_rows(rows: DataFrame, first: int = 1, name: str = "id") -> tuple[Data
     counts = dict(rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect())
     starts = list(accumulate((counts.get(task, 0) for task in range(max(counts, default=0))), initial=first))
     task_start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), F.spark_partition_id())
-    number = task_start + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
-    return rows.withColumn(name, number), sum(counts.values())
+    return rows.withColumn(name, task_start + row_in_task()), sum(counts.values())

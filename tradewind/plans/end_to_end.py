@@ -7,15 +7,16 @@ from tradewind.deployment import Deployment
 from tradewind.plans.extract.catalog import export_catalog
 from tradewind.plans.extract.sweep import run_sweep
 from tradewind.plans.tables.setup import set_up
+from tradewind.sources.catalog import CatalogFiles
 from tradewind.sources.services import RecordedService, WeatherService
 from tradewind.sources.topics import EARLIEST
 from tradewind.streaming.loader import load
 
 
-def run_feed_once(deployment: Deployment, catalog_path: str, service: WeatherService, lines: bool = False) -> None:
+def run_feed_once(deployment: Deployment, catalog: CatalogFiles, service: WeatherService) -> None:
     """Reset and seed the tables, run one sweep, and load what it published."""
     set_up(deployment)
-    run_sweep(deployment, catalog_path, service, lines)
+    run_sweep(deployment, catalog, service)
     load(deployment, EARLIEST, bounded=True)
 
 

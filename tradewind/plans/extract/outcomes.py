@@ -100,4 +100,4 @@ def retry_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_limit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which the service throttled a sweep, and what each one cost."""
-    return throttling_bursts(Dataset(spark, data_dir).lookups())
+    return throttling_bursts(Dataset(spark, data_dir).table("lookup_responses"))

@@ -8,7 +8,7 @@ from tradewind.functions.documents import OBSERVATION_LAYOUT, Field, encode_docu
 from tradewind.functions.measures import finite_or_null, to_kelvin
 from tradewind.functions.names import code_of_name
 from tradewind.functions.times import epoch_seconds
-from tradewind.model import COUNTRIES, MEASURES, Countries
+from tradewind.model import COUNTRIES, MEASURES, TOPICS, Countries
 from tradewind.operators.observations import read_documents
 from tradewind.sources.topics import FileTopics, Topics
 from tradewind.workspace import Workspace
@@ -48,7 +48,7 @@ def republish_stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = Dataset(spark, data_dir)
     topics = FileTopics(spark, Workspace.scratch(spark).path("topics"))
     republish(topics, dataset.stored_rows(), dataset.countries)
-    received = read_documents(topics.read(), layout={**OBSERVATION_LAYOUT, "dt": Field("dt", "bigint")})
+    received = read_documents(topics.read(TOPICS), layout={**OBSERVATION_LAYOUT, "dt": Field("dt", "bigint")})
     return received.select(
         "topic",
         F.col("origin").cast("bigint").alias("id"),

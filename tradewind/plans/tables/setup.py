@@ -1,5 +1,6 @@
 """The set-up job: reset, seed and validate the regional tables."""
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,9 @@ from pyspark.sql import functions as F
 from tradewind.dataset import WEATHER_TABLE, Dataset
 from tradewind.deployment import Deployment, Route
 from tradewind.model import EAST_ASIA, MEASURE_TYPE, READING, SOUTHEAST_ASIA, TOPICS, ddl, reading_schema
-from tradewind.runtime import union_all
-from tradewind.sources.destinations import Destination, FileDestination, new_load_id
+from tradewind.runtime import one_row, union_all
+from tradewind.sources.destinations import Destination, DestinationError, FileDestination, new_load_id
 from tradewind.sources.tables import conform
-from tradewind.workspace import Workspace
 
 FIRST_ID = 1
 
@@ -22,14 +22,6 @@ SEED_READINGS = {
 }
 
 
-class DestinationError(Exception):
-    """A destination table is missing or lacks its probe row."""
-
-
-def _one_row(spark: SparkSession, **values: object) -> DataFrame:
-    return spark.range(1, numPartitions=1).select(*[F.lit(value).alias(name) for name, value in values.items()])
-
-
 def reset_tables(deployment: Deployment) -> None:
     """Discard each route's destination table, and nothing else, and create it empty."""
 
@@ -45,7 +37,7 @@ def seed_tables(deployment: Deployment, seeds: Mapping[str, tuple] = SEED_READIN
 
     def seed(route: Route) -> None:
         if route.topic in seeds:
-            reading = _one_row(deployment.workspace.spark, **dict(zip(READING, seeds[route.topic])))
+            reading = one_row(deployment.workspace.spark, **dict(zip(READING, seeds[route.topic])))
             route.destination.append(reading, new_load_id("seed"))
 
     deployment.for_each_route(seed)
@@ -67,7 +59,7 @@ def check_destinations(
     findings = []
     for name, destination in destinations.items():
         label = F.lit(name).alias("destination")
-        findings.append(_one_row(spark, row_count=None).select(label, F.col("row_count").cast("bigint"), no_probe))
+        findings.append(one_row(spark, row_count=None).select(label, F.col("row_count").cast("bigint"), no_probe))
         if destination.exists():
             probe = conform(read_by_id(destination, probe_id), reading_schema())
             findings.append(probe.select(label, F.lit(0).alias("row_count"), F.struct(*READING).alias("probe")))
@@ -97,12 +89,12 @@ def set_up(deployment: Deployment, seeds: Mapping[str, tuple] = SEED_READINGS) -
     require_tables(deployment, dict.fromkeys(seeds, FIRST_ID))
 
 
-def name_weather_tables(dataset: Dataset, workspace: Workspace) -> dict[str, FileDestination]:
-    """Give a dataset's weather tables names in a workspace, as views, so that they are neither copied nor changed."""
+def name_weather_tables(dataset: Dataset) -> dict[str, FileDestination]:
+    """Give a dataset's weather tables names in the session, as views, so that they are neither copied nor changed."""
     destinations = {}
     for topic in TOPICS:
-        name, path = workspace.qualified(WEATHER_TABLE[topic]), dataset.path(WEATHER_TABLE[topic])
-        dataset.spark.sql(f"CREATE VIEW {name} AS SELECT * FROM parquet.`{path.replace('`', '``')}`")
+        name = f"{WEATHER_TABLE[topic]}_{uuid.uuid4().hex}"
+        dataset.stored(topic).createTempView(name)
         destinations[topic] = FileDestination(dataset.spark, name, MEASURE_TYPE[topic])
     return destinations
 
@@ -138,7 +130,7 @@ def seed_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each weather table's first row by its primary key."""
-    destinations = name_weather_tables(Dataset(spark, data_dir), Workspace.scratch(spark))
+    destinations = name_weather_tables(Dataset(spark, data_dir))
     return union_all(
         read_by_id(destination, FIRST_ID).select(F.lit(topic).alias("topic"), "*")
         for topic, destination in destinations.items()
@@ -147,5 +139,5 @@ def point_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each weather table exists and holds its first row, and how many rows it has."""
-    destinations = name_weather_tables(Dataset(spark, data_dir), Workspace.scratch(spark))
+    destinations = name_weather_tables(Dataset(spark, data_dir))
     return check_destinations(spark, destinations).select("destination", "status", "row_count")

@@ -1,7 +1,4 @@
-"""Readings that callers hand in, already in final units. `entry_id` is their order of arrival.
-
-The jobs here change file-based destinations.
-"""
+"""Readings that callers hand in, already in final units. `entry_id` is their order of arrival."""
 
 from collections.abc import Sequence
 
@@ -35,7 +32,11 @@ def _screen(deployment: Deployment, supplied: DataFrame) -> DataFrame:
 def append_supplied(deployment: Deployment, supplied: DataFrame) -> None:
     """Append every valid reading as it is, numbered in order of arrival after its table's highest id."""
     valid, load_id = _screen(deployment, supplied), new_load_id("supplied")
-    deployment.for_each_route(lambda route: route.destination.append_in_order(route.select(valid), ["entry_id"], load_id))
+
+    def append(route: Route) -> None:
+        route.destination.append_in_order(route.select(valid), ["entry_id"], load_id)
+
+    deployment.for_each_route(append)
 
 
 def apply_corrections(deployment: Deployment, supplied: DataFrame) -> DataFrame:
@@ -47,14 +48,14 @@ def apply_corrections(deployment: Deployment, supplied: DataFrame) -> DataFrame:
     valid, load_id = _screen(deployment, supplied), new_load_id("corrections")
 
     def correct(route: Route) -> DataFrame:
-        table, types = route.destination.table, route.destination.schema
+        table, types = route.file_table(), route.destination.schema
         values = [F.max_by(F.col(measure).cast(types[measure]), "entry_id").alias(measure) for measure in MEASURES]
         latest = route.select(valid).groupBy(*READING_KEY)
         latest = Dimension(latest.agg(F.max("entry_id").alias("entry_id"), F.struct(*values).alias("new")), READING_KEY)
 
         matched = latest.attach(table.read(), "left").withColumn("differs", F.col("new") != F.struct(*MEASURES))
         corrected = {name: F.when(F.isnull("new"), F.col(name)).otherwise(F.col("new")[name]) for name in MEASURES}
-        table.rewrite(matched.withColumns(corrected), changed=F.col("differs"))
+        table.rewrite(matched.withColumns(corrected), changed=F.col("differs"), grouped=latest.is_small)
 
         stored_keys = latest.attach(table.read().select(*READING_KEY), "left_semi").distinct()
         unmatched = latest.rows.join(stored_keys, READING_KEY, "left_anti").select(*READING_KEY, "entry_id", "new.*")

@@ -11,7 +11,7 @@ from tradewind.functions.times import day_of, moment
 from tradewind.model import CITY, MEASURES, READING_KEY, reading_schema, stored_schema
 from tradewind.operators.joins import Dimension
 from tradewind.operators.numbering import number_rows, sort_for_numbering
-from tradewind.runtime import union_all
+from tradewind.runtime import in_parallel, union_all
 from tradewind.sources.tables import Table
 from tradewind.workspace import Workspace
 
@@ -34,9 +34,10 @@ def remove_repeats(deployment: Deployment) -> DataFrame:
     """
 
     def clean(route: Route) -> DataFrame:
-        table = route.destination.table
+        table = route.file_table()
         repeats = Dimension(_repeated_readings(table.read()), READING_KEY)
-        table.rewrite(repeats.attach(table.read(), "left"), deleted=F.col("id") < F.col("last_id"))
+        is_superseded = F.col("id") < F.col("last_id")
+        table.rewrite(repeats.attach(table.read(), "left"), deleted=is_superseded, grouped=repeats.is_small)
         kept = route.read()
         report = repeats.attach(kept, "left").select(*kept.columns, "copies", "conflicting")
         return report.fillna({"copies": 1, "conflicting": False})
@@ -50,16 +51,15 @@ def archive(deployment: Deployment, before: datetime) -> Table:
     Rows leave the live tables only once they are archived, and archived rows are not archived again, so a run that
     was stopped at any point can simply be repeated.
     """
-    is_old = F.col("time") < moment(before)
+    is_old, live_tables = F.col("time") < moment(before), [route.file_table() for route in deployment.routes]
     schema = {"topic": "string", **stored_schema(), "day": "date"}
     table = deployment.workspace.table("weather_archive", schema, ["topic", "day"])
     table.insert_missing(deployment.stored_rows().where(is_old).withColumn("day", day_of("time")), list(schema))
 
-    def remove_old(route: Route) -> None:
-        live = route.destination.table
-        live.rewrite(live.read(), deleted=is_old)
+    def remove_old(live: Table) -> None:
+        live.rewrite(live.read(), deleted=is_old, grouped=True)
 
-    deployment.for_each_route(remove_old)
+    in_parallel(deployment.workspace.spark, remove_old, live_tables)
     return table
 
 
@@ -69,7 +69,7 @@ def consolidate(workspace: Workspace, stored_rows: DataFrame) -> DataFrame:
     numbered, _ = number_rows(sort_for_numbering(rows, ["time", "topic", "source_id"]))
     schema = {"id": "bigint", "topic": "string", "source_id": "bigint", **reading_schema(), "day": "date"}
     table = workspace.table("weather_all_regions", schema, ["day"])
-    table.overwrite(numbered.withColumn("day", day_of("time")), presorted=True)
+    table.overwrite(numbered.withColumn("day", day_of("time")), grouped=True)
     return table.read().drop("day")
 
 

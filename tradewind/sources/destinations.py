@@ -1,7 +1,8 @@
 """What the loader needs from a regional weather table, and the file-based kind of such a table."""
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,27 @@ LOAD_ID = "load_id"
 _LAST_ID = "tradewind.last_id"
 
 
+class DestinationError(Exception):
+    """A destination table is missing, lacks its probe row or is of the wrong kind for a job."""
+
+
 def new_load_id(kind: str) -> str:
     """A name for one batch job's write."""
     return f"{kind}-{uuid.uuid4().hex}"
 
 
+def stream_load_id(stream_id: str, batch_no: int) -> str:
+    """The name of one micro-batch's write, which a replay of that batch uses again."""
+    return f"stream-{stream_id}-{batch_no}"
+
+
+def replayable_loads(load_ids: Iterable[str]) -> set[str]:
+    """Each stream's latest load, which the stream writes again if it was stopped before committing it."""
+    batches = filter(None, (re.fullmatch(r"stream-(.+)-(\d+)", load_id) for load_id in load_ids))
+    latest = dict(sorted((batch[1], int(batch[2])) for batch in batches))
+    return {stream_load_id(stream_id, batch_no) for stream_id, batch_no in latest.items()}
+
+
 class Destination(Protocol):
     """A weather table that gives every appended reading an id."""
 
@@ -37,6 +54,9 @@ class Destination(Protocol):
     def append(self, readings: DataFrame, load_id: str) -> None:
         """Append valid readings: a micro-batch, or cached or settled rows. `load_id` names this write."""
 
+    def append_in_order(self, readings: DataFrame, order_by: Sequence[str], load_id: str) -> None:
+        """Append valid readings so that their ids rise in the given order."""
+
 
 class FileDestination:
     """A weather table kept as Parquet. Each load is one partition, so a replayed load replaces itself.

@@ -4,13 +4,14 @@ Tables are addressed by name and changed through SQL statements only. Spark refu
 are already there, so a wrong setting cannot cost anyone their data. A table takes one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.model import Schema, ddl
+from tradewind.operators.joins import without_known
 
 
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
@@ -20,7 +21,10 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
 
 @dataclass(frozen=True)
 class Table:
-    """A named table. `schema` includes the columns in `partition_by`."""
+    """A named table. `schema` includes the columns in `partition_by`.
+
+    Writes shuffle their rows by partition unless told that they are `grouped`: each task holds few partitions.
+    """
 
     spark: SparkSession
     name: str
@@ -56,12 +60,12 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name).select(*self.schema)
 
-    def partitions(self) -> DataFrame:
-        """One row per partition, from the catalog alone."""
-        return self.spark.sql(f"SHOW PARTITIONS {self.name}")
+    def partition_values(self) -> list[str]:
+        """The last partition column's value in each partition, as text and from the catalog alone."""
+        return [name.rpartition("=")[2] for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
 
     def is_empty(self) -> bool:
-        return (self.partitions() if self.partition_by else self.read()).isEmpty()
+        return not self.partition_values() if self.partition_by else self.read().isEmpty()
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows, pruned to the partition values that occur in `rows`."""
@@ -72,36 +76,36 @@ class Table:
                 stored = stored.where(F.col(column).isin(values))
         return stored
 
-    def append(self, rows: DataFrame) -> None:
-        self._arrange(rows).write.insertInto(self.name)
+    def append(self, rows: DataFrame, grouped: bool = False) -> None:
+        self._arrange(rows, grouped).write.insertInto(self.name)
 
-    def overwrite(self, rows: DataFrame, presorted: bool = False) -> None:
-        """Replace all rows. Rows that are `presorted` by the partition columns are written without a shuffle."""
+    def overwrite(self, rows: DataFrame, grouped: bool = False) -> None:
+        """Replace all rows."""
         if self.partition_by and not self.is_empty():
             self.drop()
             self.create()
-        self._arrange(rows, rebalance=not presorted).write.insertInto(self.name, overwrite=True)
+        self.overwrite_partitions(rows, grouped)
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
+    def overwrite_partitions(self, rows: DataFrame, grouped: bool = False) -> None:
         """Replace the partitions that `rows` fall into and leave the others alone."""
-        self._arrange(rows).write.insertInto(self.name, overwrite=True)
+        self._arrange(rows, grouped).write.insertInto(self.name, overwrite=True)
 
-    def write_partition(self, rows: DataFrame, value: str | int) -> None:
+    def write_partition(self, rows: DataFrame, value: str) -> None:
         """Make `rows` the contents of one partition. Writing them again changes nothing."""
         (column,) = self.partition_by
         statement = f"INSERT OVERWRITE {self.name} PARTITION ({column} = :value) SELECT * FROM {{rows}}"
         rows.sparkSession.sql(statement, {"value": value}, rows=conform(rows, self._data_schema()))
 
-    def drop_partition(self, value: object) -> None:
+    def drop_partitions(self, values: Iterable[object]) -> None:
         (column,) = self.partition_by
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({column} = :value)", {"value": str(value)})
+        statement = f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({column} = :value)"
+        for value in values:
+            self.spark.sql(statement, {"value": str(value)})
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys are not stored yet. Null equals null and NaN equals NaN."""
         if not self.is_empty():
-            stored = self.read_partitions_of(rows.select(*keys)).alias("stored")
-            same = [F.col(f"offered.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in keys]
-            rows = rows.alias("offered").join(stored, same, "left_anti")
+            rows = without_known(rows, self.read_partitions_of(rows.select(*keys)), keys)
         self.append(rows)
 
     def replace(self, outdated: DataFrame, rows: DataFrame) -> None:
@@ -119,7 +123,9 @@ class Table:
             marked.unionByName(fresh, allowMissingColumns=True), changed=F.col("_fresh"), deleted=F.col("_outdated")
         )
 
-    def rewrite(self, rows: DataFrame, changed: Column | bool = False, deleted: Column | bool = False) -> None:
+    def rewrite(
+        self, rows: DataFrame, changed: Column | bool = False, deleted: Column | bool = False, grouped: bool = False
+    ) -> None:
         """Apply updates and deletions by rewriting only the partitions that hold a changed or deleted row.
 
         `rows` has every row of those partitions, with its new values.
@@ -130,15 +136,13 @@ class Table:
         touched = effects.where("touched").drop("touched").collect()
         surviving = [value for value, emptied in touched if not emptied]
         if surviving:
-            self.overwrite_partitions(rows.where(F.col(column).isin(surviving) & ~deleted))
-        for value, emptied in touched:
-            if emptied:
-                self.drop_partition(value)
+            self.overwrite_partitions(rows.where(F.col(column).isin(surviving) & ~deleted), grouped)
+        self.drop_partitions(value for value, emptied in touched if emptied)
 
     def _data_schema(self) -> Schema:
         return {name: data_type for name, data_type in self.schema.items() if name not in self.partition_by}
 
-    def _arrange(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
+    def _arrange(self, rows: DataFrame, grouped: bool = False) -> DataFrame:
         """Put the partition columns last. Rebalancing merges small partitions' files and splits hot partitions."""
         arranged = conform(rows, {**self._data_schema(), **{name: self.schema[name] for name in self.partition_by}})
-        return arranged.hint("rebalance", *self.partition_by) if self.partition_by and rebalance else arranged
+        return arranged.hint("rebalance", *self.partition_by) if self.partition_by and not grouped else arranged

@@ -10,12 +10,15 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.functions.times import moment
 from tradewind.model import MESSAGE_SCHEMA, PARTITION, POSITION, ddl
+from tradewind.operators.joins import Dimension
+from tradewind.operators.numbering import row_in_task
 from tradewind.operators.offsets import NEXT_OFFSET_SCHEMA, end_positions, skip_before
+from tradewind.runtime import union_all
 from tradewind.sources import storage
 from tradewind.sources.tables import conform
 
@@ -42,6 +45,9 @@ class Topics(Protocol):
     def publish(self, messages: DataFrame) -> None:
         """Append messages. A message that cannot be written fails the job."""
 
+    def read(self, names: Sequence[str]) -> DataFrame:
+        """The retained messages of the named topics, as a batch."""
+
     def subscribe(self, names: Sequence[str], start: Start, checkpoint: str) -> DataFrame:
         """Stream the named topics. `start` counts only the first time that `checkpoint` is used."""
 
@@ -65,22 +71,23 @@ class FileTopics:
     files_per_batch: int | None = 10_000
     tasks: int | None = None
 
-    def read(self) -> DataFrame:
-        """Every retained message, as a batch."""
-        return self.spark.read.schema(ddl(_FILE_SCHEMA)).parquet(self._pattern())
+    def read(self, names: Sequence[str]) -> DataFrame:
+        """The retained messages of the named topics with their `origin`."""
+        return self.spark.read.schema(ddl(_FILE_SCHEMA)).parquet(self._pattern()).where(F.col("topic").isin(*names))
 
     def publish(self, messages: DataFrame) -> None:
-        """Append messages. Each task feeds a partition of its own, whose offsets it continues."""
-        placed = messages.withColumn("partition_no", F.spark_partition_id().cast("bigint"))
-        in_partition = Window.partitionBy(*PARTITION).orderBy("origin", "value")
-        numbered = placed.withColumn("sequence", F.row_number().over(in_partition) - 1)
-        positioned = numbered.join(end_positions(self.read()), PARTITION, "left").withColumns(
-            {
-                "msg_offset": F.coalesce("next_offset", F.lit(0)) + F.col("sequence"),
-                "sent_at": moment(datetime.now(UTC).replace(tzinfo=None)),
-            }
-        )
-        conform(positioned, _FILE_SCHEMA).write.mode("append").parquet(self.path)
+        """Append messages without a shuffle: each task feeds one partition per topic and continues its offsets."""
+        names = messages.agg(F.collect_set("topic")).first()[0]
+        if not names:
+            return
+        place = {"partition_no": F.spark_partition_id().cast("bigint"), "sequence": row_in_task()}
+        placed = union_all(messages.where(F.col("topic") == name).withColumns(place) for name in names)
+        positioned = Dimension(end_positions(self.read(names)), PARTITION).attach(placed, "left")
+        stamp = {
+            "msg_offset": F.zeroifnull("next_offset") + F.col("sequence"),
+            "sent_at": moment(datetime.now(UTC).replace(tzinfo=None)),
+        }
+        conform(positioned.withColumns(stamp), _FILE_SCHEMA).write.mode("append").parquet(self.path)
 
     def replay(self, messages: DataFrame) -> None:
         """Append messages taken from another log, with the positions and send times that they have there."""
@@ -91,17 +98,17 @@ class FileTopics:
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         messages = reader.parquet(self._pattern()).where(F.col("topic").isin(*names))
-        positions = self._first_positions(start, checkpoint)
+        positions = self._first_positions(names, start, checkpoint)
         if positions is not None:
             messages = skip_before(messages, positions)
         return messages.repartition(self.tasks, *POSITION) if self.tasks else messages
 
-    def _first_positions(self, start: Start, checkpoint: str) -> DataFrame | None:
+    def _first_positions(self, names: Sequence[str], start: Start, checkpoint: str) -> DataFrame | None:
         """Fix the starting positions on first use and keep them in the checkpoint, so that restarts skip nothing."""
         saved = f"{checkpoint}/first_positions"
         is_new = not any(storage.exists(self.spark, path) for path in (f"{checkpoint}/metadata", f"{saved}/_SUCCESS"))
         if not _starts_at(start, EARLIEST) and is_new:
-            positions = end_positions(self.read()) if _starts_at(start, LATEST) else start
+            positions = end_positions(self.read(names)) if _starts_at(start, LATEST) else start
             conform(positions, NEXT_OFFSET_SCHEMA).write.mode("append").parquet(saved)
         if not storage.exists(self.spark, saved):
             return None
@@ -149,6 +156,10 @@ class KafkaTopics:
     def publish(self, messages: DataFrame) -> None:
         to_kafka_records(messages).write.format("kafka").options(**self.writer_options()).save()
 
+    def read(self, names: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.format("kafka").options(**self.reader_options(names, EARLIEST))
+        return from_kafka_records(reader.load())
+
     def subscribe(self, names: Sequence[str], start: Start, checkpoint: str) -> DataFrame:
         reader = self.spark.readStream.format("kafka").options(**self.reader_options(names, start))
         return from_kafka_records(reader.load())

@@ -72,17 +72,21 @@ def heat_alerts(deployment: Deployment, open_at: float = 35, close_below: float
     alerts = deployment.workspace.table(name, {**_CITY_DAY_SCHEMA, **columns}, ["day"])
 
     def write(batch: DataFrame, load_id: str) -> None:
-        # Alerts closed before a city's earliest new reading are final. The others are followed again from their start.
-        earliest = _remember(history, batch).groupBy(*CITY).agg(F.min("time").alias("since"))
-        unfinished = F.isnull("closed_at") | (F.col("closed_at") >= F.col("since"))
-        outdated = settle(alerts.read().join(earliest, CITY).where(unfinished).select(*CITY_DAY, "opened_at"))
-        starts = earliest.union(outdated.select(*CITY, "opened_at"))
+        hot_at = F.when(F.col("temperature") >= open_at, F.col("time"))
+        spans = _remember(history, batch).groupBy(*CITY)
+        spans = spans.agg(F.min("time").alias("first"), F.max("time").alias("last"), F.min(hot_at).alias("since"))
+        # Only a hot reading or one that falls into an alert changes anything, and nothing before that alert.
+        disturbed = alerts.read().join(spans, CITY).where("opened_at <= last AND (closed_at < first) IS NOT TRUE")
+        starts = spans.select(*CITY, "since").dropna().union(disturbed.select(*CITY, "opened_at"))
         starts = Dimension(starts.groupBy(*CITY).agg(F.min("since").alias("since")), CITY)
-        first_day = starts.rows.agg(day_of(F.min("since"))).first()[0]
-        recent = starts.attach(history.read().where(F.col("day") >= first_day)).where("time >= since")
+        if starts.is_empty:
+            return
+        is_recent = F.col("day") >= starts.rows.agg(day_of(F.min("since"))).first()[0]
+        outdated = settle(starts.attach(alerts.read().where(is_recent)).where("opened_at >= since"))
+        recent = starts.attach(history.read().where(is_recent)).where("time >= since")
         found = find_heat_alerts(_highest(recent), open_at, close_below)
         with cached(found.withColumn("day", day_of("opened_at"))) as rows:
-            alerts.replace(outdated, rows)
+            alerts.replace(outdated.select(*CITY_DAY, "opened_at"), rows)
 
     stream = Stream(deployment.workspace, name, _temperature_stream(deployment, name), write)
     return Monitor(stream, lambda: alerts.read().drop("day"))

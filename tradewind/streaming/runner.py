@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tradewind.deployment import DEFAULT_CADENCE_SECONDS
+from tradewind.sources.destinations import stream_load_id
 from tradewind.workspace import Workspace
 
 _POLL_SECONDS = 0.2
@@ -66,7 +67,7 @@ def _start(stream: Stream, bounded: bool, failures: list[Exception]) -> Streamin
 
     def write(batch: DataFrame, batch_id: int) -> None:
         try:
-            stream.write(batch, f"{query_id.result()}-{batch_id}")
+            stream.write(batch, stream_load_id(query_id.result(), batch_id))
         except Exception as failure:
             failures.append(failure)
             raise
