@@ -27,6 +27,20 @@ def datasets(spark, tmp_path_factory):
     }
 
 
+@pytest.fixture
+def setting(spark):
+    """Changes a setting of the session for the length of one test."""
+    before = {}
+
+    def change(key, value):
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture
 def workspace(spark):
     return Workspace.scratch(spark)

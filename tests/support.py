@@ -5,6 +5,7 @@ import math
 import os
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -19,9 +20,12 @@ from pyspark.sql.types import StructType
 from tradewind.dataset import SCHEMAS
 from tradewind.model import MESSAGE_SCHEMA, SOUTHEAST_ASIA, Schema, ddl
 from tradewind.registry import expand_sql
+from tradewind.streaming.runner import Stream
 
 START = datetime(2025, 7, 1)
 
+Rows = DataFrame | pa.Table | Iterable[Iterable]
+
 
 def start_session(folder: str) -> SparkSession:
     """A local session in a zone with daylight saving, so that any dependence on the session time zone shows."""
@@ -73,6 +77,23 @@ def messages(spark: SparkSession, values: Iterable, topic=SOUTHEAST_ASIA, first_
     return frame(spark, MESSAGE_SCHEMA, rows)
 
 
+class StagedCrash(Exception):
+    """Stands for a job dying at a chosen point."""
+
+
+def crashing_after_write(stream: Stream, batches_before: int = 0) -> Stream:
+    """The stream, dying once it has written a batch that Spark has not committed yet."""
+    written = []
+
+    def write(batch: DataFrame, load_id: str) -> None:
+        stream.write(batch, load_id)
+        written.append(load_id)
+        if len(written) > batches_before:
+            raise StagedCrash
+
+    return replace(stream, write=write)
+
+
 def write_dataset(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     """Write a dataset in which the tables that are not given are empty."""
     for name, schema in SCHEMAS.items():
@@ -97,7 +118,7 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return pa.table(database.sql(expand_sql(sql)).arrow())
 
 
-def rows_of(table: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
+def rows_of(table: Rows) -> list[tuple]:
     """Rows as tuples, in an order that neither nulls nor the last digits of a float disturb."""
     if isinstance(table, DataFrame):
         table = table.toArrow()
@@ -117,7 +138,7 @@ def _same(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[Sequence]) -> None:
+def assert_rows(actual: Rows, expected: Rows) -> None:
     """The same rows in any order. Against an Arrow table, also the same column names and types."""
     if isinstance(actual, DataFrame):
         actual = actual.toArrow()

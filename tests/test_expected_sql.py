@@ -30,7 +30,9 @@ def results(request, spark, datasets):
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(results, datasets, name, dataset):
-    assert_rows(results[name, dataset].result(), run_sql(expected_sql(name), datasets[dataset]))
+    expected = run_sql(expected_sql(name), datasets[dataset])
+    assert expected.num_rows or dataset == "empty"
+    assert_rows(results[name, dataset].result(), expected)
 
 
 @pytest.mark.parametrize("dataset", DATASETS)

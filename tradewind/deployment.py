@@ -77,6 +77,10 @@ class Deployment:
     routes: Sequence[Route]
     countries: Countries = COUNTRIES
 
+    def __post_init__(self) -> None:
+        if len({route.rejects.name for route in self.routes}) < len(self.routes):
+            raise DestinationError("Topics that differ only in case or punctuation would share their tables.")
+
     @classmethod
     def trial(cls, dataset: Dataset, empty_topics: bool = False, keep_positions: bool = False) -> "Deployment":
         """A deployment in a scratch workspace, for running a job against a dataset without changing it.

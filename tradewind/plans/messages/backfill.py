@@ -30,23 +30,23 @@ def sky_states() -> Column:
     return F.array_compact(F.transform("conditions", lambda condition: F.get_json_object(condition, "$.main")))
 
 
-def _store_by_day(workspace: Workspace, name: str, rows: DataFrame) -> DataFrame:
-    """Replace the topic-days that `rows` cover in a table and return the table. A rerun doubles nothing."""
-    dated = rows.withColumn("day", day_of("sent_at"))
+def _store_by_day(workspace: Workspace, name: str, messages: DataFrame, rows: DataFrame) -> DataFrame:
+    """Replace the topic-days that `messages` cover by `rows` and return the table. A rerun doubles nothing."""
+    covered, dated = (frame.withColumn("day", day_of("sent_at")) for frame in (messages, rows))
     table = workspace.table(name, dict(dated.dtypes), ["topic", "day"])
-    table.overwrite_partitions(dated)
+    table.replace_partitions(covered, dated)
     return table.read().drop("day")
 
 
 def backfill(workspace: Workspace, messages: DataFrame, countries: Countries = COUNTRIES) -> DataFrame:
     """Store the normalised observations of whole days of messages in the table `observations`."""
     observations = accepted(check_messages(messages, countries))
-    return _store_by_day(workspace, "observations", observations.select(*POSITION, "sent_at", *READING))
+    return _store_by_day(workspace, "observations", messages, observations.select(*POSITION, "sent_at", *READING))
 
 
 def quarantine(workspace: Workspace, messages: DataFrame, countries: Countries = COUNTRIES) -> DataFrame:
     """Store the messages that a backfill leaves out, with reason and bytes, in the table `quarantine`."""
-    return _store_by_day(workspace, "quarantine", rejected(check_messages(messages, countries)))
+    return _store_by_day(workspace, "quarantine", messages, rejected(check_messages(messages, countries)))
 
 
 def backfill_wide(
@@ -65,7 +65,7 @@ def backfill_wide(
         *extra_fields,
         F.when(F.size("skies") > 0, F.array_join("skies", ",")).alias("sky"),
     )
-    return _store_by_day(workspace, "wide_observations", wide)
+    return _store_by_day(workspace, "wide_observations", messages, wide)
 
 
 def backfill_observations(spark: SparkSession, data_dir: str) -> DataFrame:

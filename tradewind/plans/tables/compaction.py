@@ -48,5 +48,5 @@ def _note_surplus(journal: Table, load_ids: Sequence[str]) -> None:
 def _drop_surplus(table: Table, journal: Table) -> None:
     last_note = journal.read().orderBy(F.desc("note_no")).first()
     if last_note and last_note.surplus_loads:
-        table.drop_partitions(last_note.surplus_loads.split())
+        table.drop_partitions([load_id] for load_id in last_note.surplus_loads.split())
         _note_surplus(journal, [])

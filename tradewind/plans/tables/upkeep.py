@@ -11,7 +11,7 @@ from tradewind.functions.times import day_of, moment
 from tradewind.model import CITY, MEASURES, READING_KEY, reading_schema, stored_schema
 from tradewind.operators.joins import Dimension
 from tradewind.operators.numbering import number_rows, sort_for_numbering
-from tradewind.runtime import in_parallel, union_all
+from tradewind.runtime import union_all
 from tradewind.sources.tables import Table
 from tradewind.workspace import Workspace
 
@@ -49,17 +49,18 @@ def archive(deployment: Deployment, before: datetime) -> Table:
     """Move the rows observed before a moment into the table `weather_archive`, divided by topic and day.
 
     Rows leave the live tables only once they are archived, and archived rows are not archived again, so a run that
-    was stopped at any point can simply be repeated.
+    was stopped at any point can simply be repeated. The last id is noted first, so the loader does not reuse it.
     """
-    is_old, live_tables = F.col("time") < moment(before), [route.file_table() for route in deployment.routes]
+    is_old, live = F.col("time") < moment(before), {route.topic: route.file_table() for route in deployment.routes}
     schema = {"topic": "string", **stored_schema(), "day": "date"}
     table = deployment.workspace.table("weather_archive", schema, ["topic", "day"])
     table.insert_missing(deployment.stored_rows().where(is_old).withColumn("day", day_of("time")), list(schema))
 
-    def remove_old(live: Table) -> None:
-        live.rewrite(live.read(), deleted=is_old, grouped=True)
+    def remove_old(route: Route) -> None:
+        route.destination.last_given_id()
+        live[route.topic].rewrite(live[route.topic].read(), deleted=is_old, grouped=True)
 
-    in_parallel(deployment.workspace.spark, remove_old, live_tables)
+    deployment.for_each_route(remove_old)
     return table
 
 

@@ -86,22 +86,21 @@ class FileDestination:
         """The highest stored id, 0 for an empty table."""
         return 0 if self.table.is_empty() else self.read().agg(F.max("id")).first()[0] or 0
 
+    def last_given_id(self) -> int:
+        """The highest id ever given out. For rows that came with ids of their own, it is looked up once and noted."""
+        if self.table.get_property(_LAST_ID) is None:
+            self.table.set_property(_LAST_ID, max(self.highest_id(), 0))
+        return int(self.table.get_property(_LAST_ID))
+
     def append(self, readings: DataFrame, load_id: str) -> None:
-        reserved = self._last_reserved_id()
-        last_id = max(self.highest_id(), 0) if reserved is None else reserved
-        numbered, count = number_rows(readings, first=last_id + 1)
-        if count:
-            self.table.set_property(_LAST_ID, last_id + count)
-            self.table.write_partition(numbered, load_id)
+        self._append_after(self.last_given_id(), readings, load_id)
 
     def append_in_order(self, readings: DataFrame, order_by: Sequence[str], load_id: str) -> None:
         """Append readings with ids that follow `order_by` and continue the stored ids without a gap."""
-        last_id = self.highest_id()
-        numbered, count = number_rows(sort_for_numbering(readings, order_by), first=last_id + 1)
+        self._append_after(self.highest_id(), sort_for_numbering(readings, order_by), load_id)
+
+    def _append_after(self, last_id: int, readings: DataFrame, load_id: str) -> None:
+        numbered, count = number_rows(readings, first=last_id + 1)
         if count:
-            self.table.set_property(_LAST_ID, max(last_id + count, self._last_reserved_id() or 0))
+            self.table.set_property(_LAST_ID, max(last_id + count, int(self.table.get_property(_LAST_ID) or 0)))
             self.table.write_partition(numbered, load_id)
-
-    def _last_reserved_id(self) -> int | None:
-        reserved = self.table.get_property(_LAST_ID)
-        return None if reserved is None else int(reserved)

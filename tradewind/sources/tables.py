@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tradewind.model import Schema, ddl
 from tradewind.operators.joins import without_known
+from tradewind.runtime import settle
 
 
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
@@ -96,11 +97,21 @@ class Table:
         statement = f"INSERT OVERWRITE {self.name} PARTITION ({column} = :value) SELECT * FROM {{rows}}"
         rows.sparkSession.sql(statement, {"value": value}, rows=conform(rows, self._data_schema()))
 
-    def drop_partitions(self, values: Iterable[object]) -> None:
-        (column,) = self.partition_by
-        statement = f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({column} = :value)"
-        for value in values:
-            self.spark.sql(statement, {"value": str(value)})
+    def replace_partitions(self, covered: DataFrame, rows: DataFrame) -> None:
+        """Make `rows` the contents of the partitions that occur in `covered`, emptying those that get no row."""
+        if self.is_empty():
+            self.append(rows)
+            return
+        rows = settle(rows)
+        self.overwrite_partitions(rows)
+        self.drop_partitions(covered.select(*self.partition_by).subtract(rows.select(*self.partition_by)).collect())
+
+    def drop_partitions(self, partitions: Iterable[Sequence]) -> None:
+        """Drop partitions, each given by its values of the partition columns."""
+        spec = ", ".join(f"{column} = :{column}" for column in self.partition_by)
+        for values in partitions:
+            arguments = dict(zip(self.partition_by, map(str, values), strict=True))
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({spec})", arguments)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys are not stored yet. Null equals null and NaN equals NaN."""
@@ -137,7 +148,7 @@ class Table:
         surviving = [value for value, emptied in touched if not emptied]
         if surviving:
             self.overwrite_partitions(rows.where(F.col(column).isin(surviving) & ~deleted), grouped)
-        self.drop_partitions(value for value, emptied in touched if emptied)
+        self.drop_partitions([value] for value, emptied in touched if emptied)
 
     def _data_schema(self) -> Schema:
         return {name: data_type for name, data_type in self.schema.items() if name not in self.partition_by}

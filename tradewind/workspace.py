@@ -1,5 +1,6 @@
 """Where jobs keep what they write."""
 
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -32,7 +33,8 @@ class Workspace:
         return "/".join([self.folder, *parts])
 
     def qualified(self, name: str) -> str:
-        return f"{self.namespace}.{name}"
+        """A table's full name. Characters that topics allow and tables do not become underscores."""
+        return f"{self.namespace}.{re.sub('[^a-z0-9]', '_', name.lower())}"
 
     def table(self, name: str, schema: Schema, partition_by: Sequence[str] = ()) -> Table:
         """Open one of the workspace's tables, creating it on first use."""
