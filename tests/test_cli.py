@@ -93,7 +93,7 @@ def test_commands_run_a_feed_from_its_catalog_to_a_report(spark, deployment, set
     with pytest.raises(SystemExit, match="no row with id 1"):
         run("setup --no-seed", "check")
     assert_rows(run("bootstrap", "check", "extract", "extract --unfinished", "load --once"), [(2, 30.0), (3, 30.0)])
-    assert_rows(run("merge", "reload", "compact", f"correct {tmp_path}/readings"), [(2, 12.5), (3, 12.5)])
+    assert_rows(run("merge", "reload", "compact v2", f"correct {tmp_path}/readings"), [(2, 12.5), (3, 12.5)])
     assert_rows(run(f"supply {tmp_path}/readings", "dedupe"), [(4, 12.5)])
 
     run("monitor current_conditions silent_cities --once", "backfill", "republish", f"snapshot {tmp_path}/copy")

@@ -1,6 +1,5 @@
 """Set-up and upkeep of the regional tables: each job is safe to repeat, also after a stop."""
 
-from dataclasses import replace
 from unittest.mock import Mock
 
 import pytest
@@ -149,33 +148,17 @@ def test_ids_are_not_reused_once_their_rows_are_archived(spark, deployment, east
     assert_rows(east.read().select("id"), [(10,)])
 
 
-@pytest.mark.parametrize("stop", [None, "drop_partitions"])
-def test_compaction_keeps_the_rows_and_spares_large_and_replayable_loads(spark, deployment, east, monkeypatch, stop):
+def test_compaction_copies_rows_and_numbering_and_keeps_a_replayable_load_apart(spark, deployment, east):
     for batch_no in (9, 10):
         east.write_partition(stored(spark, (10 + batch_no, "s", 1, 1.0)), stream_load_id("a-1", batch_no))
-    before = rows_of(deployment.stored_rows())
-    if stop:
-        stop_at(monkeypatch, stop, lambda: compact(deployment, below_rows=3))
-    compact(deployment, below_rows=3)
-    merged, *spared = sorted(east.partition_values())
-    assert merged.startswith("compacted") and spared == ["second", stream_load_id("a-1", 10)]
-    assert_rows(deployment.stored_rows(), before)
-
-
-def test_compaction_stopped_while_writing_is_undone(deployment, east, monkeypatch):
-    before, append = rows_of(deployment.stored_rows()), Table.append
-
-    def append_in_part(table, rows, grouped=False):
-        append(table, rows.where("id < 6") if table == east else rows, grouped)
-        if table == east:
-            raise StagedCrash
-
-    with monkeypatch.context() as patch, pytest.raises(StagedCrash):
-        patch.setattr(Table, "append", append_in_part)
-        compact(replace(deployment, routes=deployment.routes[1:]))
-    compact(deployment)
-    assert_rows(deployment.stored_rows(), before)
-    assert len(east.partition_values()) == 1
+    old_files = files(east)
+    compacted = compact(deployment, "v2")
+    merged, latest = sorted(compacted.routes[1].file_table().partition_values())
+    assert merged.startswith("compacted") and latest == stream_load_id("a-1", 10)
+    assert_rows(compacted.stored_rows(), deployment.stored_rows())
+    assert compacted.routes[1].destination.last_given_id() == 20 and files(east) == old_files
+    with pytest.raises(DestinationError, match="exists already"):
+        compact(deployment, "v2")
 
 
 def test_consolidating_again_replaces_the_table(deployment, east):

@@ -14,7 +14,7 @@ from tradewind.plans.messages.backfill import backfill, quarantine
 from tradewind.plans.messages.recovery import reload_rejects
 from tradewind.plans.messages.republish import republish
 from tradewind.plans.snapshot import write_snapshot
-from tradewind.plans.tables.compaction import SMALL_LOAD_ROWS, compact
+from tradewind.plans.tables.compaction import compact
 from tradewind.plans.tables.loads import merge_messages
 from tradewind.plans.tables.setup import FIRST_ID, SEED_READINGS, check_destinations, require_tables, set_up
 from tradewind.plans.tables.supplied import append_supplied, apply_corrections
@@ -137,8 +137,9 @@ def _archive(options: Namespace) -> None:
 
 
 def _compact(options: Namespace) -> None:
-    """Merge the small loads that the streams leave into large files."""
-    compact(_feed(options), options.below_rows)
+    """Copy the regional tables into new ones of large files, and print the settings that switch to them."""
+    for route in compact(_feed(options), options.generation).routes:
+        print(f'[routes."{route.topic}"]\ntable = "{route.file_table().name}"')
 
 
 def _snapshot(options: Namespace) -> None:
@@ -190,7 +191,7 @@ def _parser() -> ArgumentParser:
         add(run).add_argument("path", help="rows of entry_id, topic and the six columns of a reading")
     add(_dedupe)
     add(_archive).add_argument("before", type=datetime.fromisoformat, help="a UTC date or time, as in 2025-07-15")
-    add(_compact).add_argument("--below-rows", type=int, default=SMALL_LOAD_ROWS, help="the size of a small load")
+    add(_compact).add_argument("generation", help="the ending of the new tables' names, as in v2")
     add(_snapshot).add_argument("folder")
     query = add(_query)
     query.add_argument("name", choices=all_queries(), metavar="NAME")

@@ -1,52 +1,26 @@
 """Merging the small loads of file-based destinations. A stream on a ten-second cadence leaves 8,640 of them a day."""
 
-from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
 from tradewind.deployment import Deployment, Route
-from tradewind.runtime import one_row
 from tradewind.sources.destinations import LOAD_ID, new_load_id, replayable_loads
-from tradewind.sources.tables import Table
 
-SMALL_LOAD_ROWS = 5_000_000
 
-_JOURNAL_SCHEMA = {"note_no": "bigint", "surplus_loads": "string"}
+def compact(deployment: Deployment, generation: str) -> Deployment:
+    """Copy each table into a new one of few large files, named after `generation`, and return the feed that uses them.
 
-
-def compact(deployment: Deployment, below_rows: int = SMALL_LOAD_ROWS) -> None:
-    """Merge each table's loads of fewer than `below_rows` rows into one. Rows and ids stay as they are.
-
-    The last note in a journal names the loads that are surplus: the merged load while it is being written, then its
-    sources. A run that was stopped is therefore undone or completed by the next one.
+    The old tables are left as they are, for their owner to drop after the switch. Rows and ids stay the same, and
+    each stream's latest load stays apart, so the loader can carry on from its checkpoint.
     """
 
-    def merge(route: Route) -> None:
-        table, merged = route.file_table(), new_load_id("compacted")
-        journal = deployment.workspace.table(f"{route.topic}_compactions", _JOURNAL_SCHEMA)
-        _drop_surplus(table.create(), journal)
-        small = _small_loads(table, below_rows)
-        if len(small) > 1:
-            rows = table.read().where(F.col(LOAD_ID).isin(small)).withColumn(LOAD_ID, F.lit(merged))
-            _note_surplus(journal, [merged])
-            table.append(rows, grouped=True)
-            _note_surplus(journal, small)
-            _drop_surplus(table, journal)
-
-    deployment.for_each_route(merge)
-
-
-def _small_loads(table: Table, below_rows: int) -> list[str]:
-    sizes = dict(table.read().groupBy(LOAD_ID).count().collect())
-    return sorted(load_id for load_id in sizes.keys() - replayable_loads(sizes) if sizes[load_id] < below_rows)
-
-
-def _note_surplus(journal: Table, load_ids: Sequence[str]) -> None:
-    journal.append(one_row(journal.spark, note_no=journal.read().count(), surplus_loads=" ".join(load_ids)))
-
+    def copy(route: Route) -> Route:
+        table = route.file_table()
+        is_replayable = F.col(LOAD_ID).isin(replayable_loads(table.partition_values()))
+        load_id = F.when(is_replayable, F.col(LOAD_ID)).otherwise(new_load_id("compacted"))
+        successor = route.destination.successor(f"{Route.table_name(deployment.workspace, route.topic)}_{generation}")
+        successor.table.append(table.read().withColumn(LOAD_ID, load_id), grouped=True)
+        return replace(route, destination=successor)
 
-def _drop_surplus(table: Table, journal: Table) -> None:
-    last_note = journal.read().orderBy(F.desc("note_no")).first()
-    if last_note and last_note.surplus_loads:
-        table.drop_partitions([load_id] for load_id in last_note.surplus_loads.split())
-        _note_surplus(journal, [])
+    return replace(deployment, routes=deployment.for_each_route(copy))

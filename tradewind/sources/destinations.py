@@ -82,6 +82,14 @@ class FileDestination:
     def read(self) -> DataFrame:
         return Table(self.table.spark, self.table.name, self.schema).read()
 
+    def successor(self, name: str) -> "FileDestination":
+        """Create a new, empty table with the same columns that continues this one's ids."""
+        successor = FileDestination(self.table.spark, name, self.schema["temperature"], "msg_offset" in self.schema)
+        if successor.exists():
+            raise DestinationError(f"The table {name} exists already.")
+        successor.table.create().set_property(_LAST_ID, self.last_given_id())
+        return successor
+
     def highest_id(self) -> int:
         """The highest stored id, 0 for an empty table."""
         return 0 if self.table.is_empty() else self.read().agg(F.max("id")).first()[0] or 0
