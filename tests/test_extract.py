@@ -181,7 +181,8 @@ def test_kafka_settings(spark):
     }
     assert kafka.writer_options()["kafka.acks"] == "1"
     positions = frame(spark, NEXT_OFFSET_SCHEMA, [(EAST_ASIA, 1, 77), (SOUTHEAST_ASIA, 0, 5)])
-    assert json.loads(kafka.reader_options([EAST_ASIA], positions)["startingOffsets"]) == {EAST_ASIA: {"0": -2, "1": 77}}
+    offsets = kafka.reader_options([EAST_ASIA], positions)["startingOffsets"]
+    assert json.loads(offsets) == {EAST_ASIA: {"0": -2, "1": 77}}
     with pytest.raises(ValueError, match="partition count of southeast_asia"):
         kafka.reader_options(TOPICS, positions)
 

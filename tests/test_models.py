@@ -61,7 +61,7 @@ def test_zones_are_tight_clusters_of_the_city_profiles(spark, datasets, dataset,
 
 def test_each_of_four_distinct_profiles_gets_a_zone_even_if_one_is_common(spark):
     temperatures = [20.0] * 40 + [20.5, 21.0, 35.0]
-    rows = [(str(city), "X", at(hours=hour), value, 50.0, 2.0) for city, value in enumerate(temperatures) for hour in (0, 1)]
+    rows = [(str(city), "X", at(), value, 50.0, 2.0) for city, value in enumerate(temperatures)] * 2
     zones = climate.assign_zones(frame(spark, reading_schema(), rows), min_readings=2)
     assert sorted(zone for _, zone in zones.select("mean_temperature", "zone").distinct().collect()) == [0, 1, 2, 3]
 
@@ -71,7 +71,7 @@ def test_forecast_covers_the_held_out_days_and_beats_yesterday(spark, datasets,
     days = from_sql("daily_temperatures", datasets[dataset])
     means = {(row.country, row.city_name, row.day): row.mean_temperature for row in days.itertuples()}
     following = {(*city, day + pd.Timedelta(days=1)): mean for (*city, day), mean in means.items()}
-    expected = [(*key, mean, means.get(key)) for key, mean in following.items() if key[2] >= STORED_HOLD_OUT_FROM.date()]
+    expected = [(*key, following[key], means.get(key)) for key in following if key[2] >= STORED_HOLD_OUT_FROM.date()]
     forecasts = predictions.next_day_temperature_forecast(spark, datasets[dataset]).toArrow()
     assert_rows(forecasts.drop_columns("forecast"), expected)
     rows = forecasts.to_pandas()

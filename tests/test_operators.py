@@ -69,7 +69,7 @@ def test_pool_prefers_the_first_table_then_the_highest_id_and_keeps_its_nulls(sp
 @pytest.mark.parametrize("offsets_per_block", [1, 7, 1000])
 def test_missing_ranges_are_found_within_and_across_blocks(spark, offsets_per_block):
     offsets = {0: sorted(Random(1).sample(range(-20, 150), 90)) + [900], 1: [5], 2: [3, 4]}
-    rows = [("t", partition, offset, at(seconds=-offset), None) for partition in offsets for offset in offsets[partition]]
+    rows = [("t", number, offset, at(seconds=-offset), None) for number in offsets for offset in offsets[number]]
     expected = [
         ("t", partition, low + 1, high - 1, high - low - 1, at(seconds=-low), at(seconds=-high))
         for partition in offsets

@@ -1,5 +1,6 @@
 """Collect, load, maintain and analyse a feed of city weather observations."""
 
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -204,6 +205,8 @@ def _parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Failures that the caller can put right end the process with a message instead of a trace."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options.run(options)
     except (SettingsError, DestinationError, InvalidBatchError) as failure:

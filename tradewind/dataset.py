@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tradewind.functions.documents import OBSERVATION_LAYOUT, Layout
 from tradewind.functions.measures import is_plausible
 from tradewind.model import (
+    ANSWER_SCHEMA,
     CATALOG_SCHEMA,
     EAST_ASIA,
     MEASURE_TYPE,
@@ -29,7 +30,6 @@ from tradewind.operators.places import located_cities
 from tradewind.operators.readings import daily_temperatures, pool
 from tradewind.runtime import union_all
 from tradewind.sources import storage
-from tradewind.sources.http_client import ANSWER_SCHEMA
 from tradewind.sources.tables import conform
 from tradewind.sources.topics import FileTopics
 
@@ -73,22 +73,22 @@ class Dataset:
 
     def lookups(self) -> DataFrame:
         """The lookup log with each answer's outcome."""
-        return classify(self._ready_to_parse("lookup_responses", ["request_id"]))
+        return classify(self._spread("lookup_responses", ["request_id"]))
 
     def located_cities(self) -> DataFrame:
         return located_cities(self.table("city_catalog"), self.countries)
 
     def topics(self) -> FileTopics:
         """The retained messages as topics to subscribe to."""
-        return FileTopics(self.spark, self.path("topic_messages"), tasks=self.parsing_tasks("topic_messages"))
+        return FileTopics(self.spark, self.path("topic_messages"), tasks=self.json_tasks("topic_messages"))
 
     def committed_positions(self) -> DataFrame:
         return committed_positions(self.table("committed_offsets").where(F.col("topic").isin(TOPICS)))
 
-    def parsing_tasks(self, name: str) -> int | None:
-        """How many tasks to spread a table of JSON documents over, or None if its files give enough tasks.
+    def json_tasks(self, name: str) -> int | None:
+        """How many tasks to spread a table over for JSON work, or None if its files give enough tasks.
 
-        Parsing costs far more than reading, so a log in a few mid-sized files is worth a shuffle. A large one is not.
+        JSON costs far more than a scan, so a table in a few mid-sized files is worth a shuffle. A large one is not.
         """
         cores, files = self.spark.sparkContext.defaultParallelism, self.table(name).inputFiles()
         if len(files) >= cores:
@@ -97,13 +97,13 @@ class Dataset:
         tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
         return tasks if tasks > len(files) and size < cores * _MOST_BYTES_PER_TASK else None
 
-    def _ready_to_parse(self, name: str, unique_key: Sequence[str]) -> DataFrame:
-        tasks = self.parsing_tasks(name)
+    def _spread(self, name: str, unique_key: Sequence[str]) -> DataFrame:
+        tasks = self.json_tasks(name)
         return self.table(name).repartition(tasks, *unique_key) if tasks else self.table(name)
 
     def all_messages(self) -> DataFrame:
         """The retained messages of any topic, ready to be parsed on all cores."""
-        return self._ready_to_parse("topic_messages", POSITION)
+        return self._spread("topic_messages", POSITION)
 
     def messages(self) -> DataFrame:
         """The retained messages of the two regional topics."""
@@ -115,14 +115,15 @@ class Dataset:
     def observations(self, layout: Layout = OBSERVATION_LAYOUT) -> DataFrame:
         return accepted(self.checked_messages(layout))
 
-    def stored(self, topic: str) -> DataFrame:
+    def stored(self, topic: str, for_json: bool = False) -> DataFrame:
         """One region's weather table."""
-        return self.table(WEATHER_TABLE[topic])
+        return self._spread(WEATHER_TABLE[topic], ["id"]) if for_json else self.table(WEATHER_TABLE[topic])
 
-    def stored_rows(self) -> DataFrame:
+    def stored_rows(self, for_json: bool = False) -> DataFrame:
         """Every row of both weather tables, with its `topic` and its measurements widened to double."""
         return union_all(
-            conform(self.stored(topic), stored_schema()).select(F.lit(topic).alias("topic"), "*") for topic in TOPICS
+            conform(self.stored(topic, for_json), stored_schema()).select(F.lit(topic).alias("topic"), "*")
+            for topic in TOPICS
         )
 
     def stored_by_precision(self) -> list[DataFrame]:

@@ -58,6 +58,10 @@ def time_slice(time: Column | str, width_seconds: int) -> Column:
     return F.floor(epoch_seconds(time) / width_seconds)
 
 
+def slice_start(time: Column | str, width_seconds: int) -> Column:
+    return from_epoch_seconds(time_slice(time, width_seconds) * width_seconds)
+
+
 def angle_of_day(time: Column | str) -> Column:
     """The time of day in radians, from 0 at midnight to a full turn at the next."""
     return math.tau * exact_seconds_between(day_of(time).cast("timestamp_ntz"), time) / DAY

@@ -16,6 +16,9 @@ CADENCE_SECONDS = {SOUTHEAST_ASIA: 10, EAST_ASIA: 30}
 
 MAX_TEXT_LENGTH = 100
 
+NOT_FOUND_STATUS = 404
+RATE_LIMITED_STATUS = 429
+
 CITY = ["country", "city_name"]
 CITY_DAY = [*CITY, "day"]
 READING_KEY = [*CITY, "time"]
@@ -59,6 +62,13 @@ POSITION_SCHEMA = {"topic": "string", "partition_no": "bigint", "msg_offset": "b
 MESSAGE_SCHEMA = {**POSITION_SCHEMA, "sent_at": "timestamp_ntz", "value": "binary"}
 REJECT_SCHEMA = {**MESSAGE_SCHEMA, "reason": "string"}
 CATALOG_SCHEMA = {"city_id": "bigint", "name": "string", "country": "string", "coord": "struct<lon:double,lat:double>"}
+ANSWER_SCHEMA = {
+    "requested_at": "timestamp_ntz",
+    "elapsed_ms": "int",
+    "status": "int",
+    "body": "string",
+    "error": "string",
+}
 
 
 def reading_schema(measure_type: str = "double") -> Schema:

@@ -19,6 +19,7 @@ ship_with_tasks(__name__)
 
 _SCALAR_TYPES = {str: "string", bool: "boolean", type(None): "null", int: "integer", float: "decimal"}
 _NODES = pa.list_(pa.struct({"path": pa.string(), "json_type": pa.string()}))
+_COUNTS = "day date, messages bigint, first_sent_at timestamp_ntz, nodes array<struct<path:string,json_type:string>>"
 
 
 def daily_json_paths(messages: DataFrame) -> DataFrame:
@@ -26,9 +27,7 @@ def daily_json_paths(messages: DataFrame) -> DataFrame:
 
     A value that is not strict UTF-8 JSON has the single path `$` of type `unreadable`.
     """
-    shapes = messages.select(day_of("sent_at").alias("day"), "sent_at", "value").mapInArrow(
-        _count_shapes, "day date, messages bigint, first_sent_at timestamp_ntz, nodes array<struct<path:string,json_type:string>>"
-    )
+    shapes = messages.select(day_of("sent_at").alias("day"), "sent_at", "value").mapInArrow(_count_shapes, _COUNTS)
     nodes = shapes.select("day", "messages", "first_sent_at", F.inline("nodes"))
     return nodes.groupBy("day", "path", "json_type").agg(
         F.sum("messages").alias("messages"), F.min("first_sent_at").alias("first_sent_at")
@@ -38,10 +37,11 @@ def daily_json_paths(messages: DataFrame) -> DataFrame:
 def _count_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     decoder = json.JSONDecoder(object_pairs_hook=_object_shape, parse_int=len, parse_constant=_refuse)
     for batch in batches:
-        numbers = {}
-        shape_no = [numbers.setdefault(_document_shape(decoder, value), len(numbers)) for value in batch["value"].to_pylist()]
-        messages = pa.table({"day": batch["day"], "sent_at": batch["sent_at"], "shape_no": pa.array(shape_no, pa.int32())})
-        counts = messages.group_by(["day", "shape_no"], use_threads=False).aggregate([("sent_at", "count"), ("sent_at", "min")])
+        numbers, shapes = {}, (_document_shape(decoder, value) for value in batch["value"].to_pylist())
+        shape_no = pa.array([numbers.setdefault(shape, len(numbers)) for shape in shapes], pa.int32())
+        messages = pa.table({"day": batch["day"], "sent_at": batch["sent_at"], "shape_no": shape_no})
+        per_shape = messages.group_by(["day", "shape_no"], use_threads=False)
+        counts = per_shape.aggregate([("sent_at", "count"), ("sent_at", "min")])
         nodes = pa.array([list(set(_nodes(shape, "$"))) for shape in numbers], _NODES).take(counts["shape_no"])
         columns = [counts["day"], counts["sent_at_count"], counts["sent_at_min"], nodes]
         yield from pa.table(columns, ["day", "messages", "first_sent_at", "nodes"]).to_batches()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tradewind.functions.documents import OBSERVATION_LAYOUT, is_strict_json
 from tradewind.functions.names import lookup_key, topic_of_code
-from tradewind.model import COUNTRIES, Countries
+from tradewind.model import COUNTRIES, RATE_LIMITED_STATUS, Countries
 from tradewind.operators.observations import read_documents
 
 LANGUAGE = "en"
@@ -34,7 +34,7 @@ def classify(answers: DataFrame) -> DataFrame:
     """Give each answer its `outcome`, and cut `error` down to `error_class` so that no access key is passed on."""
     outcome = (
         F.when(F.isnotnull("error") | F.isnull("status"), TRANSPORT_ERROR)
-        .when(F.col("status") == 429, RATE_LIMITED)
+        .when(F.col("status") == RATE_LIMITED_STATUS, RATE_LIMITED)
         .when(F.col("status").between(400, 599), HTTP_ERROR)
         .when(is_strict_json(F.col("body")), OK)
         .otherwise(INVALID_JSON)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.functions.times import day_of
@@ -18,11 +18,12 @@ def pool(tables: Sequence[DataFrame]) -> DataFrame:
     """
     measures = [F.col(measure).cast("double") for measure in MEASURES]
     rows = union_all(
-        table.select(*READING_KEY, "id", *measures, F.lit(rank).alias("table_rank")) for rank, table in enumerate(tables)
+        table.select(*READING_KEY, "id", *measures, F.lit(rank).alias("table_rank"))
+        for rank, table in enumerate(tables)
     )
     ids = [F.when(F.col("table_rank") == rank, F.col("id")) for rank in range(len(tables))]
 
-    def winner(measure: str):
+    def winner(measure: str) -> Column:
         value = F.max_by(measure, ids[-1])
         for preferred in reversed(ids[:-1]):
             value = F.when(F.count(preferred) > 0, F.max_by(measure, preferred)).otherwise(value)

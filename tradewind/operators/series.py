@@ -14,6 +14,11 @@ from tradewind.functions.times import day_of, seconds, time_slice
 from tradewind.model import CITY, CITY_DAY, READING_KEY
 
 
+def _per_city(period: str) -> WindowSpec:
+    """The name comes first because Spark sorts by a prefix of the first key, and countries tell few rows apart."""
+    return Window.partitionBy("city_name", period, "country")
+
+
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -34,7 +39,7 @@ def _within_reach(reach: Column) -> dict[str, Column]:
 def with_neighbours(readings: DataFrame, reach_seconds: int) -> DataFrame:
     """Add the city's `previous` and `next` reading (`time`, `temperature`), each null if beyond reach."""
     reach = seconds(reach_seconds)
-    in_day = Window.partitionBy(*CITY_DAY).orderBy("time")
+    in_day = _per_city("day").orderBy("time")
     reading = F.struct("time", "temperature")
     rows = _lend_to_nearby_days(readings, reach)
     rows = rows.withColumns({"previous": F.lag(reading).over(in_day), "next": F.lead(reading).over(in_day)})
@@ -49,7 +54,7 @@ def nearest_in_time(moments: DataFrame, readings: DataFrame, reach_seconds: int)
     rows = offered.select(*READING_KEY, "day", "reading").unionByName(asked, allowMissingColumns=True)
 
     def last_seen(direction: Column) -> Column:
-        in_day = Window.partitionBy(*CITY_DAY).orderBy(direction, F.isnull("reading"))
+        in_day = _per_city("day").orderBy(direction, F.isnull("reading"))
         return F.last("reading", ignorenulls=True).over(_so_far(in_day))
 
     rows = rows.withColumns({"previous": last_seen(F.asc("time")), "next": last_seen(F.desc("time"))})
@@ -79,7 +84,7 @@ def _in_own_and_next_slice(readings: DataFrame, width_seconds: int) -> DataFrame
 
 def with_trailing_figures(readings: DataFrame, width_seconds: int) -> DataFrame:
     """Add `trailing` (`count`, `mean`, `min`, `max`) over the reading and its city's less than one width older."""
-    in_slice = Window.partitionBy(*CITY, "slice")
+    in_slice = _per_city("slice")
 
     def running(value: str, direction: Column) -> Column:
         window = _so_far(in_slice.orderBy(direction, "carried"))
@@ -100,7 +105,7 @@ def with_trailing_figures(readings: DataFrame, width_seconds: int) -> DataFrame:
 
 def with_earlier_high(readings: DataFrame, reach_seconds: int) -> DataFrame:
     """Add `earlier_high`, the city's highest temperature at an earlier time within reach, null if there is none."""
-    in_slice = Window.partitionBy(*CITY, "slice")
+    in_slice = _per_city("slice")
     before_now = in_slice.orderBy("clock").rowsBetween(Window.unboundedPreceding, -1)
     from_reach_ago = _so_far(in_slice.orderBy(F.desc("clock"), F.desc("carried")))
     high = F.greatest(F.max("own").over(before_now), F.max("older").over(from_reach_ago))
@@ -115,7 +120,7 @@ def find_runs(readings: DataFrame, state: Column, keep: Column) -> DataFrame:
     reading that ends it. Runs inside a day are final at once; only each day's first and last run are lined up per
     city and joined across midnight.
     """
-    in_day = Window.partitionBy(*CITY_DAY).orderBy("time")
+    in_day = _per_city("day").orderBy("time")
     rows = readings.select(*READING_KEY, "temperature", day_of("time").alias("day"), state.alias("state"))
     rows = rows.withColumns(
         {"starts": ~F.lag("state").over(in_day).eqNullSafe(F.col("state")), "next_time": F.lead("time").over(in_day)}
@@ -131,11 +136,10 @@ def find_runs(readings: DataFrame, state: Column, keep: Column) -> DataFrame:
 
     at_edge = (F.col("piece") == 1) | F.isnull("next_time")
     lanes = pieces.where(at_edge | keep).withColumn("lane", F.when(~at_edge, F.col("day")))
-    in_lane = Window.partitionBy(*CITY, "lane").orderBy("first_time")
+    in_lane = _per_city("lane").orderBy("first_time")
     continues = (F.lag("day").over(in_lane) != F.col("day")) & (F.lag("state").over(in_lane) == F.col("state"))
-    lanes = lanes.withColumns(
-        {"starts": ~continues.eqNullSafe(True), "next_time": F.coalesce("next_time", F.lead("first_time").over(in_lane))}
-    )
+    next_time = F.coalesce("next_time", F.lead("first_time").over(in_lane))
+    lanes = lanes.withColumns({"starts": ~continues.eqNullSafe(True), "next_time": next_time})
     lanes = lanes.withColumn("run", F.count_if("starts").over(_so_far(in_lane)))
     runs = lanes.groupBy(*CITY, "lane", "run", "state").agg(
         F.min("first_time").alias("first_time"),

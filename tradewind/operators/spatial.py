@@ -27,6 +27,10 @@ _SLACK_KM = 1e-6
 _SMALLEST_DIVISIBLE_KM = 1e-10
 
 
+def _in_space(places: DataFrame) -> DataFrame:
+    return places.withColumn("position", to_space(F.col("point")))
+
+
 def _cell(side_km: float) -> Column:
     """The cube that holds `position`."""
     return F.concat_ws(",", *[F.floor(F.col("position")[axis] / side_km) for axis in AXES])
@@ -83,8 +87,8 @@ def _promising(probes: DataFrame, within: Sequence[str], wanted: int) -> DataFra
 def groups_in_reach(places: DataFrame, others: DataFrame, group: str, radius_km: float) -> DataFrame:
     """Repeat each place for every `group` of `others` in the cells around it, which includes all within the radius."""
     side = _search_side_km(radius_km)
-    occupied = others.withColumn("position", to_space(F.col("point"))).select(_cell(side).alias("cell"), group)
-    probes = places.withColumn("position", to_space(F.col("point"))).withColumn("cell", _cells_around(side))
+    occupied = _in_space(others).select(_cell(side).alias("cell"), group)
+    probes = _in_space(places).withColumn("cell", _cells_around(side))
     return probes.join(occupied.distinct(), "cell").select(*places.columns, group).distinct()
 
 
@@ -98,7 +102,7 @@ def nearest_places(
 ) -> DataFrame:
     """For each seeker, the `count` nearest other candidates within the radius that agree with it in `within`.
 
-    Returns `seeker`, `distance_km` and the candidate's columns. Ties go to the smaller `place`.
+    Returns `seeker`, `distance_km`, the candidate's columns and its `rank` from 1. Ties go to the smaller `place`.
     """
     side, keys = _search_side_km(radius_km), [*within, "cell"]
     with_seeker = count + 1
@@ -106,8 +110,8 @@ def nearest_places(
     # Of many candidates on one spot, only the first few can win a tie.
     on_spot = Window.partitionBy(*within, "point.lon", "point.lat").orderBy("place")
     places = candidates.withColumn("rank", F.row_number().over(on_spot)).where(F.col("rank") <= with_seeker)
-    places = settle(places.drop("rank").withColumn("position", to_space(F.col("point"))).withColumn("cell", _cell(side)))
-    probes = seekers.withColumn("position", to_space(F.col("point"))).select(
+    places = settle(_in_space(places.drop("rank")).withColumn("cell", _cell(side)))
+    probes = _in_space(seekers).select(
         *within,
         F.col("place").alias("seeker"),
         F.col("point").alias("seeker_point"),
@@ -133,7 +137,7 @@ def nearest_places(
     measured = union_all(part.select("seeker", distance, *candidates.columns) for part in pairs)
     in_reach = measured.where((F.col("distance_km") <= radius_km) & (F.col("seeker") != F.col("place")))
     by_distance = Window.partitionBy(*within, "seeker").orderBy("distance_km", "place")
-    return in_reach.withColumn("rank", F.row_number().over(by_distance)).where(F.col("rank") <= count).drop("rank")
+    return in_reach.withColumn("rank", F.row_number().over(by_distance)).where(F.col("rank") <= count)
 
 
 def cluster_places(places: DataFrame, radius_km: float, pairs_per_cell_pair: int = PAIRS_PER_CELL_PAIR) -> DataFrame:
@@ -143,7 +147,7 @@ def cluster_places(places: DataFrame, radius_km: float, pairs_per_cell_pair: int
     therefore has patches as nodes, however many places crowd into them.
     """
     side = chord_km(radius_km) / math.sqrt(3) - _SLACK_KM
-    patched = settle(places.withColumn("position", to_space(F.col("point"))).withColumn("patch", _cell(side)))
+    patched = settle(_in_space(places).withColumn("patch", _cell(side)))
     spots = patched.select("patch", "point", "position").distinct()
     components = connected_components(_touching_patches(spots, radius_km, pairs_per_cell_pair))
     labelled = Dimension(components.withColumnRenamed("node", "patch"), ["patch"]).attach(patched, "left")

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tradewind.dataset import Dataset
 from tradewind.functions.names import code_of_key
 from tradewind.functions.times import time_slice
+from tradewind.model import NOT_FOUND_STATUS, RATE_LIMITED_STATUS
 from tradewind.operators.joins import Dimension
 from tradewind.operators.lookups import HTTP_ERROR, INVALID_JSON, OK, RATE_LIMITED, TRANSPORT_ERROR, plan_requests
 from tradewind.operators.series import chain_slices
-from tradewind.sources.http_client import RATE_LIMITED_STATUS
 from tradewind.workspace import Workspace
 
 _OUTCOME_COLUMNS = {
@@ -48,7 +48,7 @@ def unfinished_requests(planned: DataFrame, lookups: DataFrame) -> DataFrame:
         F.count_if(in_last_sweep).alias("attempts"),
         F.max_by("outcome", F.when(in_last_sweep, F.col("request_id"))).alias("reason"),
         F.max(F.when(is_ok, F.col("requested_at"))).alias("last_ok_at"),
-        F.bool_or(in_last_sweep & (is_ok | (F.col("status") == 404))).alias("finished"),
+        F.bool_or(in_last_sweep & (is_ok | (F.col("status") == NOT_FOUND_STATUS))).alias("finished"),
     )
     keys = planned.select("q", "topic", "lang").distinct().join(history, "q", "left")
     return keys.where("finished IS NOT TRUE").drop("finished").fillna({"attempts": 0, "reason": "not_asked"})

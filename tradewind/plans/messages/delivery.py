@@ -37,7 +37,8 @@ def reconcile(
     """Compare, per topic, city and time, the committed observations with the rows that their table holds."""
     keys = ["topic", *READING_KEY]
     committed = Dimension(positions, PARTITION).attach(messages).where("msg_offset < next_offset")
-    sent = Dimension(accepted(check_messages(committed, countries)).groupBy(*keys).agg(F.count("*").alias("messages")), keys)
+    observations = accepted(check_messages(committed, countries))
+    sent = Dimension(observations.groupBy(*keys).agg(F.count("*").alias("messages")), keys)
     stored = sent.attach(stored_rows, "left_semi").groupBy(*keys).agg(F.count("*").alias("stored_rows"))
     status = (
         F.when(F.col("stored_rows") == 0, "missing")

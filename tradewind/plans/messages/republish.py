@@ -34,20 +34,21 @@ def to_documents(stored_rows: DataFrame, countries: Countries = COUNTRIES) -> Da
 
 def republish(topics: Topics, stored_rows: DataFrame, countries: Countries = COUNTRIES) -> None:
     """Publish every row to its `topic`, with its id as the message's origin."""
-    topics.publish(to_documents(stored_rows, countries).selectExpr("topic", "document AS value", "string(id) AS origin"))
+    documents = to_documents(stored_rows, countries)
+    topics.publish(documents.selectExpr("topic", "document AS value", "string(id) AS origin"))
 
 
 def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row as the JSON document that it would be published as."""
     dataset = Dataset(spark, data_dir)
-    return to_documents(dataset.stored_rows(), dataset.countries)
+    return to_documents(dataset.stored_rows(for_json=True), dataset.countries)
 
 
 def republish_stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both weather tables to new topics and return the messages as a consumer reads them."""
     dataset = Dataset(spark, data_dir)
     topics = FileTopics(spark, Workspace.scratch(spark).path("topics"))
-    republish(topics, dataset.stored_rows(), dataset.countries)
+    republish(topics, dataset.stored_rows(for_json=True), dataset.countries)
     received = read_documents(topics.read(TOPICS), layout={**OBSERVATION_LAYOUT, "dt": Field("dt", "bigint")})
     return received.select(
         "topic",

@@ -20,7 +20,7 @@ def fit_daily_cycles(readings: DataFrame, min_readings: int = 30, min_hours: int
     The fit follows from means and covariances, which Spark merges across tasks, so no city's readings meet in one.
     """
     angle = angle_of_day("time")
-    rows = readings.select(*CITY, "time", F.col("temperature").alias("t"), F.cos(angle).alias("c"), F.sin(angle).alias("s"))
+    rows = readings.withColumns({"t": F.col("temperature"), "c": F.cos(angle), "s": F.sin(angle)})
     cities = rows.groupBy(*CITY).agg(
         F.count("*").alias("readings"),
         F.expr("bit_count(bit_or(shiftleft(1, hour(time))))").alias("hours"),
@@ -50,9 +50,11 @@ def assign_zones(readings: DataFrame, zones: int = 4, min_readings: int = 30, se
         "mean_humidity": F.avg("humidity"),
         "mean_wind_speed": F.avg("wind_speed"),
     }
-    cities = readings.groupBy(*CITY).agg(F.count("*").alias("readings"), *[value.alias(name) for name, value in features.items()])
+    figures = [value.alias(name) for name, value in features.items()]
+    cities = readings.groupBy(*CITY).agg(F.count("*").alias("readings"), *figures)
     cities = settle(cities.where(F.col("readings") >= min_readings).drop("readings"))
-    count, *moments = cities.agg(F.count("*"), *[F.struct(F.avg(name), F.stddev_pop(name)) for name in features]).first()
+    mean_and_spread = [F.struct(F.avg(name), F.stddev_pop(name)) for name in features]
+    count, *moments = cities.agg(F.count("*"), *mean_and_spread).first()
     if count == 0:
         return cities.withColumn("zone", F.lit(0))
     standardised = [

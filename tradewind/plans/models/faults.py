@@ -47,18 +47,17 @@ def score_feeds(stored_rows: DataFrame) -> DataFrame:
     readings, so a city with a handful of readings is not blamed for one bad one.
     """
     cities = settle(symptom_shares(stored_rows))
-    quartiles = cities.agg(*[F.percentile_approx(f"{symptom}_share", [0.25, 0.5, 0.75]) for symptom in SYMPTOMS]).first()
-    excesses = []
-    for symptom, learned in zip(SYMPTOMS, quartiles):
+    quartiles = [F.percentile_approx(f"{symptom}_share", [0.25, 0.5, 0.75]) for symptom in SYMPTOMS]
+    excess = {}
+    for symptom, learned in zip(SYMPTOMS, cities.agg(*quartiles).first()):
         lower, usual, upper = learned or (0, 0, 0)
         chance = (usual + 1 / F.col("readings")) / F.col("readings")
         spread = F.sqrt(((upper - lower) / _QUARTILE_SPAN) ** 2 + chance)
-        excesses.append(F.greatest((F.col(f"{symptom}_share") - usual) / spread, F.lit(0.0)))
+        excess[symptom] = F.greatest((F.col(f"{symptom}_share") - usual) / spread, F.lit(0.0))
 
-    worst = F.greatest(*[F.struct(excess.alias("excess"), F.lit(name).alias("name")) for excess, name in zip(excesses, SYMPTOMS)])
-    scored = cities.withColumns(
-        {"score": F.sqrt(sum(excess**2 for excess in excesses)), "main_symptom": F.when(worst["excess"] > 0, worst["name"])}
-    )
+    worst = F.greatest(*[F.struct(excess[name].alias("excess"), F.lit(name).alias("name")) for name in SYMPTOMS])
+    score = F.sqrt(sum(value**2 for value in excess.values()))
+    scored = cities.withColumns({"score": score, "main_symptom": F.when(worst["excess"] > 0, worst["name"])})
     ranked, _ = number_rows(sort_for_numbering(scored, [F.desc("score"), *CITY]), name="rank_no")
     return ranked.select("rank_no", *scored.columns)
 

@@ -31,7 +31,8 @@ def forecast_next_day(days: DataFrame, hold_out_from: date) -> DataFrame:
     today = F.col("mean_temperature")
     features = {f"pull_{span}": F.avg(today).over(by_day.rangeBetween(1 - span, 0)) - today for span in _TRAILING_DAYS}
     rows = days.withColumns({**features, "actual_mean": F.max(today).over(by_day.rangeBetween(1, 1))})
-    rows = settle(rows.select(*CITY, F.date_add("day", 1).alias("day"), today.alias("previous_mean"), "actual_mean", *features))
+    tomorrow = F.date_add("day", 1).alias("day")
+    rows = settle(rows.select(*CITY, tomorrow, today.alias("previous_mean"), "actual_mean", *features))
 
     known = rows.where((F.col("day") < hold_out_from) & F.isnotnull("actual_mean"))
     change = fit_least_squares(known, list(features), F.col("actual_mean") - F.col("previous_mean"))
@@ -54,7 +55,7 @@ def estimate_humidity(readings: DataFrame, hold_out_from: datetime) -> DataFrame
         "day_cosine": F.cos(angle_of_day("time")),
         "day_sine": F.sin(angle_of_day("time")),
     }
-    rows = Dimension(usual, CITY).attach(readings).withColumns(features).withColumnRenamed("usual_humidity", "city_mean")
+    rows = Dimension(usual, CITY).attach(readings).withColumns({**features, "city_mean": F.col("usual_humidity")})
 
     departure = fit_least_squares(rows.where(is_training), list(features), F.col("humidity") - F.col("city_mean"))
     estimate = clamp(F.col("city_mean") + departure, *PLAUSIBLE_RANGE["humidity"])

@@ -33,7 +33,9 @@ def misrouted_cities(stored_rows: DataFrame, countries: Countries = COUNTRIES) -
     """The cities stored in a region that their country does not belong to. Routing follows the request's country."""
     rows = stored_rows.withColumn("expected_topic", topic_of_name(F.col("country"), countries))
     cities = rows.where("NOT expected_topic <=> topic").groupBy("topic", *CITY, "expected_topic")
-    return cities.agg(F.count("*").alias("row_count"), F.min("time").alias("first_time"), F.max("time").alias("last_time"))
+    return cities.agg(
+        F.count("*").alias("row_count"), F.min("time").alias("first_time"), F.max("time").alias("last_time")
+    )
 
 
 def spelling_variants(stored_rows: DataFrame) -> DataFrame:

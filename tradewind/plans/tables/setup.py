@@ -63,7 +63,7 @@ def check_destinations(
         if destination.exists():
             probe = conform(read_by_id(destination, probe_id), reading_schema())
             findings.append(probe.select(label, F.lit(0).alias("row_count"), F.struct(*READING).alias("probe")))
-            findings.append(destination.read().agg(F.count("*").alias("row_count")).select(label, "row_count", no_probe))
+            findings.append(destination.read().agg(label, F.count("*").alias("row_count"), no_probe))
     report = union_all(findings).groupBy("destination")
     report = report.agg(F.sum("row_count").alias("row_count"), F.max("probe").alias("probe"))
     status = F.when(F.isnull("row_count"), "table_missing").when(F.isnull("probe"), "row_missing").otherwise("ok")

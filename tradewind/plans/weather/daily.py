@@ -32,21 +32,24 @@ def summarise_days(readings: DataFrame) -> DataFrame:
 
 
 def roll_up(days: DataFrame, countries: Countries = COUNTRIES) -> DataFrame:
-    """Subtotals of daily temperatures by country and day, country, region and overall; each city-day weighs the same."""
-    regional = days.withColumns(
-        {"region": F.coalesce(topic_of_name(F.col("country"), countries), F.lit("other")), "city": F.struct(*CITY)}
-    )
-    levels = F.lit(["country_day", "country", "region", "total"])
-    totals = regional.rollup("region", "country", "day").agg(
-        levels[F.bit_count(F.grouping_id())].alias("level"),
-        F.count_distinct("city.country", "city.city_name").alias("cities"),
-        F.count("*").alias("city_days"),
+    """Subtotals of daily temperatures by country and day, country, region and overall. City-days weigh alike.
+
+    The upper levels are added up from one row per city, so no level has to count distinct cities.
+    """
+    region = F.coalesce(topic_of_name(F.col("country"), countries), F.lit("other"))
+    city_days = days.withColumns({"region": region, "city_days": F.lit(1)})
+    figures = [
+        F.count("*").alias("cities"),
+        F.sum("city_days").alias("city_days"),
         F.sum("readings").alias("readings"),
-        F.avg("mean_temperature").alias("mean_temperature"),
+        (F.sum(F.col("mean_temperature") * F.col("city_days")) / F.sum("city_days")).alias("mean_temperature"),
         F.min("min_temperature").alias("min_temperature"),
         F.max("max_temperature").alias("max_temperature"),
-    )
-    return totals.select("level", *totals.drop("level").columns)
+    ]
+    level = F.when(F.isnull("region"), "total").when(F.isnull("country"), "region").otherwise("country")
+    by_day = city_days.groupBy(F.lit("country_day").alias("level"), "region", "country", "day").agg(*figures)
+    above = city_days.groupBy("region", *CITY).agg(*figures).rollup("region", "country").agg(*figures)
+    return by_day.unionByName(above.withColumn("level", level), allowMissingColumns=True)
 
 
 def rank_hottest(days: DataFrame, places: int = 10) -> DataFrame:

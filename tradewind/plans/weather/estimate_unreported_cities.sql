@@ -6,6 +6,7 @@ WITH nearest AS (
     ANTI JOIN daily_temperatures own ON own.country = p.country AND own.city_name = p.city_name AND own.day = d.day
     QUALIFY row_number() OVER (PARTITION BY p.country, p.city_name, d.day ORDER BY km, other_country, other_name) <= 4
 )
-SELECT country, city_name, day, count(*)::INTEGER AS neighbours, sum(weight * mean_temperature) / sum(weight) AS estimate
+SELECT country, city_name, day, count(*)::INTEGER AS neighbours,
+       sum(weight * mean_temperature) / sum(weight) AS estimate
 FROM nearest
 GROUP BY ALL

@@ -2,7 +2,7 @@
 
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.dataset import Dataset
@@ -21,9 +21,13 @@ def _as_places(cities: DataFrame, *carried: str) -> DataFrame:
     return cities.select(F.struct(*CITY).alias("place"), "point", *carried)
 
 
+def _per_seeker_and_day(pairs: DataFrame) -> GroupedData:
+    return pairs.groupBy(*[F.col("seeker")[column].alias(column) for column in CITY], "day")
+
+
 def grid_temperatures(days: DataFrame, cities: DataFrame) -> DataFrame:
     """Per one-degree cell and day: the reporting cities, the mean of their means and the highest reading."""
-    cells = cities.select(*CITY, *[F.floor(f"point.{axis}").cast("int").alias(f"cell_{axis}") for axis in ("lon", "lat")])
+    cells = cities.selectExpr(*CITY, "int(floor(point.lon)) AS cell_lon", "int(floor(point.lat)) AS cell_lat")
     per_cell = days.join(cells, CITY).groupBy("cell_lon", "cell_lat", "day")
     return per_cell.agg(
         F.count("*").alias("cities"),
@@ -64,7 +68,7 @@ def estimate_from_neighbours(days: DataFrame, cities: DataFrame, count: int = 4,
     unreported = unreported.join(reported, ["place", "day"], "left_anti")
     nearest = nearest_places(unreported, reported, count, radius_km, within=["day"])
     weight = 1 / F.greatest("distance_km", F.lit(1.0)) ** 2
-    return nearest.groupBy(*[F.col("seeker")[column].alias(column) for column in CITY], "day").agg(
+    return _per_seeker_and_day(nearest).agg(
         F.count("*").cast("int").alias("neighbours"),
         (F.sum(weight * F.col("mean_temperature")) / F.sum(weight)).alias("estimate"),
     )
@@ -76,11 +80,16 @@ def compare_with_neighbours(
     """Each city's daily mean beside the median of its fixed nearest neighbours, where at least two reported."""
     places = settle(_as_places(cities))
     means = settle(days.select(*CITY_DAY, "mean_temperature"))
-    pairs = nearest_places(places, places, count, radius_km).select("seeker", "place.*")
-    around = pairs.join(means, CITY).groupBy(*[F.col("seeker")[column].alias(column) for column in CITY], "day")
-    around = around.agg(F.count("*").cast("int").alias("neighbours"), F.median("mean_temperature").alias("neighbour_median"))
+    pairs = nearest_places(places, places, count, radius_km).select("seeker", "rank", "place.*")
+    # One slot per rank keeps this a hash aggregation, which Spark's own median is not.
+    slots = [F.max(F.when(F.col("rank") == rank, F.col("mean_temperature"))) for rank in range(1, count + 1)]
+    theirs = _per_seeker_and_day(pairs.join(means, CITY)).agg(
+        F.count("*").cast("int").alias("neighbours"), F.sort_array(F.array(*slots), asc=False).alias("means")
+    )
+    median = F.expr("(means[int((neighbours - 1) / 2)] + means[int(neighbours / 2)]) / 2")
+    around = theirs.where("neighbours >= 2").withColumn("neighbour_median", median).drop("means")
     is_suspect = F.abs(F.col("mean_temperature") - F.col("neighbour_median")) > degrees + STORAGE_TOLERANCE
-    return means.join(around.where("neighbours >= 2"), CITY_DAY).withColumn("suspect", is_suspect)
+    return means.join(around, CITY_DAY).withColumn("suspect", is_suspect)
 
 
 def built_up_areas(cities: DataFrame, radius_km: float = 10) -> DataFrame:

@@ -42,16 +42,16 @@ class DailySummary:
 
     def apply(self, lot: DataFrame) -> None:
         """Take in a lot of supplied readings, rewriting only the days it touches. Applying it twice does no harm."""
-        valid = check_supplied(lot).where(F.isnull("reason")).withColumns({"id": F.col("entry_id"), "day": day_of("time")})
+        valid = check_supplied(lot).where(F.isnull("reason")).withColumn("day", day_of("time"))
         touched = Dimension(valid.select(*CITY_DAY).distinct(), CITY_DAY)
         if touched.is_empty:
             return
-        self.supplied.append(valid)
+        self.supplied.append(valid.withColumnRenamed("entry_id", "id"))
 
         first_day, last_day = touched.rows.agg(F.min("day"), F.max("day")).first()
-        in_range = day_of("time").between(first_day, last_day)
-        sources = [self.supplied.read(), *self.weather_tables]
-        relevant = [touched.attach(rows.where(in_range).withColumn("day", day_of("time")), "left_semi") for rows in sources]
+        in_range = F.col("day").between(first_day, last_day)
+        sources = [rows.withColumn("day", day_of("time")) for rows in (self.supplied.read(), *self.weather_tables)]
+        relevant = [touched.attach(rows.where(in_range), "left_semi") for rows in sources]
         self.summary.replace(touched.rows, settle(_summarise(relevant)))
 
 

@@ -37,7 +37,8 @@ def conditions_as_of(tables: Sequence[DataFrame], at: datetime) -> DataFrame:
         conform(table, stored_schema()).withColumn("preference", F.lit(-rank)) for rank, table in enumerate(tables)
     )
     cities = rows.where(F.col("time") <= moment(at)).groupBy(*CITY)
-    latest = cities.agg(F.max(F.struct("time", "preference", "id", *MEASURES)).alias("latest")).select(*CITY, "latest.*")
+    in_order = F.struct("time", "preference", "id", *MEASURES)
+    latest = cities.agg(F.max(in_order).alias("latest")).select(*CITY, "latest.*")
     return latest.select(*READING_KEY, *MEASURES, seconds_between("time", moment(at)).alias("age_seconds"))
 
 

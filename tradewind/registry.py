@@ -14,14 +14,16 @@ Query = Callable[[SparkSession, str], DataFrame]
 _PACKAGE = Path(__file__).parent
 
 
+def _is_query(member: object) -> bool:
+    return inspect.isfunction(member) and list(inspect.signature(member).parameters) == ["spark", "data_dir"]
+
+
 def all_queries() -> dict[str, Query]:
     """Every function `name(spark, data_dir)` of the plans and streams, by name."""
     queries = {}
     for folder in ("plans", "streaming"):
         for module in pkgutil.walk_packages([str(_PACKAGE / folder)], f"{__package__}.{folder}."):
-            for name, function in vars(importlib.import_module(module.name)).items():
-                if inspect.isfunction(function) and list(inspect.signature(function).parameters) == ["spark", "data_dir"]:
-                    queries[name] = function
+            queries.update(inspect.getmembers(importlib.import_module(module.name), _is_query))
     return queries
 
 

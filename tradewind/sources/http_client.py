@@ -9,20 +9,16 @@ from datetime import UTC, datetime
 from queue import SimpleQueue
 
 import pyarrow as pa
-from requests import Session
 
+from tradewind.model import ANSWER_SCHEMA, RATE_LIMITED_STATUS
 from tradewind.runtime import ship_with_tasks
 
-ship_with_tasks(__name__)
+try:
+    from requests import Session
+except ImportError:
+    Session = None
 
-ANSWER_SCHEMA = {
-    "requested_at": "timestamp_ntz",
-    "elapsed_ms": "int",
-    "status": "int",
-    "body": "string",
-    "error": "string",
-}
-RATE_LIMITED_STATUS = 429
+ship_with_tasks(__name__)
 
 _ARROW_TYPES = {"timestamp_ntz": pa.timestamp("us"), "int": pa.int32(), "string": pa.string()}
 
@@ -40,6 +36,10 @@ class HttpClient:
     pause_seconds: float = 10
     open_session: Callable[[], Session] = Session
 
+    def __post_init__(self) -> None:
+        if self.open_session is None:
+            raise ImportError("Live lookups need the package requests.")
+
     def ask(self, session: Session, q: str, lang: str) -> dict:
         """Make one lookup."""
         answer = {"requested_at": datetime.now(UTC).replace(tzinfo=None)}

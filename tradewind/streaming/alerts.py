@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tradewind.dataset import Dataset
 from tradewind.deployment import Deployment
 from tradewind.functions.measures import hundredths, is_plausible
-from tradewind.functions.times import HOUR, day_of, from_epoch_seconds, seconds, time_slice
+from tradewind.functions.times import HOUR, day_of, seconds, slice_start
 from tradewind.model import CITY, CITY_DAY, READING_KEY
 from tradewind.operators.joins import Dimension
 from tradewind.operators.series import find_runs, with_earlier_high
@@ -127,7 +127,7 @@ def strong_wind_windows(
     warnings = deployment.workspace.table(name, warning_schema, ["day"])
 
     def write(batch: DataFrame, load_id: str) -> None:
-        step_start = from_epoch_seconds(time_slice("time", step_seconds) * step_seconds).alias("step_start")
+        step_start = slice_start("time", step_seconds).alias("step_start")
         strong_at = F.when(F.col("wind_speed") >= strong_from, F.col("time"))
         steps = batch.groupBy(*CITY, step_start).agg(
             F.min(strong_at).alias("first_strong_at"),

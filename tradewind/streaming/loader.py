@@ -1,5 +1,6 @@
 """The loader: parse, normalise and validate each topic, and append it to its region's table."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
@@ -18,6 +19,8 @@ from tradewind.sources.topics import EARLIEST, LATEST, Start
 from tradewind.streaming.runner import Stream, checkpoint_of, run_streams
 from tradewind.workspace import Workspace
 
+_LOG = logging.getLogger(__name__)
+
 
 class InvalidBatchError(Exception):
     """A strict load met messages that the tables cannot take."""
@@ -52,6 +55,8 @@ def write_batch(routes: Sequence[Route], checked: DataFrame, load_id: str, stric
             if (route.topic, False) in present:
                 writes.append(partial(route.rejects.write_partition, rejected(route.select(checked)), load_id))
         in_parallel(checked.sparkSession, lambda write: write(), writes)
+    for topic, is_valid, count in counts:
+        _LOG.info("Load %s %s %d messages of %s", load_id, "stored" if is_valid else "rejected", count, topic)
 
 
 def route_stream(deployment: Deployment, route: Route, start: Start, layout: Layout = OBSERVATION_LAYOUT) -> Stream:

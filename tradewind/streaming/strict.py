@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tradewind.dataset import Dataset
 from tradewind.deployment import Deployment
 from tradewind.functions.times import day_of, moment
-from tradewind.model import POSITION
-from tradewind.runtime import settle
+from tradewind.runtime import settle, union_all
+from tradewind.sources.destinations import LOAD_ID
 from tradewind.sources.topics import EARLIEST
 from tradewind.streaming.loader import InvalidBatchError, create_tables, joint_stream
 from tradewind.streaming.runner import run_streams
@@ -31,19 +31,24 @@ def replay_strictly(deployment: Deployment, messages: DataFrame, days: list[date
     return None
 
 
+def _stored_by_day(deployment: Deployment, days: list[date]) -> DataFrame:
+    """Count the stored rows per topic and day. A load's name ends in its batch number, which counts the days."""
+    rows = union_all(route.labelled(route.file_table().read()) for route in deployment.routes)
+    loads = rows.groupBy("topic", LOAD_ID).agg(F.count("*").alias("stored_rows"))
+    day = F.get(F.lit(sorted(days)).cast("array<date>"), F.substring_index(LOAD_ID, "-", -1).cast("int"))
+    return loads.select("topic", day.alias("day"), "stored_rows")
+
+
 def strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load day by day without a quarantine; report per topic and day what was loaded, failed or never reached."""
     dataset = Dataset(spark, data_dir)
-    deployment = Deployment.trial(dataset, empty_topics=True, keep_positions=True)
-    day = day_of("sent_at").alias("day")
-    offered = dataset.checked_messages().groupBy("topic", day)
+    deployment = Deployment.trial(dataset, empty_topics=True)
+    offered = dataset.checked_messages().groupBy("topic", day_of("sent_at").alias("day"))
     offered = settle(offered.agg(F.count("*").alias("messages"), F.count("reason").alias("invalid_messages")))
-    failed_day = replay_strictly(deployment, dataset.messages(), offered.agg(F.collect_set("day")).first()[0])
+    days = offered.agg(F.collect_set("day")).first()[0]
+    stop = F.lit(replay_strictly(deployment, dataset.messages(), days)).cast("date")
 
-    stored = deployment.stored_rows().join(dataset.table("topic_messages"), POSITION)
-    found = stored.groupBy("topic", day).agg(F.count("*").alias("stored_rows"))
-    stop = F.lit(failed_day).cast("date")
     status = F.when(F.col("day") == stop, "failed").when(F.col("day") > stop, "not_reached").otherwise("loaded")
-    return offered.join(found, ["topic", "day"], "left").select(
+    return offered.join(_stored_by_day(deployment, days), ["topic", "day"], "left").select(
         *offered.columns, status.alias("status"), F.zeroifnull("stored_rows").alias("stored_rows")
     )

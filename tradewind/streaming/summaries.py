@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradewind.dataset import Dataset
 from tradewind.deployment import Deployment
 from tradewind.functions.measures import is_plausible
-from tradewind.functions.times import DAY, HOUR, day_of, from_epoch_seconds, seconds, seconds_between, time_slice
+from tradewind.functions.times import DAY, HOUR, day_of, seconds, seconds_between, slice_start, time_slice
 from tradewind.model import CITY, MEASURES, POSITION
 from tradewind.operators.observations import check_messages
 from tradewind.operators.series import chain_slices
@@ -49,7 +49,7 @@ def hourly_country_weather(deployment: Deployment) -> Monitor:
     """Temperature figures per country and hour of observation, corrected whenever a late reading arrives."""
     name = "hourly_country_weather"
     observations = observation_stream(deployment, name).where(is_plausible("temperature"))
-    hours = observations.groupBy("country", from_epoch_seconds(time_slice("time", HOUR) * HOUR).alias("hour_start")).agg(
+    hours = observations.groupBy("country", slice_start("time", HOUR).alias("hour_start")).agg(
         F.count("*").alias("observations"),
         F.avg("temperature").alias("mean_temperature"),
         F.min("temperature").alias("min_temperature"),
