@@ -69,15 +69,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "country_regions": list(COUNTRIES),
         "city_catalog": _catalog(random),
         "lookup_responses": _lookups(random),
-        "topic_messages": _messages(random),
-        "committed_offsets": [
-            (SOUTHEAST_ASIA, 0, 1, 900, at(days=28)),
-            (SOUTHEAST_ASIA, 0, 2, 400, at(days=27)),
-            (SOUTHEAST_ASIA, 9, 2, 5, at(days=27)),
-            (EAST_ASIA, 0, 7, 3, at(days=27)),
-            (EAST_ASIA, 1, 7, 1 << 40, at(days=27)),
-            ("East_Asia", 0, 1, 200, at(days=27)),
-        ],
+        "topic_messages": _messages(random) + _loaded_messages(random, stored),
+        "committed_offsets": _commits(),
         "weather_southeast": [row[1:] for row in stored if row[0] == SOUTHEAST_ASIA],
         "weather_east": [row[1:] for row in stored if row[0] == EAST_ASIA],
         "supplied_readings": _supplied(random, stored),
@@ -153,7 +146,34 @@ def _messages(random: Random) -> list[tuple]:
         topic = _sometimes(random, _topic(random, code), ["East_Asia", "audit"])
         sent_at = clock - timedelta(seconds=_sometimes(random, 0, [90]))
         rows.append((topic, _sometimes(random, 0, [1, 2], 0.3), offset, sent_at, value))
-    return rows + [(topic, 3, offset, sent_at, value) for topic, _, offset, sent_at, value in random.sample(rows, 60)]
+    repeats = [(topic, 3, offset, sent_at, value) for topic, _, offset, sent_at, value in random.sample(rows, 60)]
+    last_words = [
+        (EAST_ASIA, 4, offset, clock - timedelta(seconds=silence), document(f"Silent for {silence} s"))
+        for offset, silence in enumerate([0, 86_400, 86_400.5, 100_000])
+    ]
+    return rows + repeats + last_words
+
+
+def _loaded_messages(random: Random, stored: list[tuple]) -> list[tuple]:
+    """Committed messages whose readings are stored as often as they were sent, more or less often, or elsewhere."""
+    sent = random.choices(stored[:60], k=80)
+    return [(SOUTHEAST_ASIA, 0, offset, at(days=25), document(*row[2:5])) for offset, row in enumerate(sent)]
+
+
+def _commits() -> list[tuple]:
+    """A position that moved back, one that has expired, one beyond the end, and some of other partitions and topics."""
+    offsets_by_batch = {
+        (SOUTHEAST_ASIA, 0): {1: 100, 2: 900, 3: 400},
+        (SOUTHEAST_ASIA, 9): {2: 5, 3: 8},
+        (EAST_ASIA, 0): {4: 1, 6: 2, 7: 3},
+        (EAST_ASIA, 1): {7: 1 << 40},
+        ("East_Asia", 0): {1: 200, 2: 200},
+    }
+    return [
+        (*partition, next_offset, batch_id, at(days=27, seconds=5 * batch_id**2))
+        for partition, offsets in offsets_by_batch.items()
+        for batch_id, next_offset in offsets.items()
+    ]
 
 
 def _stored(random: Random) -> list[tuple]:

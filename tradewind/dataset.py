@@ -47,7 +47,7 @@ WEATHER_TABLE = {SOUTHEAST_ASIA: "weather_southeast", EAST_ASIA: "weather_east"}
 
 _TWO_LETTER_CODES = 26 * 26
 _LEAST_BYTES_PER_TASK = 256 << 10
-_MOST_BYTES_PER_TASK = 48 << 20
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 class Dataset:
@@ -88,14 +88,16 @@ class Dataset:
     def json_tasks(self, name: str) -> int | None:
         """How many tasks to spread a table over for JSON work, or None if its files give enough tasks.
 
-        JSON costs far more than a scan, so a table in a few mid-sized files is worth a shuffle. A large one is not.
+        JSON costs far more than a scan, so a table of very few row groups is worth a shuffle. A large one is not.
         """
         cores, files = self.spark.sparkContext.defaultParallelism, self.table(name).inputFiles()
         if len(files) >= cores:
             return None
         size = storage.size_in_bytes(self.spark, self.path(name))
+        splits = len(files) + size // _SMALLEST_SPLIT_BYTES
+        scan_tasks = min(splits, sum(storage.row_groups(self.spark, file) for file in files))
         tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-        return tasks if tasks > len(files) and size < cores * _MOST_BYTES_PER_TASK else None
+        return tasks if tasks > 1.5 * scan_tasks else None
 
     def _spread(self, name: str, unique_key: Sequence[str]) -> DataFrame:
         tasks = self.json_tasks(name)

@@ -1,5 +1,7 @@
 """Questions about paths, put to whichever file system the cluster uses for them."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +25,13 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def row_groups(spark: SparkSession, parquet_file: str) -> int:
+    """The number of row groups in a file, which is the most tasks that can share it."""
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    _, location = _locate(spark, unquote(parquet_file))
+    return reader.readFooter(spark._jsc.hadoopConfiguration(), location).getBlocks().size()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)

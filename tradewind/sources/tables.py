@@ -139,9 +139,11 @@ class Table:
     ) -> None:
         """Apply updates and deletions by rewriting only the partitions that hold a changed or deleted row.
 
-        `rows` has every row of those partitions, with its new values.
+        `rows` has every row of those partitions, with its new values. Unless they are still `grouped` as they were
+        read, they have been through a shuffle and are computed only once.
         """
         (column,) = self.partition_by
+        rows = rows if grouped else settle(rows)
         changed, deleted = F.lit(changed).eqNullSafe(True), F.lit(deleted).eqNullSafe(True)
         effects = rows.groupBy(column).agg(F.bool_or(changed | deleted).alias("touched"), F.bool_and(deleted))
         touched = effects.where("touched").drop("touched").collect()
