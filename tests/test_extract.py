@@ -117,6 +117,20 @@ def test_connection_rests_after_status_429_and_does_not_retry(tmp_path, calls, m
     assert [seconds for seconds in pauses if seconds > 1] == [10]
 
 
+def test_real_session_escapes_the_key_and_its_error_text_is_not_kept(monkeypatch):
+    requests, addresses = pytest.importorskip("requests"), []
+
+    def time_out(adapter, request, **options):
+        addresses.append(request.url)
+        raise requests.ReadTimeout(request.url)
+
+    monkeypatch.setattr(requests.adapters.HTTPAdapter, "send", time_out)
+    batch = pa.record_batch({"q": ["Huế & co,VN"], "lang": ["en"]})
+    (answers,) = HttpClient("https://example.invalid/now", ACCESS_KEY).answer_batches(iter([batch]), connections=1)
+    assert addresses == [f"https://example.invalid/now?q=Hu%E1%BA%BF+%26+co%2CVN&appid={ACCESS_KEY}&lang=en"]
+    assert_rows(pa.table(answers).select(["status", "body", "error"]), [(None, None, "ReadTimeout")])
+
+
 def test_same_named_cities_can_share_one_lookup(deployment, catalog, client, calls):
     run_sweep(deployment, catalog(*[("Huế", "VN")] * 5, ("Huế", "JP")), OncePerKey(HttpService(client)))
     assert sorted(call["q"] for call in calls()) == ["Huế,JP", "Huế,VN"]

@@ -16,6 +16,7 @@ from tradewind.operators.joins import Dimension, without_known
 from tradewind.operators.numbering import number_rows, sort_for_numbering
 from tradewind.operators.offsets import missing_ranges
 from tradewind.operators.readings import pool
+from tradewind.runtime import cached
 
 
 @pytest.fixture
@@ -57,6 +58,17 @@ def test_numbering_follows_the_order_across_tasks(spark, skewed_facts, setting):
     assert_rows(numbered, [(*row, number) for number, row in enumerate(expected, 10)])
 
 
+def test_numbering_survives_the_loss_of_cache_and_shuffle_files(spark, skewed_facts):
+    with cached(skewed_facts.repartition(5, "key")) as rows:
+        numbered, _ = number_rows(rows, name="number")
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        for cached_id in spark.sparkContext._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached_id, True)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        ids, numbers = zip(*numbered.select("id", "number").collect())
+    assert (sorted(ids), sorted(numbers)) == (list(range(900)), list(range(1, 901)))
+
+
 def test_pool_prefers_the_first_table_then_the_highest_id_and_keeps_its_nulls(spark):
     def table(*rows):
         return frame(spark, stored_schema(), [(row_id, name, "X", at(), *values) for row_id, name, *values in rows])

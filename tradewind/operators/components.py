@@ -27,7 +27,7 @@ def connected_components(links: DataFrame, batches_per_contraction: int = BATCHE
     """
     node_type = dict(links.dtypes)["a"]
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for share in batched(batches, batches_per_contraction):
             yield _local_roots(pa.Table.from_batches(share))
 
@@ -35,7 +35,7 @@ def connected_components(links: DataFrame, batches_per_contraction: int = BATCHE
     for seed in count():
         both_ways = links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))").orderBy("a", "b")
         ranked = both_ways.select("a", "b", *[F.xxhash64(end, F.lit(seed)).alias(f"rank_{end}") for end in "ab"])
-        roots = ranked.mapInArrow(contract, f"node {node_type}, root {node_type}")
+        roots = ranked.mapInArrow(merge_locally, f"node {node_type}, root {node_type}")
         roots = settle(roots.withColumn("component", F.min("root").over(Window.partitionBy("node"))).distinct())
         labellings.append(roots.where("root = component").select("node", "component"))
         links = roots.where("root != component").selectExpr("root AS a", "component AS b")

@@ -13,7 +13,6 @@ from tradewind.model import CITY_DAY, stored_schema
 from tradewind.operators.joins import Dimension
 from tradewind.operators.readings import daily_temperatures, pool
 from tradewind.plans.tables.supplied import check_supplied
-from tradewind.runtime import settle
 from tradewind.workspace import Workspace
 
 
@@ -52,7 +51,7 @@ class DailySummary:
         in_range = F.col("day").between(first_day, last_day)
         sources = [rows.withColumn("day", day_of("time")) for rows in (self.supplied.read(), *self.weather_tables)]
         relevant = [touched.attach(rows.where(in_range), "left_semi") for rows in sources]
-        self.summary.replace(touched.rows, settle(_summarise(relevant)))
+        self.summary.replace(touched.rows, _summarise(relevant))
 
 
 def successive_lots(supplied: DataFrame, count: int) -> list[DataFrame]:

@@ -122,11 +122,12 @@ class Table:
     def replace(self, outdated: DataFrame, rows: DataFrame) -> None:
         """Delete the stored rows that match a row of `outdated` in all its columns, and insert `rows`.
 
-        Both frames hold the partition column. They are read more than once, so cache or settle costly ones.
+        Both frames hold the partition column. `outdated` is read twice, so cache or settle a costly one.
         """
         if self.is_empty():
             self.append(rows)
             return
+        rows = settle(rows)
         stored = self.read_partitions_of(outdated.select(*self.partition_by).union(rows.select(*self.partition_by)))
         marked = stored.join(outdated.withColumn("_outdated", F.lit(True)), outdated.columns, "left")
         fresh = conform(rows, self.schema).withColumn("_fresh", F.lit(True))

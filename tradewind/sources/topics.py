@@ -80,14 +80,14 @@ class FileTopics:
         names = messages.agg(F.collect_set("topic")).first()[0]
         if not names:
             return
-        place = {"partition_no": F.spark_partition_id().cast("bigint"), "sequence": row_in_task()}
+        now = moment(datetime.now(UTC).replace(tzinfo=None))
+        place = {"partition_no": F.spark_partition_id().cast("bigint"), "msg_offset": row_in_task(), "sent_at": now}
         placed = union_all(messages.where(F.col("topic") == name).withColumns(place) for name in names)
-        positioned = Dimension(end_positions(self.read(names)), PARTITION).attach(placed, "left")
-        stamp = {
-            "msg_offset": F.zeroifnull("next_offset") + F.col("sequence"),
-            "sent_at": moment(datetime.now(UTC).replace(tzinfo=None)),
-        }
-        conform(positioned.withColumns(stamp), _FILE_SCHEMA).write.mode("append").parquet(self.path)
+        earlier = self.read(names)
+        if earlier.inputFiles():
+            placed = Dimension(end_positions(earlier), PARTITION).attach(placed, "left")
+            placed = placed.withColumn("msg_offset", F.zeroifnull("next_offset") + F.col("msg_offset"))
+        conform(placed, _FILE_SCHEMA).write.mode("append").parquet(self.path)
 
     def replay(self, messages: DataFrame) -> None:
         """Append messages taken from another log, with the positions and send times that they have there."""

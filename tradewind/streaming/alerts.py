@@ -4,17 +4,20 @@ Each appends a digest of the batch to a history table and derives its findings a
 history that the batch can have affected.
 """
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.dataset import Dataset
 from tradewind.deployment import Deployment
 from tradewind.functions.measures import hundredths, is_plausible
-from tradewind.functions.times import HOUR, day_of, seconds, slice_start
+from tradewind.functions.times import DAY, HOUR, day_of, seconds, slice_start
 from tradewind.model import CITY, CITY_DAY, READING_KEY
 from tradewind.operators.joins import Dimension
 from tradewind.operators.series import find_runs, with_earlier_high
-from tradewind.runtime import cached, settle
+from tradewind.runtime import settle
 from tradewind.sources.destinations import LOAD_ID
 from tradewind.sources.tables import Table
 from tradewind.streaming.monitor import Monitor, observation_stream
@@ -35,9 +38,18 @@ def _city_days(rows: DataFrame, first: Column, last: Column) -> DataFrame:
     return rows.select(*CITY, F.explode(F.sequence(day_of(first), day_of(last))).alias("day")).distinct()
 
 
-def _history_of(history: Table, city_days: DataFrame) -> DataFrame:
-    wanted = Dimension(city_days, CITY_DAY)
-    return wanted.attach(history.read_partitions_of(wanted.rows), "left_semi")
+def _revise(
+    findings: Table, history: Table, affected: DataFrame, looks_seconds: int, find: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Replace the findings of the affected city-days by what `find` makes of the history around them.
+
+    A finding looks that many seconds ahead of its own time, or back if the number is negative.
+    """
+    shifts = range(min(0, math.floor(looks_seconds / DAY)), max(0, math.ceil(looks_seconds / DAY)) + 1)
+    around = affected.withColumn("shift", F.explode(F.lit(list(shifts)))).withColumn("day", F.date_add("day", "shift"))
+    needed = Dimension(around.groupBy(*CITY_DAY).agg(F.bool_or(F.col("shift") == 0).alias("is_affected")), CITY_DAY)
+    found = find(needed.attach(history.read_partitions_of(needed.rows), "left_semi"))
+    findings.replace(needed.rows.where("is_affected").select(*CITY_DAY), needed.attach(found).where("is_affected"))
 
 
 def _temperature_stream(deployment: Deployment, name: str) -> DataFrame:
@@ -85,8 +97,7 @@ def heat_alerts(deployment: Deployment, open_at: float = 35, close_below: float
         outdated = settle(starts.attach(alerts.read().where(is_recent)).where("opened_at >= since"))
         recent = starts.attach(history.read().where(is_recent)).where("time >= since")
         found = find_heat_alerts(_highest(recent), open_at, close_below)
-        with cached(found.withColumn("day", day_of("opened_at"))) as rows:
-            alerts.replace(outdated.select(*CITY_DAY, "opened_at"), rows)
+        alerts.replace(outdated.select(*CITY_DAY, "opened_at"), found.withColumn("day", day_of("opened_at")))
 
     stream = Stream(deployment.workspace, name, _temperature_stream(deployment, name), write)
     return Monitor(stream, lambda: alerts.read().drop("day"))
@@ -94,18 +105,17 @@ def heat_alerts(deployment: Deployment, open_at: float = 35, close_below: float
 
 def rapid_cooling(deployment: Deployment, min_drop: float = 8, reach_seconds: int = 4 * HOUR) -> Monitor:
     """Report the readings at least `min_drop` degrees under the city's high of the hours just before."""
-    name, reach = "rapid_cooling", seconds(reach_seconds)
+    name = "rapid_cooling"
     history = deployment.workspace.table(f"{name}_history", _TEMPERATURE_HISTORY, ["day"])
     drops = deployment.workspace.table(name, {**_TEMPERATURE_HISTORY, "earlier_high": "double"}, ["day"])
 
+    def find(readings: DataFrame) -> DataFrame:
+        compared = with_earlier_high(_highest(readings), reach_seconds).withColumn("day", day_of("time"))
+        return compared.where(hundredths(F.col("earlier_high") - F.col("temperature")) >= round(100 * min_drop))
+
     def write(batch: DataFrame, load_id: str) -> None:
-        affected = Dimension(_city_days(_remember(history, batch), F.col("time"), F.col("time") + reach), CITY_DAY)
-        midnight = F.col("day").cast("timestamp_ntz")
-        context = _history_of(history, _city_days(affected.rows, midnight - reach, midnight))
-        compared = with_earlier_high(_highest(context), reach_seconds).withColumn("day", day_of("time"))
-        found = compared.where(hundredths(F.col("earlier_high") - F.col("temperature")) >= round(100 * min_drop))
-        with cached(affected.attach(found, "left_semi")) as rows:
-            drops.replace(affected.rows, rows)
+        affected = _city_days(_remember(history, batch), F.col("time"), F.col("time") + seconds(reach_seconds))
+        _revise(drops, history, affected, -reach_seconds, find)
 
     stream = Stream(deployment.workspace, name, _temperature_stream(deployment, name), write)
     return Monitor(stream, lambda: drops.read().drop("day"))
@@ -120,12 +130,24 @@ def strong_wind_windows(
     """
     if window_seconds % step_seconds:
         raise ValueError("A window must last a whole number of steps.")
-    name, overlap = "strong_wind_windows", seconds(window_seconds - step_seconds)
+    name, overlap_seconds = "strong_wind_windows", window_seconds - step_seconds
     step_schema = {**_CITY_DAY_SCHEMA, "step_start": "timestamp_ntz", **_WIND_FIGURES, LOAD_ID: "string"}
     warning_schema = {**_CITY_DAY_SCHEMA, "window_start": "timestamp_ntz", **_WIND_FIGURES}
     history = deployment.workspace.table(f"{name}_history", step_schema, ["day"])
     warnings = deployment.workspace.table(name, warning_schema, ["day"])
 
+    def find(steps: DataFrame) -> DataFrame:
+        window = F.window("step_start", f"{window_seconds} seconds", f"{step_seconds} seconds")
+        # A replayed batch left exact copies of its steps, load id included.
+        per_window = steps.distinct().groupBy(*CITY, window["start"].alias("window_start"))
+        windows = per_window.agg(
+            F.min("first_strong_at").alias("first_strong_at"),
+            F.max("last_strong_at").alias("last_strong_at"),
+            F.sum("observations").alias("observations"),
+            F.max("max_wind_speed").alias("max_wind_speed"),
+        )
+        return windows.where("first_strong_at < last_strong_at").withColumn("day", day_of("window_start"))
+
     def write(batch: DataFrame, load_id: str) -> None:
         step_start = slice_start("time", step_seconds).alias("step_start")
         strong_at = F.when(F.col("wind_speed") >= strong_from, F.col("time"))
@@ -137,21 +159,8 @@ def strong_wind_windows(
         )
         steps = settle(steps.withColumns({"day": day_of("step_start"), LOAD_ID: F.lit(load_id)}))
         history.append(steps)
-
-        affected = Dimension(_city_days(steps, F.col("step_start") - overlap, F.col("step_start")), CITY_DAY)
-        next_midnight = F.date_add("day", 1).cast("timestamp_ntz")
-        context = _history_of(history, _city_days(affected.rows, F.col("day"), next_midnight + overlap))
-        window = F.window("step_start", f"{window_seconds} seconds", f"{step_seconds} seconds")
-        # A replayed batch left exact copies of its steps, load id included.
-        windows = context.distinct().groupBy(*CITY, window["start"].alias("window_start")).agg(
-            F.min("first_strong_at").alias("first_strong_at"),
-            F.max("last_strong_at").alias("last_strong_at"),
-            F.sum("observations").alias("observations"),
-            F.max("max_wind_speed").alias("max_wind_speed"),
-        )
-        found = windows.where("first_strong_at < last_strong_at").withColumn("day", day_of("window_start"))
-        with cached(affected.attach(found, "left_semi")) as rows:
-            warnings.replace(affected.rows, rows)
+        affected = _city_days(steps, F.col("step_start") - seconds(overlap_seconds), F.col("step_start"))
+        _revise(warnings, history, affected, overlap_seconds, find)
 
     winds = observation_stream(deployment, name).where(is_plausible("wind_speed")).select(*READING_KEY, "wind_speed")
     return Monitor(Stream(deployment.workspace, name, winds, write), lambda: warnings.read().drop("day"))

@@ -28,10 +28,6 @@ class Monitor:
         run_streams([self.stream])
         return self.read()
 
-    def follow(self) -> None:
-        """Keep the table current until the stream is stopped."""
-        run_streams([self.stream], bounded=False)
-
 
 def message_stream(deployment: Deployment, name: str) -> DataFrame:
     """The messages of all regional topics, from their beginning, for the stream called `name`."""
