@@ -124,6 +124,16 @@ def microbatch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return deployment.stored_rows().drop("id")
 
 
+def triggered_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both streams on their own cadences until each has committed a batch of all that its topic retains."""
+    deployment = Deployment.trial(Dataset(spark, data_dir), keep_positions=True)
+    deployment = replace(deployment, topics=replace(deployment.topics, files_per_batch=None))
+    create_tables(deployment)
+    streams = [route_stream(deployment, route, EARLIEST) for route in deployment.routes]
+    run_streams(streams, bounded=False, until=lambda queries: all(query.lastProgress for query in queries))
+    return deployment.stored_rows().drop("id")
+
+
 def multi_sink_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one stream per region and account for every message: rows per topic, stored or rejected by reason."""
     deployment = Deployment.trial(Dataset(spark, data_dir))
