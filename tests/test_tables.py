@@ -17,7 +17,7 @@ from tradewind.plans.tables.supplied import append_supplied, apply_corrections
 from tradewind.plans.tables.upkeep import archive, consolidate, remove_repeats
 from tradewind.plans.weather.summary_table import DailySummary
 from tradewind.sources.destinations import DestinationError, stream_load_id
-from tradewind.sources.tables import Table
+from tradewind.sources.tables import ForeignTableError, Table
 from tradewind.streaming.loader import create_tables
 
 
@@ -89,6 +89,16 @@ def test_table_is_not_created_over_files_that_are_already_there(spark, workspace
         workspace.table("taken", {"id": "bigint"})
 
 
+def test_rows_of_a_table_created_by_someone_else_are_never_discarded(spark, deployment):
+    foreign, rows = deployment.routes[1].file_table(), stored(spark, (1, "a", 0, 1.0), (2, "a", 0, 1.0))
+    rows.withColumn("load_id", F.lit("theirs")).write.partitionBy("load_id").saveAsTable(foreign.name)
+    create_tables(deployment)
+    for job in (set_up, remove_repeats, lambda feed: archive(feed, at(days=1))):
+        with pytest.raises(ForeignTableError):
+            job(deployment)
+    assert_rows(foreign.read().drop("load_id"), rows)
+
+
 def test_supplied_rows_continue_the_ids_and_invalid_ones_are_set_aside(spark, deployment, east):
     append_supplied(deployment, supplied(spark, (30, "late", 1, 1.0), (20, None, 1, 1.0), (10, "early", 1, 1.0)))
     assert_rows(east.read().where("id > 9").select("id", "city_name"), [(10, "early"), (11, "late")])
@@ -161,6 +171,12 @@ def test_compaction_copies_rows_and_numbering_and_keeps_a_replayable_load_apart(
         compact(deployment, "v2")
 
 
+def test_failed_overwrite_leaves_the_old_rows(east):
+    with pytest.raises(Exception, match="unwritable"):
+        east.overwrite(east.read().withColumn("id", F.raise_error("unwritable")))
+    assert east.read().count() == 5
+
+
 def test_consolidating_again_replaces_the_table(deployment, east):
     consolidate(deployment.workspace, deployment.stored_rows())
     table = consolidate(deployment.workspace, deployment.stored_rows().where("id > 5"))

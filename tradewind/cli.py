@@ -23,6 +23,7 @@ from tradewind.plans.tables.upkeep import archive, remove_repeats
 from tradewind.registry import all_queries
 from tradewind.settings import Settings, SettingsError
 from tradewind.sources.destinations import DestinationError
+from tradewind.sources.tables import ForeignTableError
 from tradewind.sources.topics import EARLIEST, LATEST
 from tradewind.streaming import alerts, filters, summaries
 from tradewind.streaming.loader import InvalidBatchError, load
@@ -209,5 +210,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options.run(options)
-    except (SettingsError, DestinationError, InvalidBatchError) as failure:
+    except (SettingsError, DestinationError, ForeignTableError, InvalidBatchError) as failure:
         sys.exit(f"tradewind: {failure}")

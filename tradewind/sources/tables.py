@@ -1,7 +1,8 @@
 """Parquet tables in Spark's catalog, with the writes that jobs need in order to be safe to repeat.
 
 Tables are addressed by name and changed through SQL statements only. Spark refuses to create one over files that
-are already there, so a wrong setting cannot cost anyone their data. A table takes one writer at a time.
+are already there, and rows are discarded only from tables that were created here, so a wrong setting cannot cost
+anyone else their data. A table takes one writer at a time.
 """
 
 from collections.abc import Iterable, Sequence
@@ -14,6 +15,12 @@ from tradewind.model import Schema, ddl
 from tradewind.operators.joins import without_known
 from tradewind.runtime import settle
 
+_CREATED_HERE = "tradewind.created"
+
+
+class ForeignTableError(Exception):
+    """A job was about to discard rows of a table that this library did not create."""
+
 
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """Exactly the schema's columns, in its order and types."""
@@ -41,14 +48,16 @@ class Table:
             partitioning = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
             self.spark.sql(
                 f"CREATE TABLE {self.name} ({ddl(self.schema)}) USING parquet "
-                f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning}"
+                f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} TBLPROPERTIES ('{_CREATED_HERE}' = 'true')"
             )
         elif self.partition_by:
             self.spark.catalog.recoverPartitions(self.name)
         return self
 
     def drop(self) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        if self.exists():
+            self._require_own()
+            self.spark.sql(f"DROP TABLE {self.name}")
 
     def get_property(self, key: str) -> str | None:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(key)
@@ -81,33 +90,36 @@ class Table:
         self._arrange(rows, grouped).write.insertInto(self.name)
 
     def overwrite(self, rows: DataFrame, grouped: bool = False) -> None:
-        """Replace all rows."""
+        """Replace all rows. A partitioned table keeps its old ones until the new ones are computed."""
         if self.partition_by and not self.is_empty():
-            self.drop()
-            self.create()
-        self.overwrite_partitions(rows, grouped)
+            self.replace_partitions(settle(self.read().select(*self.partition_by).distinct()), rows, grouped)
+        else:
+            self.overwrite_partitions(rows, grouped)
 
     def overwrite_partitions(self, rows: DataFrame, grouped: bool = False) -> None:
         """Replace the partitions that `rows` fall into and leave the others alone."""
+        self._require_own()
         self._arrange(rows, grouped).write.insertInto(self.name, overwrite=True)
 
     def write_partition(self, rows: DataFrame, value: str) -> None:
         """Make `rows` the contents of one partition. Writing them again changes nothing."""
+        self._require_own()
         (column,) = self.partition_by
         statement = f"INSERT OVERWRITE {self.name} PARTITION ({column} = :value) SELECT * FROM {{rows}}"
         rows.sparkSession.sql(statement, {"value": value}, rows=conform(rows, self._data_schema()))
 
-    def replace_partitions(self, covered: DataFrame, rows: DataFrame) -> None:
+    def replace_partitions(self, covered: DataFrame, rows: DataFrame, grouped: bool = False) -> None:
         """Make `rows` the contents of the partitions that occur in `covered`, emptying those that get no row."""
         if self.is_empty():
-            self.append(rows)
+            self.append(rows, grouped)
             return
         rows = settle(rows)
-        self.overwrite_partitions(rows)
+        self.overwrite_partitions(rows, grouped)
         self.drop_partitions(covered.select(*self.partition_by).subtract(rows.select(*self.partition_by)).collect())
 
     def drop_partitions(self, partitions: Iterable[Sequence]) -> None:
         """Drop partitions, each given by its values of the partition columns."""
+        self._require_own()
         spec = ", ".join(f"{column} = :{column}" for column in self.partition_by)
         for values in partitions:
             arguments = dict(zip(self.partition_by, map(str, values), strict=True))
@@ -153,6 +165,10 @@ class Table:
             self.overwrite_partitions(rows.where(F.col(column).isin(surviving) & ~deleted), grouped)
         self.drop_partitions([value] for value, emptied in touched if emptied)
 
+    def _require_own(self) -> None:
+        if self.get_property(_CREATED_HERE) is None:
+            raise ForeignTableError(f"Tradewind did not create the table {self.name} and will not discard its rows.")
+
     def _data_schema(self) -> Schema:
         return {name: data_type for name, data_type in self.schema.items() if name not in self.partition_by}
 
