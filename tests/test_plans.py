@@ -45,6 +45,11 @@ def test_documents_are_parsed_once_and_only_for_the_subscribed_topics(plan):
     assert "PushedFilters: [In(topic" in text and "ReadSchema: struct<topic:string,value:binary>" in text
 
 
+@pytest.mark.parametrize("name", ["response_filter", "sweep_outcome_report"])
+def test_answers_are_checked_once(plan, name):
+    assert plan(name).count("parseJson") == 1
+
+
 @pytest.mark.parametrize(
     ("name", "unused"), [("heat_spells", "humidity"), ("offset_gaps", "value"), ("reporting_gaps", "temperature")]
 )

@@ -57,6 +57,11 @@ def _value_of(node: dict | Column) -> Column:
     return F.struct(*[_value_of(child).alias(key) for key, child in node.items()])
 
 
+def only_once(costly: Column) -> Column:
+    """The same value behind a generator, which stops Catalyst from copying the expression into every later filter."""
+    return F.explode(F.array(costly))
+
+
 def decode_text(value: Column) -> Column:
     """Message bytes as text; bytes that are not UTF-8 become U+FFFD."""
     return F.make_valid_utf8(value.cast("string"))

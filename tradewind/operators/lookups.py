@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.functions.documents import OBSERVATION_LAYOUT, is_strict_json
+from tradewind.functions.documents import OBSERVATION_LAYOUT, is_strict_json, only_once
 from tradewind.functions.names import lookup_key, topic_of_code
 from tradewind.model import COUNTRIES, RATE_LIMITED_STATUS, Countries
 from tradewind.operators.observations import read_documents
@@ -40,7 +40,7 @@ def classify(answers: DataFrame) -> DataFrame:
         .otherwise(INVALID_JSON)
     )
     error_class = F.regexp_substr("error", F.lit("^[A-Za-z]+"))
-    return answers.withColumns({"outcome": outcome, "error_class": error_class}).drop("error")
+    return answers.withColumns({"outcome": only_once(outcome), "error_class": error_class}).drop("error")
 
 
 def answered_places(lookups: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.functions.documents import OBSERVATION_LAYOUT, Layout, parse_with_marker, whole_document
+from tradewind.functions.documents import OBSERVATION_LAYOUT, Layout, only_once, parse_with_marker, whole_document
 from tradewind.functions.measures import to_celsius
 from tradewind.functions.names import name_of_code
 from tradewind.functions.times import epoch_seconds, from_epoch_seconds
@@ -15,8 +15,7 @@ def read_documents(rows: DataFrame, source: str = "value", layout: Layout = OBSE
 
     A missing or mistyped field is null and leaves the others intact; text that is no JSON object gives only nulls.
     """
-    # Exploding a one-element array stops Catalyst from copying the parse into every later filter.
-    parsed = rows.select("*", F.explode(F.array(parse_with_marker(F.col(source), layout))).alias("_parsed"))
+    parsed = rows.withColumn("_parsed", only_once(parse_with_marker(F.col(source), layout)))
     documents = parsed.withColumn("_document", whole_document(F.col("_parsed")))
     fields = [F.col(f"_document.{field.path}").alias(name) for name, field in layout.items()]
     return documents.select(*rows.columns, *fields)
