@@ -8,6 +8,7 @@ from tests.support import assert_rows, at, document, frame, messages
 from tradewind.cli import main
 from tradewind.dataset import SCHEMAS
 from tradewind.model import EAST_ASIA
+from tradewind.plans.messages.delivery import consumer_lag
 from tradewind.registry import all_queries
 from tradewind.settings import Settings, SettingsError
 from tradewind.sources.services import RecordedService
@@ -102,6 +103,8 @@ def test_commands_run_a_feed_from_its_catalog_to_a_report(spark, deployment, set
     assert deployment.retained_messages().count() == 5
     run(f"query sweep_outcome_report {tmp_path}/copy --output {tmp_path}/report")
     assert_rows(spark.read.parquet(f"{tmp_path}/report").select("sweep_id", "ok"), [(1, 1), (2, 1)])
+    lag = consumer_lag(spark, f"{tmp_path}/copy")
+    assert_rows(lag.groupBy().sum("committed_offset", "pending_messages"), [(2, 3)])
     assert_rows(run("archive 2025-07-02"), [])
 
 

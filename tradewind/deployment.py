@@ -1,13 +1,14 @@
 """What a running feed consists of: a workspace, topics, and one route per region."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.dataset import Dataset
 from tradewind.model import CADENCE_SECONDS, COUNTRIES, MEASURE_TYPE, MEASURES, REJECT_SCHEMA, TOPICS, Countries
+from tradewind.operators.offsets import NEXT_OFFSET_SCHEMA
 from tradewind.runtime import Result, in_parallel, union_all
 from tradewind.sources.destinations import LOAD_ID, Destination, DestinationError, FileDestination
 from tradewind.sources.tables import Table
@@ -19,12 +20,16 @@ DEFAULT_CADENCE_SECONDS = 30
 
 @dataclass(frozen=True)
 class Route:
-    """Where one topic goes, and how often: valid messages to `destination`, the others to `rejects`."""
+    """Where one topic goes, and how often: valid messages to `destination`, the others to `rejects`.
+
+    If there is a `commit_log`, the loader notes there how far each batch got, for the audits of lag and delivery.
+    """
 
     topic: str
     destination: Destination
     rejects: Table
     cadence_seconds: int
+    commit_log: Table | None = None
 
     @classmethod
     def of(
@@ -44,6 +49,11 @@ class Route:
             cadence_seconds or CADENCE_SECONDS.get(topic, DEFAULT_CADENCE_SECONDS),
         )
 
+    def with_commit_log(self, workspace: Workspace) -> "Route":
+        schema = {**NEXT_OFFSET_SCHEMA, "committed_at": "timestamp_ntz", LOAD_ID: "string"}
+        table = Table(workspace.spark, workspace.qualified(f"{self.topic}_commits"), schema, [LOAD_ID])
+        return replace(self, commit_log=table)
+
     @staticmethod
     def table_name(workspace: Workspace, topic: str) -> str:
         return workspace.qualified(f"{topic}_weather_data")

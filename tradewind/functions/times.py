@@ -5,7 +5,7 @@ daylight-saving gaps. These expressions use intervals instead, which know no zon
 """
 
 import math
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,11 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def now() -> Column:
+    """The present moment, fixed when the plan is built."""
+    return moment(datetime.now(UTC).replace(tzinfo=None))
+
+
 def seconds(count: int) -> Column:
     """A literal interval."""
     return F.lit(timedelta(seconds=count))

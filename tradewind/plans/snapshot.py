@@ -1,17 +1,27 @@
 """Copying a running feed into a dataset, so that reports and rehearsals put no load on its topics and databases."""
 
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewind.dataset import SCHEMAS, WEATHER_TABLE, Dataset
 from tradewind.deployment import Deployment
 from tradewind.model import ddl
 from tradewind.plans.extract.sweep import lookup_log
+from tradewind.runtime import union_all
 from tradewind.sources.catalog import CatalogFiles
 from tradewind.sources.tables import conform
 
 
+def _commits(deployment: Deployment) -> DataFrame:
+    """The routes' commit logs, with each topic's batches numbered in the order of their commits."""
+    commits = union_all(route.commit_log.create().read() for route in deployment.routes if route.commit_log)
+    in_order = Window.partitionBy("topic").orderBy("committed_at")
+    batches = commits.select("topic", "committed_at").distinct().withColumn("batch_id", F.row_number().over(in_order))
+    return commits.join(batches, ["topic", "committed_at"])
+
+
 def write_snapshot(deployment: Deployment, folder: str, catalog: CatalogFiles | None = None) -> Dataset:
-    """Write a dataset into a new folder. It has no `committed_offsets`: the loader keeps those in its checkpoints."""
+    """Write a dataset into a new folder. Of the weather tables, it takes those of the two built-in regions."""
     spark = deployment.workspace.spark
     tables = {
         "country_regions": spark.createDataFrame(map(tuple, deployment.countries), ddl(SCHEMAS["country_regions"])),
@@ -19,6 +29,8 @@ def write_snapshot(deployment: Deployment, folder: str, catalog: CatalogFiles |
         "topic_messages": deployment.retained_messages(),
         **{WEATHER_TABLE[route.topic]: route.read() for route in deployment.routes if route.topic in WEATHER_TABLE},
     }
+    if any(route.commit_log for route in deployment.routes):
+        tables["committed_offsets"] = _commits(deployment)
     if catalog:
         tables["city_catalog"] = catalog.read(spark)
     dataset = Dataset(spark, folder)

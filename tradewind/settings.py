@@ -84,7 +84,7 @@ class Settings:
         else:
             name = options.pop("table", Route.table_name(workspace, topic))
             destination = _build(f"routes.{topic}", FileDestination, workspace.spark, name, **options)
-        return Route.of(workspace, topic, destination, cadence_seconds)
+        return Route.of(workspace, topic, destination, cadence_seconds).with_commit_log(workspace)
 
     def _section(self, name: str) -> dict:
         return _with_environment(self.sections.get(name, {}))

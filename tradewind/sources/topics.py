@@ -7,13 +7,13 @@ the columns `topic`, `value` and `origin`, a short note on what a message was ma
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.functions.times import moment
+from tradewind.functions.times import moment, now
 from tradewind.model import MESSAGE_SCHEMA, PARTITION, POSITION, ddl
 from tradewind.operators.joins import Dimension
 from tradewind.operators.numbering import row_in_task
@@ -80,8 +80,7 @@ class FileTopics:
         names = messages.agg(F.collect_set("topic")).first()[0]
         if not names:
             return
-        now = moment(datetime.now(UTC).replace(tzinfo=None))
-        place = {"partition_no": F.spark_partition_id().cast("bigint"), "msg_offset": row_in_task(), "sent_at": now}
+        place = {"partition_no": F.spark_partition_id().cast("bigint"), "msg_offset": row_in_task(), "sent_at": now()}
         placed = union_all(messages.where(F.col("topic") == name).withColumns(place) for name in names)
         earlier = self.read(names)
         if earlier.inputFiles():

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from tradewind.dataset import Dataset
 from tradewind.deployment import Deployment, Route
 from tradewind.functions.documents import OBSERVATION_LAYOUT, Layout
+from tradewind.functions.times import now
 from tradewind.model import MESSAGE_SCHEMA, POSITION, TOPICS
 from tradewind.operators.observations import accepted, check_messages, rejected
+from tradewind.operators.offsets import end_positions
 from tradewind.runtime import cached, in_parallel
 from tradewind.sources.destinations import LOAD_ID
 from tradewind.sources.topics import EARLIEST, LATEST, Start
@@ -27,11 +29,13 @@ class InvalidBatchError(Exception):
 
 
 def create_tables(deployment: Deployment) -> None:
-    """Create those destinations and rejects tables that do not exist yet."""
+    """Create those of the routes' tables that do not exist yet."""
 
     def create(route: Route) -> None:
         route.destination.create()
         route.rejects.create()
+        if route.commit_log:
+            route.commit_log.create()
 
     deployment.for_each_route(create)
 
@@ -55,6 +59,10 @@ def write_batch(routes: Sequence[Route], checked: DataFrame, load_id: str, stric
             if (route.topic, False) in present:
                 writes.append(partial(route.rejects.write_partition, rejected(route.select(checked)), load_id))
         in_parallel(checked.sparkSession, lambda write: write(), writes)
+        for route in routes:
+            if route.commit_log and route.topic in dict(present):
+                positions = end_positions(route.select(checked)).withColumn("committed_at", now())
+                route.commit_log.write_partition(positions, load_id)
     for topic, is_valid, count in counts:
         _LOG.info("Load %s %s %d messages of %s", load_id, "stored" if is_valid else "rejected", count, topic)
 
