@@ -3,6 +3,7 @@
 import json
 import math
 from datetime import datetime
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,6 +68,34 @@ def test_parsing(parsed, case):
     assert_rows([parsed[case]], [(USUAL | PARSING[case][1]).values()])
 
 
+def scrambled(random, value, depth=2):
+    """A JSON value with its keys shuffled and some of its parts replaced by values of any type."""
+    if depth and random.random() < 0.2:
+        scalar = random.choice([None, True, -7, 70.0, 2**31, 10**30, "", "7", "NaN", "北\n"])
+        return scrambled(random, random.choice([scalar, [scalar, value], {"temp": scalar, "dt": value}]), depth - 1)
+    if isinstance(value, dict):
+        return {key: scrambled(random, value[key], depth) for key in random.sample(list(value), len(value))}
+    return value
+
+
+def read_by_hand(value, field):
+    for key in field.path.split("."):
+        value = value.get(key) if isinstance(value, dict) else None
+    if field.data_type == "int":
+        return value if type(value) is int and -(2**31) <= value < 2**31 else None
+    if field.data_type == "double":
+        return float(value) if type(value) in (int, float) or value == "NaN" else None
+    return value if isinstance(value, str | None) else json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+
+
+def test_no_mistyped_part_disturbs_the_rest_of_a_document(spark):
+    random = Random(6)
+    values = [scrambled(random, json.loads(document())) for _ in range(3000)]
+    fields = read_documents(messages(spark, [json.dumps(value).encode() for value in values]))
+    expected = [[read_by_hand(value, field) for field in OBSERVATION_LAYOUT.values()] for value in values]
+    assert_rows(fields.select(*OBSERVATION_LAYOUT), expected)
+
+
 def test_layout_can_be_replaced(spark):
     value = document(time=datetime(2040, 1, 1), humidity=70.5)
     layout = {**OBSERVATION_LAYOUT, "dt": Field("dt", "bigint"), "humidity": Field("main.humidity", "double")}
