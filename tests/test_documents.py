@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import START, assert_rows, document, frame, messages
-from tradewind.functions.documents import OBSERVATION_LAYOUT, Field, decode_text, encode_document, is_strict_json
+from tradewind.functions.documents import OBSERVATION_LAYOUT, Field, decode_text, encode_document, is_json_value
 from tradewind.functions.measures import to_celsius
 from tradewind.functions.names import code_of_key, folded_name, lookup_key, name_of_code
 from tradewind.functions.times import epoch_seconds, from_epoch_seconds
@@ -20,6 +20,9 @@ USUAL = {"city_name": "Alpha", "country_code": "VN", "dt": 1751328000, "kelvin":
 USUAL |= {"wind_speed": 3.5}
 NOTHING = dict.fromkeys(USUAL)
 
+# JSON values beyond the limits that Spark's reader has by default.
+OUTSIZED = {"deep": "[" * 30_000 + "]" * 30_000, "long number": "1" * 1100, "long key": '{"%s": 1}' % ("k\\n" * 60_000)}
+
 # Each case is a message value and the fields in which its reading differs from the usual one.
 PARSING = {
     "whole": (document(), {}),
@@ -27,6 +30,10 @@ PARSING = {
     "extra field": (document().replace(b'"dt"', b'"air": {"index": [2]}, "dt"'), {}),
     "escaped key": (document().replace(b'"name"', rb'"name"'), {}),
     "repeated key": (document().replace(b'"dt"', b'"dt": 5, "dt"'), {}),
+    "repeated key, then mistyped": (document().replace(b'"main"', b'"dt": "x", "main"'), {}),
+    "repeated key, then null": (document().replace(b'"main"', b'"dt": null, "main"'), {"dt": None}),
+    **{name: (document().replace(b'"dt"', b'"x": %b, "dt"' % text.encode()), {}) for name, text in OUTSIZED.items()},
+    "long text": (document('"' + "é" * 60_000 + '":'), {"city_name": '"' + "é" * 60_000 + '":'}),
     "key in other case": (document().replace(b'"name"', b'"Name"'), {"city_name": None}),
     "numeric name": (document(name=12), {"city_name": "12"}),
     "object as name": (document(name={"en": [1, "a"]}), {"city_name": '{"en":[1,"a"]}'}),
@@ -46,6 +53,8 @@ PARSING = {
     "null": (b"null", NOTHING),
     "cut off": (document()[:-1], NOTHING),
     "followed by text": (document() + b"x", NOTHING),
+    "forged marker": (document() + b',{"end_of_document":true}] junk', NOTHING),
+    "guessed marker": (document() + b',{"end_of_document":42}] junk', NOTHING),
     "two documents": (document() + b"," + document(), NOTHING),
     "inside a list": (b"[" + document() + b"]", NOTHING),
     "single quotes": (document().replace(b'"', b"'"), NOTHING),
@@ -114,10 +123,12 @@ def test_decoding_replaces_what_is_not_utf8(spark):
     assert evaluate(spark, decode_text, "binary", ["é".encode(), b"a\xff", None]) == ["é", "a�", None]
 
 
-def test_strict_json_is_exactly_one_value(spark):
-    strict = ["{}", "null", " [1, 2] ", '"text"', "-0.5e3", '{"cod": "404"}']
-    others = [None, "", " ", "1 2", "1,2", "{} x", "[1]]", "[1,]", "NaN", "{'a': 1}", "01", '"a\nb"', "<html>"]
-    assert evaluate(spark, is_strict_json, "string", strict + others) == [True] * len(strict) + [False] * len(others)
+def test_json_is_exactly_one_value(spark):
+    valid = ["{}", "null", " [1, 2] ", '"text"', "-0.5e3", '{"cod": "404"}', '{"end_of_document": []}']
+    valid += ["NaN", "[Infinity, -Infinity]", '{"a": 1, "a": "+INF"}', *OUTSIZED.values()]
+    others = [None, "", " ", "1 2", "1,2", "{} x", "[1]]", "[1,]", "{'a': 1}", "01", '"a\nb"', "<html>", '1,"x":2']
+    others += ["nan", "-NaN", "+Infinity", "-INF", "{},{}", "{} // note", '{"a": "\\x"}', '{"a": [1,]}', '{"a": 1']
+    assert evaluate(spark, is_json_value, "string", valid + others) == [True] * len(valid) + [False] * len(others)
 
 
 def test_celsius_is_rounded_half_up_without_a_range_check(spark):

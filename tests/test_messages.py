@@ -98,6 +98,18 @@ def test_schema_drift_goes_by_how_a_value_is_written(spark):
     assert_rows(daily_json_paths(messages(spark, values)).select("path", "json_type"), expected)
 
 
+def test_schema_drift_reaches_any_depth(spark):
+    paths = daily_json_paths(messages(spark, [b"[" * 1500 + b"]" * 1500])).select("path", "json_type")
+    assert_rows(paths, [("$" + "[]" * depth, "array") for depth in range(1500)])
+
+
+def test_schema_drift_keeps_malformed_documents_unreadable(spark):
+    texts = ["01", "1.", "-", "1e", "[1,]", "[1 2]", "{", '{"a"}', '{"a":1,}', "{1:2}", '"a\nb"', r'"\x"', '"a', "[}"]
+    texts += ['{"a":1,"\\u0061":2}', "[] []", "tru", "NaN", '["a":1]', "\x0c1", ",", '{"a":']
+    drift = daily_json_paths(messages(spark, [*map(str.encode, texts), b'"\xff"', None]))
+    assert_rows(drift.select("path", "json_type", "messages"), [("$", "unreadable", len(texts) + 2)])
+
+
 def test_whole_feed_stores_the_seeds_and_the_valid_published_documents(spark, folder, tmp_path):
     published = rows_of(run_sql(expected_sql("extract_sweep"), folder))
     log = [(topic, 0, offset, START, text.encode()) for offset, (topic, _, text) in enumerate(published)]

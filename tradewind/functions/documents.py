@@ -2,10 +2,11 @@
 
 Spark's JSON readers stop after the first value and ignore whatever follows. To tell a whole document from the
 beginning of something else, the text is read as the first element of an array whose second element is a marker:
-only a complete, well-formed value leaves the marker in its place. That costs no second parse.
+only a complete, well-formed value leaves the marker in its place. That costs no second parse. The marker is a hash of
+the text, so the text cannot bring one of its own.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -31,7 +32,16 @@ OBSERVATION_LAYOUT = {
     "wind_speed": Field("wind.speed", "double"),
 }
 
+ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
+UNESCAPED = r'[^"\\\x00-\x1F]'
+ANY_STRING = r'"(?:[^"\\]++|\\[\s\S])*+"?'
+
 _MARKER = "end_of_document"
+_CHARACTER = f"(?:{UNESCAPED}|{ESCAPE})"
+_LONGEST_KEY = 20_000
+_READER_OPTIONS = {"allowSingleQuotes": "false"} | dict.fromkeys(
+    ["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)
+)
 
 
 def _nest(leaves: Mapping[str, object]) -> dict:
@@ -67,23 +77,57 @@ def decode_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def _with_short_keys(text: Column) -> Column:
+    """Options lift the reader's limits, except that on keys. So huge keys, which no layout names, are shortened."""
+    long_key = rf'("{_CHARACTER}{{{_LONGEST_KEY}}}+){_CHARACTER}*+("\s*+:)|({ANY_STRING})'
+    return F.when(F.octet_length(text) > _LONGEST_KEY, F.regexp_replace(text, long_key, "$1$2$3")).otherwise(text)
+
+
+def _marker(text: Column) -> Column:
+    return F.xxhash64(text.cast("string"))
+
+
+def _with_marker(element: Column, marker: Column) -> Column:
+    return F.concat(F.lit("["), element, F.lit(f',{{"{_MARKER}":'), marker.cast("string"), F.lit("}]"))
+
+
 def parse_with_marker(text: Column, layout: Layout) -> Column:
     """Parse a document and the marker behind it. `whole_document` takes the result apart."""
-    element = _type_of(_nest({**dict(layout.values()), _MARKER: "boolean"}))
-    marked = F.concat(F.lit("["), text.cast("string"), F.lit(f',{{"{_MARKER}":true}}]'))
-    return F.from_json(marked, f"array<{element}>", {"allowSingleQuotes": "false"})
+    element = _type_of(_nest({**dict(layout.values()), _MARKER: "bigint"}))
+    marked = _with_marker(_with_short_keys(text.cast("string")), _marker(text))
+    return F.from_json(marked, f"array<{element}>", _READER_OPTIONS)
+
+
+def whole_document(parsed: Column, text: Column) -> Column:
+    """The document as a nested struct, or null unless `text` was exactly one JSON object."""
+    return F.when((F.size(parsed) == 2) & (F.get(parsed, 1)[_MARKER] == _marker(text)), F.get(parsed, 0))
+
+
+def array_elements(text: Column) -> Column:
+    """The elements of a JSON array, each as text; null unless `text` is exactly one array."""
+    marker = _marker(text).cast("string")
+    marked = F.concat(F.lit("["), _with_short_keys(text), F.lit(",["), marker, F.lit("]]"))
+    parsed = F.from_json(marked, "array<array<string>>", _READER_OPTIONS)
+    return _using(parsed, lambda both: F.when((F.size(both) == 2) & (F.get(both, 1) == F.array(marker)), both[0]))
+
 
+def is_json_value(text: Column) -> Column:
+    """Whether `text` is exactly one JSON value of any shape. Never null.
 
-def whole_document(parsed: Column) -> Column:
-    """The document as a nested struct, or null unless the text was exactly one JSON object."""
-    return F.when((F.size(parsed) == 2) & F.get(parsed, 1)[_MARKER], F.get(parsed, 0))
+    Repeated keys and the bare words NaN, Infinity and -Infinity pass. The reader's other spellings of infinity are
+    defaced first, which leaves strings valid. A value that is no object is read as a member and as an element: a list
+    of several can pass as only one of the two.
+    """
+    value = F.replace(F.replace(_with_short_keys(text), F.lit("+I"), F.lit("?")), F.lit("-INF"), F.lit("?"))
+    in_both_places = F.concat(F.lit('{"member":'), value, F.lit(',"elements":['), value, F.lit("]}"))
+    element = F.when(text.startswith("{"), value).otherwise(in_both_places)
+    parsed = F.from_json(_with_marker(element, _marker(text)), f"array<struct<{_MARKER}:bigint>>", _READER_OPTIONS)
+    return _using(parsed, lambda both: whole_document(both, text).isNotNull())
 
 
-def is_strict_json(text: Column) -> Column:
-    """Whether `text` is exactly one strict JSON value of any shape. Never null."""
-    marker = F.xxhash64(text).cast("string")
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]")))
-    return F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(marker)
+def _using(costly: Column, result: Callable[[Column], Column]) -> Column:
+    """`result(costly)`, with `costly` computed once however often it is mentioned."""
+    return F.transform(F.array(costly), result)[0]
 
 
 def encode_document(layout: Layout = OBSERVATION_LAYOUT) -> Column:

@@ -1,25 +1,29 @@
 """Counting the paths and types in JSON documents of unknown structure.
 
-Spark's variant type forgets whether a number was written as 70 or 70.0, the very change that breaks the loader, so
-the documents are walked in Python. Each task reduces its documents to their few distinct shapes first, and only the
-counts of those are shuffled.
+The JVM reduces each document to a skeleton, in which strings are empty and digits are zeros, and counts the skeletons.
+A skeleton is valid exactly if its document is, and keeps the difference between 70 and 70.0, the very change that
+breaks the loader. Only the few distinct skeletons are walked in Python, without recursion, so any depth is fine.
 """
 
 import json
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradewind.functions.documents import ANY_STRING, ESCAPE, UNESCAPED
 from tradewind.functions.times import day_of
 from tradewind.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_SCALAR_TYPES = {str: "string", bool: "boolean", type(None): "null", int: "integer", float: "decimal"}
+_TOKEN = re.compile(rf"{ANY_STRING}|[-+.\w]++|[^ \t\n\r]")
+_SCALAR = re.compile(
+    r'(?P<string>"")|(?P<boolean>true|false)|(?P<null>null)|(?P<integer>-?0)|(?P<decimal>-?0(?:\.0+)?(?:[eE][-+]?0+)?)'
+)
 _NODES = pa.list_(pa.struct({"path": pa.string(), "json_type": pa.string()}))
-_COUNTS = "day date, messages bigint, first_sent_at timestamp_ntz, nodes array<struct<path:string,json_type:string>>"
 
 
 def daily_json_paths(messages: DataFrame) -> DataFrame:
@@ -27,60 +31,61 @@ def daily_json_paths(messages: DataFrame) -> DataFrame:
 
     A value that is not strict UTF-8 JSON has the single path `$` of type `unreadable`.
     """
-    shapes = messages.select(day_of("sent_at").alias("day"), "sent_at", "value").mapInArrow(_count_shapes, _COUNTS)
-    nodes = shapes.select("day", "messages", "first_sent_at", F.inline("nodes"))
-    return nodes.groupBy("day", "path", "json_type").agg(
-        F.sum("messages").alias("messages"), F.min("first_sent_at").alias("first_sent_at")
-    )
-
-
-def _count_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decoder = json.JSONDecoder(object_pairs_hook=_object_shape, parse_int=len, parse_constant=_refuse)
-    for batch in batches:
-        numbers, shapes = {}, (_document_shape(decoder, value) for value in batch["value"].to_pylist())
-        shape_no = pa.array([numbers.setdefault(shape, len(numbers)) for shape in shapes], pa.int32())
-        messages = pa.table({"day": batch["day"], "sent_at": batch["sent_at"], "shape_no": shape_no})
-        per_shape = messages.group_by(["day", "shape_no"], use_threads=False)
-        counts = per_shape.aggregate([("sent_at", "count"), ("sent_at", "min")])
-        nodes = pa.array([list(set(_nodes(shape, "$"))) for shape in numbers], _NODES).take(counts["shape_no"])
-        columns = [counts["day"], counts["sent_at_count"], counts["sent_at_min"], nodes]
-        yield from pa.table(columns, ["day", "messages", "first_sent_at", "nodes"]).to_batches()
-
-
-def _document_shape(decoder: json.JSONDecoder, value: bytes | None) -> object:
-    try:
-        return _shape(decoder.decode((value or b"").decode()))
-    except (ValueError, RecursionError):
-        return "unreadable"
-
 
-def _shape(value: object) -> object:
-    """A scalar's type name, an array's set of element shapes, or an object's tuple of keys with their shapes."""
-    if isinstance(value, list):
-        return frozenset(map(_shape, value))
-    return _SCALAR_TYPES.get(type(value), value)
+    def nodes_of(skeletons: pa.Array) -> pa.Array:
+        return pa.array(map(_distinct_nodes, skeletons.to_pylist()), _NODES)
 
+    per_skeleton = messages.groupBy(day_of("sent_at").alias("day"), _skeleton(F.col("value")).alias("skeleton"))
+    counts = per_skeleton.agg(F.count("*").alias("messages"), F.min("sent_at").alias("first_sent_at"))
+    nodes = F.arrow_udf(nodes_of, "array<struct<path:string,json_type:string>>")("skeleton")
+    per_node = counts.select("day", "messages", "first_sent_at", F.inline(nodes)).groupBy("day", "path", "json_type")
+    return per_node.agg(F.sum("messages").alias("messages"), F.min("first_sent_at").alias("first_sent_at"))
 
-def _object_shape(members: list[tuple[str, object]]) -> tuple:
-    shapes = {key: _shape(value) for key, value in members}
-    if len(shapes) < len(members):
-        _refuse("a repeated key")
-    return tuple(shapes.items())
 
+def _skeleton(value: Column) -> Column:
+    """Keys and malformed strings stay as they are. A leading zero counts as digits of its own, so it stays wrong."""
+    string_value = rf'(")(?:{UNESCAPED}++|{ESCAPE})*+(")(?!\s*+:)|({ANY_STRING})'
+    next_digits = rf'\G((?:[^"0-9]++|{ANY_STRING})*+)(?:0|[1-9][0-9]*+)'
+    emptied = F.regexp_replace(F.try_validate_utf8(value.cast("string")), string_value, "$1$2$3")
+    return F.regexp_replace(emptied, next_digits, r"$1\0")
 
-def _refuse(what: str) -> None:
-    raise ValueError(f"Strict JSON does not allow {what}.")
 
-
-def _nodes(shape: object, path: str) -> Iterator[tuple[str, str]]:
-    pending = [(shape, path)]
-    while pending:
-        shape, path = pending.pop()
-        if isinstance(shape, tuple):
-            yield path, "object"
-            pending += [(member, f"{path}.{key.encode(errors='replace').decode()}") for key, member in shape]
-        elif isinstance(shape, frozenset):
-            yield path, "array"
-            pending += [(element, f"{path}[]") for element in shape]
+def _distinct_nodes(skeleton: str | None) -> list[tuple[str, str]]:
+    try:
+        return list(set(_nodes(skeleton or "")))
+    except ValueError:
+        return [("$", "unreadable")]
+
+
+def _nodes(skeleton: str) -> Iterator[tuple[str, str]]:
+    """The path and type of every value. `enclosing` has the open containers, with the keys so far of each object."""
+    tokens, enclosing, path = ["", *reversed(_TOKEN.findall(skeleton))], [], "$"
+    while True:
+        token = tokens.pop()
+        is_open = token in ("{", "[")
+        if is_open:
+            yield path, "object" if token == "{" else "array"
+            enclosing.append((path, "}" if token == "{" else "]", set()))
         else:
-            yield path, shape
+            yield path, _require(_SCALAR.fullmatch(token)).lastgroup
+        while enclosing and tokens[-1] == enclosing[-1][1]:
+            del tokens[-1], enclosing[-1]
+            is_open = False
+        if not enclosing:
+            _require(tokens == [""])
+            return
+
+        _require(is_open or tokens.pop() == ",")
+        parent, closer, keys = enclosing[-1]
+        path = f"{parent}[]"
+        if closer == "}":
+            key = json.loads(tokens.pop())
+            _require(isinstance(key, str) and key not in keys and tokens.pop() == ":")
+            keys.add(key)
+            path = f"{parent}.{key.encode(errors='replace').decode()}"
+
+
+def _require[Found](found: Found | None) -> Found:
+    if not found:
+        raise ValueError("This is not strict JSON.")
+    return found

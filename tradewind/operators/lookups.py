@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.functions.documents import OBSERVATION_LAYOUT, is_strict_json, only_once
+from tradewind.functions.documents import OBSERVATION_LAYOUT, is_json_value, only_once
 from tradewind.functions.names import lookup_key, topic_of_code
 from tradewind.model import COUNTRIES, RATE_LIMITED_STATUS, Countries
 from tradewind.operators.observations import read_documents
@@ -36,7 +36,7 @@ def classify(answers: DataFrame) -> DataFrame:
         F.when(F.isnotnull("error") | F.isnull("status"), TRANSPORT_ERROR)
         .when(F.col("status") == RATE_LIMITED_STATUS, RATE_LIMITED)
         .when(F.col("status").between(400, 599), HTTP_ERROR)
-        .when(is_strict_json(F.col("body")), OK)
+        .when(is_json_value(F.col("body")), OK)
         .otherwise(INVALID_JSON)
     )
     error_class = F.regexp_substr("error", F.lit("^[A-Za-z]+"))

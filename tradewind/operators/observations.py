@@ -16,7 +16,7 @@ def read_documents(rows: DataFrame, source: str = "value", layout: Layout = OBSE
     A missing or mistyped field is null and leaves the others intact; text that is no JSON object gives only nulls.
     """
     parsed = rows.withColumn("_parsed", only_once(parse_with_marker(F.col(source), layout)))
-    documents = parsed.withColumn("_document", whole_document(F.col("_parsed")))
+    documents = parsed.withColumn("_document", whole_document(F.col("_parsed"), F.col(source)))
     fields = [F.col(f"_document.{field.path}").alias(name) for name, field in layout.items()]
     return documents.select(*rows.columns, *fields)
 
