@@ -17,6 +17,7 @@ SHUFFLES = {
     "classify_lookup_responses": 0,
     "latest_city_conditions": 1,
     "misrouted_rows": 1,
+    "catalog_country_counts": 2,
     "daily_city_summary": 2,
     "reporting_gaps": 2,
     "offset_gaps": 2,
@@ -47,7 +48,7 @@ def test_documents_are_parsed_once_and_only_for_the_subscribed_topics(plan):
 
 @pytest.mark.parametrize("name", ["response_filter", "sweep_outcome_report"])
 def test_answers_are_checked_once(plan, name):
-    assert plan(name).count("parseJson") == 1
+    assert plan(name).count("from_json") == 1
 
 
 @pytest.mark.parametrize(
@@ -58,6 +59,15 @@ def test_unused_columns_are_not_read(plan, name, unused):
     assert schemas and not any(unused in schema for schema in schemas)
 
 
+def test_country_counts_need_no_join_and_read_only_covered_countries(plan):
+    text = plan("catalog_country_counts")
+    assert "Join" not in text and "PushedFilters: [In(country" in text
+
+
+def test_schema_drift_gives_python_only_counted_skeletons(plan):
+    assert re.search(r"ArrowEvalPython.*\n.*HashAggregate", plan("document_schema_drift"))
+
+
 def test_lookup_by_id_reaches_the_files(plan):
     assert plan("point_lookup").count("EqualTo(id,1)") == 2
 

@@ -2,7 +2,8 @@
 
 Places are put into cubic cells in space. Places in sparse cells are compared directly. Crowded cells are divided
 again and again, and the bounding ball of each part shows whether it can still matter. Straight-line distances only
-rule parts out; every result is decided by the great-circle distance.
+rule parts out; every result is decided by the great-circle distance. The seekers of a cell never meet in one task:
+what they probe is sent to them.
 
 A frame of places has `place`, a unique and orderable identity, and `point`.
 """
@@ -89,7 +90,7 @@ def groups_in_reach(places: DataFrame, others: DataFrame, group: str, radius_km:
     side = _search_side_km(radius_km)
     occupied = _in_space(others).select(_cell(side).alias("cell"), group)
     probes = _in_space(places).withColumn("cell", _cells_around(side))
-    return probes.join(occupied.distinct(), "cell").select(*places.columns, group).distinct()
+    return Dimension(occupied.distinct(), ["cell"]).attach(probes).select(*places.columns, group).distinct()
 
 
 def nearest_places(
@@ -125,12 +126,12 @@ def nearest_places(
         is_crowded = (F.col("box.size") > places_per_cell) & (F.col("box.extent") > _SMALLEST_DIVISIBLE_KM)
         crowded = Dimension(_summarise(places, keys).where(is_crowded), keys)
         if crowded.is_empty:
-            pairs.append(probes.join(places, keys))
+            pairs.append(Dimension(places, keys).attach(probes))
             break
-        pairs.append(probes.join(crowded.attach(places, "left_anti"), keys))
+        pairs.append(Dimension(crowded.attach(places, "left_anti"), keys).attach(probes))
         places = _divide(places, crowded)
-        parts = _summarise(places, [*keys, "parent"])
-        deeper = probes.withColumnRenamed("cell", "parent").join(parts, [*within, "parent"])
+        parts = Dimension(_summarise(places, [*keys, "parent"]), [*within, "parent"])
+        deeper = parts.attach(probes.withColumnRenamed("cell", "parent"))
         probes = settle(_promising(deeper, within, with_seeker).select(*probes.columns))
 
     distance = distance_km(F.col("seeker_point"), F.col("point")).alias("distance_km")
