@@ -1,13 +1,15 @@
 """The streaming loader: routing, restarts, crashes, starting positions and strictness."""
 
 from dataclasses import dataclass, field, replace
+from unittest.mock import Mock
 
 import pytest
 
 from tests.support import StagedCrash, assert_rows, crashing_after_write, document, frame, messages, rows_of
 from tradewind.model import EAST_ASIA, SOUTHEAST_ASIA
 from tradewind.operators.offsets import NEXT_OFFSET_SCHEMA
-from tradewind.sources.topics import EARLIEST
+from tradewind.sources.tables import Table
+from tradewind.sources.topics import EARLIEST, LATEST
 from tradewind.streaming.loader import InvalidBatchError, create_tables, load, route_stream
 from tradewind.streaming.runner import run_streams
 from tradewind.workspace import Workspace
@@ -122,6 +124,33 @@ def test_strict_load_stops_both_tables_at_the_same_batch_every_time(deployment):
     assert deployment.rejected_messages().isEmpty()
 
 
+@pytest.mark.parametrize(("start", "backlog"), [(EARLIEST, ["_old"]), (LATEST, [])])
+def test_switching_between_strict_and_normal_loads_stores_each_message_once(deployment, start, backlog):
+    deliver(deployment, ["_old"], EAST_ASIA)
+    load(deployment, start, bounded=True, strict=True)
+    deliver(deployment, ["a"])
+    load(deployment, start, bounded=True, strict=True)
+    deliver(deployment, ["b", None], first_offset=1)
+    with pytest.raises(InvalidBatchError):
+        load(deployment, start, bounded=True, strict=True)
+    for offset, (name, strict) in enumerate({"c": False, "d": True, "e": False}.items(), 3):
+        deliver(deployment, [name], first_offset=offset)
+        load(deployment, start, bounded=True, strict=strict)
+    assert stored_names(deployment) == [*backlog, *"abcde"]
+    assert_rows(deployment.rejected_messages().select("msg_offset"), [(2,)])
+
+
+def test_load_cut_short_is_finished_by_the_other_mode(deployment, monkeypatch):
+    deliver(deployment, ["a", None, "a"])
+    with monkeypatch.context() as patch, pytest.raises(StagedCrash):
+        patch.setattr(Table, "append_once", Mock(side_effect=StagedCrash))
+        load(deployment, EARLIEST, bounded=True)
+    assert stored_names(deployment) == ["a", "a"] and deployment.rejected_messages().isEmpty()
+    for strict in (True, False):
+        load(deployment, EARLIEST, bounded=True, strict=strict)
+        assert stored_names(deployment) == ["a", "a"] and deployment.rejected_messages().count() == 1
+
+
 def test_streams_are_named_and_keep_their_own_cadence(deployment):
     seen = {}
 

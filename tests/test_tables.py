@@ -1,11 +1,12 @@
 """Set-up and upkeep of the regional tables: each job is safe to repeat, also after a stop."""
 
+import re
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import StagedCrash, assert_rows, at, document, frame, messages, rows_of
+from tests.support import StagedCrash, assert_rows, at, document, frame, messages, plan_of, rows_of
 from tradewind.dataset import SCHEMAS
 from tradewind.model import EAST_ASIA, SOUTHEAST_ASIA, stored_schema
 from tradewind.plans.messages.backfill import backfill
@@ -38,9 +39,9 @@ def east(spark, deployment):
     """The East Asian table with three loads, in which city a is stored three times for day 0."""
     create_tables(deployment)
     table = deployment.routes[1].file_table()
-    table.write_partition(stored(spark, (1, "a", 0, 1.0)), "first")
-    table.write_partition(stored(spark, (2, "a", 0, 1.0), (5, "a", 0, None), (6, "b", 20, 2.0)), "second")
-    table.write_partition(stored(spark, (9, "c", 20, 3.0)), "third")
+    table.append_once(stored(spark, (1, "a", 0, 1.0)), "first")
+    table.append_once(stored(spark, (2, "a", 0, 1.0), (5, "a", 0, None), (6, "b", 20, 2.0)), "second")
+    table.append_once(stored(spark, (9, "c", 20, 3.0)), "third")
     return table
 
 
@@ -91,12 +92,13 @@ def test_table_is_not_created_over_files_that_are_already_there(spark, workspace
 
 def test_rows_of_a_table_created_by_someone_else_are_never_discarded(spark, deployment):
     foreign, rows = deployment.routes[1].file_table(), stored(spark, (1, "a", 0, 1.0), (2, "a", 0, 1.0))
-    rows.withColumn("load_id", F.lit("theirs")).write.partitionBy("load_id").saveAsTable(foreign.name)
+    dated = rows.withColumns({"load_id": F.lit("theirs"), "day": F.to_date("time")})
+    dated.write.partitionBy("day").saveAsTable(foreign.name)
     create_tables(deployment)
     for job in (set_up, remove_repeats, lambda feed: archive(feed, at(days=1))):
         with pytest.raises(ForeignTableError):
             job(deployment)
-    assert_rows(foreign.read().drop("load_id"), rows)
+    assert_rows(foreign.read().drop("load_id", "day"), rows)
 
 
 def test_supplied_rows_continue_the_ids_and_invalid_ones_are_set_aside(spark, deployment, east):
@@ -106,7 +108,7 @@ def test_supplied_rows_continue_the_ids_and_invalid_ones_are_set_aside(spark, de
     assert_rows(rejects.select("entry_id", "reason"), [(20, "missing_city")])
 
 
-def test_corrections_rewrite_only_changed_loads_and_nothing_the_second_time(spark, deployment, east):
+def test_corrections_rewrite_only_changed_days_and_nothing_the_second_time(spark, deployment, east):
     corrections = supplied(spark, (1, "a", 0, 7.0), (2, "a", 0, 8.0), (3, "new", 0, None), (4, None, 0, 1.0))
     untouched = files(east, "load_id = 'third'")
     report = apply_corrections(deployment, corrections).select("id", "temperature", "action")
@@ -158,19 +160,40 @@ def test_ids_are_not_reused_once_their_rows_are_archived(spark, deployment, east
     assert_rows(east.read().select("id"), [(10,)])
 
 
-def test_compaction_copies_rows_and_numbering_and_keeps_a_replayable_load_apart(spark, deployment, east):
+def test_compaction_copies_rows_and_numbering_and_still_recognises_a_replay(spark, deployment, east):
     for batch_no in (9, 10):
-        east.write_partition(stored(spark, (10 + batch_no, "s", 1, 1.0)), stream_load_id("a-1", batch_no))
+        east.append_once(stored(spark, (10 + batch_no, "s", 1, 1.0)), stream_load_id("a-1", batch_no))
     old_files = files(east)
     compacted = compact(deployment, "v2")
-    merged, latest = sorted(compacted.routes[1].file_table().partition_values())
-    assert merged.startswith("compacted") and latest == stream_load_id("a-1", 10)
+    compacted.routes[1].destination.append(stored(spark, (0, "s", 1, 1.0)), stream_load_id("a-1", 10))
+    assert (len(old_files), len(files(compacted.routes[1].file_table()))) == (6, 3)
     assert_rows(compacted.stored_rows(), deployment.stored_rows())
     assert compacted.routes[1].destination.last_given_id() == 20 and files(east) == old_files
     with pytest.raises(DestinationError, match="exists already"):
         compact(deployment, "v2")
 
 
+def test_correction_after_compaction_leaves_the_other_days_alone(spark, deployment, east):
+    compacted = compact(deployment, "v2")
+    table = compacted.routes[1].file_table()
+    corrected_day, other_days = files(table, "day = '2025-07-01'"), files(table, "day != '2025-07-01'")
+    apply_corrections(compacted, supplied(spark, (1, "a", 0, 7.0)))
+    assert other_days < files(table) and not corrected_day & files(table)
+
+
+def test_reading_days_prunes_partitions(deployment, east):
+    rows = deployment.routes[1].destination.read_days([at(days=20).date()])
+    assert_rows(rows.select("id"), [(6,), (9,)])
+    assert re.search(r"PartitionFilters: \[[^]]*day", plan_of(rows))
+
+
+def test_load_that_arrived_in_part_gets_only_its_missing_rows(spark, deployment, east):
+    rows = [(0, "same", 2, None), (0, "same", 2, None), (0, "later", 3, float("nan"))]
+    for arrived in (rows[:1], rows, rows):
+        deployment.routes[1].destination.append(stored(spark, *arrived), stream_load_id("s", 0))
+    assert_rows(east.read().where("id > 9").select("city_name"), [("same",), ("same",), ("later",)])
+
+
 def test_failed_overwrite_leaves_the_old_rows(east):
     with pytest.raises(Exception, match="unwritable"):
         east.overwrite(east.read().withColumn("id", F.raise_error("unwritable")))
@@ -196,6 +219,7 @@ def test_summary_rewrites_only_touched_days_and_drops_emptied_ones(spark, worksp
     summary = DailySummary(workspace, [stored(spark, (1, "a", 0, 10.0), (2, "a", 1, 20.0), (3, "a", 2, 30.0))])
     summary.rebuild()
     untouched = files(summary.summary, "day = '2025-07-01'")
+    summary.weather_tables = None  # A lot must do without them.
     lot = supplied(spark, (1, "a", 1.5, 22.0), (2, "a", 2, 999.0))
     for _ in range(2):
         summary.apply(lot)

@@ -10,7 +10,7 @@ from tradewind.dataset import Dataset
 from tradewind.model import CADENCE_SECONDS, COUNTRIES, MEASURE_TYPE, MEASURES, REJECT_SCHEMA, TOPICS, Countries
 from tradewind.operators.offsets import NEXT_OFFSET_SCHEMA
 from tradewind.runtime import Result, in_parallel, union_all
-from tradewind.sources.destinations import LOAD_ID, Destination, DestinationError, FileDestination
+from tradewind.sources.destinations import Destination, DestinationError, FileDestination
 from tradewind.sources.tables import Table
 from tradewind.sources.topics import FileTopics, Topics
 from tradewind.workspace import Workspace
@@ -45,14 +45,13 @@ class Route:
         return cls(
             topic,
             destination or FileDestination(spark, cls.table_name(workspace, topic), measure_type, keep_positions),
-            Table(spark, workspace.qualified(f"{topic}_rejects"), {**REJECT_SCHEMA, LOAD_ID: "string"}, [LOAD_ID]),
+            workspace.table_of_loads(f"{topic}_rejects", REJECT_SCHEMA, dated_by="sent_at"),
             cadence_seconds or CADENCE_SECONDS.get(topic, DEFAULT_CADENCE_SECONDS),
         )
 
     def with_commit_log(self, workspace: Workspace) -> "Route":
-        schema = {**NEXT_OFFSET_SCHEMA, "committed_at": "timestamp_ntz", LOAD_ID: "string"}
-        table = Table(workspace.spark, workspace.qualified(f"{self.topic}_commits"), schema, [LOAD_ID])
-        return replace(self, commit_log=table)
+        schema = {**NEXT_OFFSET_SCHEMA, "committed_at": "timestamp_ntz"}
+        return replace(self, commit_log=workspace.table_of_loads(f"{self.topic}_commits", schema, "committed_at"))
 
     @staticmethod
     def table_name(workspace: Workspace, topic: str) -> str:
@@ -108,7 +107,7 @@ class Deployment:
 
         def copy(route: Route) -> None:
             route.destination.create()
-            route.file_table().write_partition(dataset.stored(route.topic), "copied")
+            route.file_table().append_once(dataset.stored(route.topic), "copied")
 
         deployment = cls.trial(dataset)
         deployment.for_each_route(copy)
@@ -135,4 +134,4 @@ class Deployment:
         return self.topics.read(self.topic_names)
 
     def rejected_messages(self) -> DataFrame:
-        return union_all(route.rejects.read().drop(LOAD_ID) for route in self.routes)
+        return union_all(route.rejects.read().select(*REJECT_SCHEMA) for route in self.routes)

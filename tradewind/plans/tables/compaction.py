@@ -1,26 +1,21 @@
-"""Merging the small loads of file-based destinations. A stream on a ten-second cadence leaves 8,640 of them a day."""
+"""Merging the small files of file-based destinations. A stream on a ten-second cadence leaves 8,640 of them a day."""
 
 from dataclasses import replace
 
-from pyspark.sql import functions as F
-
 from tradewind.deployment import Deployment, Route
-from tradewind.sources.destinations import LOAD_ID, new_load_id, replayable_loads
 
 
 def compact(deployment: Deployment, generation: str) -> Deployment:
-    """Copy each table into a new one of few large files, named after `generation`, and return the feed that uses them.
+    """Copy each table into a new one of few files per day, named after `generation`; return the feed that uses them.
 
     The old tables are left as they are, for their owner to drop after the switch. Rows and ids stay the same, and
-    each stream's latest load stays apart, so the loader can carry on from its checkpoint.
+    a repeat of a stream's latest load is still recognised, so the loader can carry on from its checkpoint.
     """
 
     def copy(route: Route) -> Route:
         table = route.file_table()
-        is_replayable = F.col(LOAD_ID).isin(replayable_loads(table.partition_values()))
-        load_id = F.when(is_replayable, F.col(LOAD_ID)).otherwise(new_load_id("compacted"))
         successor = route.destination.successor(f"{Route.table_name(deployment.workspace, route.topic)}_{generation}")
-        successor.table.append(table.read().withColumn(LOAD_ID, load_id), grouped=True)
+        successor.table.append(table.read())
         return replace(route, destination=successor)
 
     return replace(deployment, routes=deployment.for_each_route(copy))

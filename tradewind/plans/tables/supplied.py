@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tradewind.dataset import SCHEMAS, Dataset
 from tradewind.deployment import Deployment, Route
-from tradewind.functions.times import seconds_between
+from tradewind.functions.times import day_of, seconds_between
 from tradewind.model import MEASURES, READING_KEY, TOPICS
 from tradewind.operators.joins import Dimension
 from tradewind.operators.observations import violation
 from tradewind.operators.series import nearest_in_time
 from tradewind.runtime import union_all
-from tradewind.sources.destinations import LOAD_ID, new_load_id
+from tradewind.sources.destinations import new_load_id
+from tradewind.sources.tables import LOAD_ID
 
 
 def check_supplied(supplied: DataFrame, topics: Sequence[str] = TOPICS) -> DataFrame:
@@ -34,6 +35,7 @@ def append_supplied(deployment: Deployment, supplied: DataFrame) -> None:
     valid, load_id = _screen(deployment, supplied), new_load_id("supplied")
 
     def append(route: Route) -> None:
+        route.destination.create()
         route.destination.append_in_order(route.select(valid), ["entry_id"], load_id)
 
     deployment.for_each_route(append)
@@ -42,8 +44,8 @@ def append_supplied(deployment: Deployment, supplied: DataFrame) -> None:
 def apply_corrections(deployment: Deployment, supplied: DataFrame) -> DataFrame:
     """Give stored rows the measurements last supplied for their city and time, and insert what matches no row.
 
-    Only loads in which a value changes are rewritten, so applying the same corrections again writes nothing.
-    Returns the whole tables with each row's `action`: inserted, updated or kept.
+    Only the days of the corrections are read and only those on which a value changes are rewritten, so applying the
+    same corrections again writes nothing. Returns the whole tables with each row's `action`: inserted, updated or kept.
     """
     valid, load_id = _screen(deployment, supplied), new_load_id("corrections")
 
@@ -53,11 +55,13 @@ def apply_corrections(deployment: Deployment, supplied: DataFrame) -> DataFrame:
         latest = route.select(valid).groupBy(*READING_KEY)
         latest = Dimension(latest.agg(F.max("entry_id").alias("entry_id"), F.struct(*values).alias("new")), READING_KEY)
 
-        matched = latest.attach(table.read(), "left").withColumn("differs", F.col("new") != F.struct(*MEASURES))
+        days = latest.rows.agg(F.collect_set(day_of("time"))).first()[0]
+        matched = latest.attach(table.read().where(F.col("day").isin(days)), "left")
+        matched = matched.withColumn("differs", F.col("new") != F.struct(*MEASURES))
         corrected = {name: F.when(F.isnull("new"), F.col(name)).otherwise(F.col("new")[name]) for name in MEASURES}
         table.rewrite(matched.withColumns(corrected), changed=F.col("differs"), grouped=latest.is_small)
 
-        stored_keys = latest.attach(table.read().select(*READING_KEY), "left_semi").distinct()
+        stored_keys = latest.attach(route.destination.read_days(days).select(*READING_KEY), "left_semi").distinct()
         unmatched = latest.rows.join(stored_keys, READING_KEY, "left_anti").select(*READING_KEY, "entry_id", "new.*")
         route.destination.append_in_order(unmatched, ["entry_id"], load_id)
 

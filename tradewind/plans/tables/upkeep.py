@@ -28,7 +28,7 @@ def _repeated_readings(rows: DataFrame) -> DataFrame:
 
 
 def remove_repeats(deployment: Deployment) -> DataFrame:
-    """Keep only the last stored row of each city and time, rewriting just the loads that hold a repeat.
+    """Keep only the last stored row of each city and time, rewriting just the days that hold a repeat.
 
     Returns the tables with the number of `copies` that each row had and whether those were `conflicting`.
     """
@@ -36,8 +36,9 @@ def remove_repeats(deployment: Deployment) -> DataFrame:
     def clean(route: Route) -> DataFrame:
         table = route.file_table()
         repeats = Dimension(_repeated_readings(table.read()), READING_KEY)
-        is_superseded = F.col("id") < F.col("last_id")
-        table.rewrite(repeats.attach(table.read(), "left"), deleted=is_superseded, grouped=repeats.is_small)
+        if not repeats.is_empty:
+            touched = repeats.attach(table.read_partitions_of(repeats.rows.select(day_of("time").alias("day"))), "left")
+            table.overwrite_partitions(touched.where("(id < last_id) IS NOT TRUE"), grouped=repeats.is_small)
         kept = route.read()
         report = repeats.attach(kept, "left").select(*kept.columns, "copies", "conflicting")
         return report.fillna({"copies": 1, "conflicting": False})
@@ -51,14 +52,16 @@ def archive(deployment: Deployment, before: datetime) -> Table:
     Rows leave the live tables only once they are archived, and archived rows are not archived again, so a run that
     was stopped at any point can simply be repeated. The last id is noted first, so the loader does not reuse it.
     """
-    is_old, live = F.col("time") < moment(before), {route.topic: route.file_table() for route in deployment.routes}
+    is_old, on_old_day = F.col("time") < moment(before), F.col("day") <= before.date()
+    old_days = {route.topic: route.file_table().read().where(on_old_day) for route in deployment.routes}
     schema = {"topic": "string", **stored_schema(), "day": "date"}
     table = deployment.workspace.table("weather_archive", schema, ["topic", "day"])
-    table.insert_missing(deployment.stored_rows().where(is_old).withColumn("day", day_of("time")), list(schema))
+    old_rows = union_all(route.labelled(old_days[route.topic]) for route in deployment.routes).where(is_old)
+    table.insert_missing(old_rows, list(schema))
 
     def remove_old(route: Route) -> None:
         route.destination.last_given_id()
-        live[route.topic].rewrite(live[route.topic].read(), deleted=is_old, grouped=True)
+        route.file_table().rewrite(old_days[route.topic], deleted=is_old, grouped=True)
 
     deployment.for_each_route(remove_old)
     return table

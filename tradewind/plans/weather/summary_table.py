@@ -24,20 +24,23 @@ class DailySummary:
     """The table `daily_summary` over `weather_tables`, which come in order of preference.
 
     A supplied reading outranks stored ones, and a later one outranks an earlier. Minimum and maximum cannot be
-    corrected arithmetically, so the city-days that a lot touches are computed anew from all their readings.
+    corrected arithmetically, so the city-days that a lot touches are computed anew from all their readings. For that
+    the pooled readings are kept, divided by day, so a lot reads only its own days and never the weather tables.
     """
 
     def __init__(self, workspace: Workspace, weather_tables: Sequence[DataFrame]):
         self.weather_tables = weather_tables
         self.summary = workspace.table("daily_summary", dict(_summarise(weather_tables).dtypes), ["day"])
-        self.supplied = workspace.table("daily_summary_supplied", {**stored_schema(), "day": "date"})
+        self.pooled = workspace.table("daily_summary_pooled", {**stored_schema(), "day": "date"}, ["day"])
+        self.supplied = workspace.table("daily_summary_supplied", {**stored_schema(), "day": "date"}, ["day"])
 
     def read(self) -> DataFrame:
         return self.summary.read()
 
     def rebuild(self) -> None:
-        """Compute the whole summary."""
-        self.summary.overwrite(_summarise([self.supplied.read(), *self.weather_tables]))
+        """Compute the whole summary from the weather tables as they are now."""
+        self.pooled.overwrite(pool(self.weather_tables).withColumns({"id": F.lit(0), "day": day_of("time")}))
+        self.summary.overwrite(_summarise([self.supplied.read(), self.pooled.read()]))
 
     def apply(self, lot: DataFrame) -> None:
         """Take in a lot of supplied readings, rewriting only the days it touches. Applying it twice does no harm."""
@@ -47,10 +50,8 @@ class DailySummary:
             return
         self.supplied.append(valid.withColumnRenamed("entry_id", "id"))
 
-        first_day, last_day = touched.rows.agg(F.min("day"), F.max("day")).first()
-        in_range = F.col("day").between(first_day, last_day)
-        sources = [rows.withColumn("day", day_of("time")) for rows in (self.supplied.read(), *self.weather_tables)]
-        relevant = [touched.attach(rows.where(in_range), "left_semi") for rows in sources]
+        sources = [table.read_partitions_of(touched.rows) for table in (self.supplied, self.pooled)]
+        relevant = [touched.attach(rows, "left_semi") for rows in sources]
         self.summary.replace(touched.rows, _summarise(relevant))
 
 

@@ -1,8 +1,8 @@
 """What the loader needs from a regional weather table, and the file-based kind of such a table."""
 
-import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,6 @@ from tradewind.model import stored_schema
 from tradewind.operators.numbering import number_rows, sort_for_numbering
 from tradewind.sources.tables import Table
 
-LOAD_ID = "load_id"
-
 _LAST_ID = "tradewind.last_id"
 
 
@@ -31,13 +29,6 @@ def stream_load_id(stream_id: str, batch_no: int) -> str:
     return f"stream-{stream_id}-{batch_no}"
 
 
-def replayable_loads(load_ids: Iterable[str]) -> set[str]:
-    """Each stream's latest load, which the stream writes again if it was stopped before committing it."""
-    batches = filter(None, (re.fullmatch(r"stream-(.+)-(\d+)", load_id) for load_id in load_ids))
-    latest = dict(sorted((batch[1], int(batch[2])) for batch in batches))
-    return {stream_load_id(stream_id, batch_no) for stream_id, batch_no in latest.items()}
-
-
 class Destination(Protocol):
     """A weather table that gives every appended reading an id."""
 
@@ -51,6 +42,9 @@ class Destination(Protocol):
 
     def read(self) -> DataFrame: ...
 
+    def read_days(self, days: Sequence[date]) -> DataFrame:
+        """The rows observed on the given days."""
+
     def append(self, readings: DataFrame, load_id: str) -> None:
         """Append valid readings: a micro-batch, or cached or settled rows. `load_id` names this write."""
 
@@ -59,7 +53,7 @@ class Destination(Protocol):
 
 
 class FileDestination:
-    """A weather table kept as Parquet. Each load is one partition, so a replayed load replaces itself.
+    """A weather table kept as Parquet. It is divided by the day of `time`, so upkeep reads only the days it concerns.
 
     Ids are reserved in a table property before they are written, as a database reserves them from a sequence,
     so loading a batch never scans the table.
@@ -68,7 +62,7 @@ class FileDestination:
     def __init__(self, spark: SparkSession, name: str, measure_type: str = "double", keep_positions: bool = False):
         positions = {"partition_no": "bigint", "msg_offset": "bigint"} if keep_positions else {}
         self.schema = {**positions, **stored_schema(measure_type)}
-        self.table = Table(spark, name, {**self.schema, LOAD_ID: "string"}, [LOAD_ID])
+        self.table = Table.of_loads(spark, name, self.schema, dated_by="time")
 
     def exists(self) -> bool:
         return self.table.exists()
@@ -82,17 +76,21 @@ class FileDestination:
     def read(self) -> DataFrame:
         return Table(self.table.spark, self.table.name, self.schema).read()
 
+    def read_days(self, days: Sequence[date]) -> DataFrame:
+        return self.table.read().where(F.col("day").isin(days)).select(*self.schema)
+
     def successor(self, name: str) -> "FileDestination":
-        """Create a new, empty table with the same columns that continues this one's ids."""
+        """Create a new, empty table with the same columns that continues this one's ids and loads."""
         successor = FileDestination(self.table.spark, name, self.schema["temperature"], "msg_offset" in self.schema)
         if successor.exists():
             raise DestinationError(f"The table {name} exists already.")
         successor.table.create().set_property(_LAST_ID, self.last_given_id())
+        successor.table.continue_loads_of(self.table)
         return successor
 
     def highest_id(self) -> int:
         """The highest stored id, 0 for an empty table."""
-        return 0 if self.table.is_empty() else self.read().agg(F.max("id")).first()[0] or 0
+        return 0 if self.table.is_unwritten() else self.read().agg(F.max("id")).first()[0] or 0
 
     def last_given_id(self) -> int:
         """The highest id ever given out. For rows that came with ids of their own, it is looked up once and noted."""
@@ -101,14 +99,17 @@ class FileDestination:
         return int(self.table.get_property(_LAST_ID))
 
     def append(self, readings: DataFrame, load_id: str) -> None:
-        self._append_after(self.last_given_id(), readings, load_id)
+        self._append_after(self.last_given_id(), self._still_to_load(readings, load_id))
 
     def append_in_order(self, readings: DataFrame, order_by: Sequence[str], load_id: str) -> None:
         """Append readings with ids that follow `order_by` and continue the stored ids without a gap."""
-        self._append_after(self.highest_id(), sort_for_numbering(readings, order_by), load_id)
+        self._append_after(self.highest_id(), self._still_to_load(sort_for_numbering(readings, order_by), load_id))
+
+    def _still_to_load(self, readings: DataFrame, load_id: str) -> DataFrame:
+        return self.table.still_to_load(readings, load_id, [name for name in self.schema if name != "id"])
 
-    def _append_after(self, last_id: int, readings: DataFrame, load_id: str) -> None:
+    def _append_after(self, last_id: int, readings: DataFrame) -> None:
         numbered, count = number_rows(readings, first=last_id + 1)
         if count:
             self.table.set_property(_LAST_ID, max(last_id + count, int(self.table.get_property(_LAST_ID) or 0)))
-            self.table.write_partition(numbered, load_id)
+            self.table.append(numbered)

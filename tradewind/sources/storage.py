@@ -1,5 +1,6 @@
 """Questions about paths, put to whichever file system the cluster uses for them."""
 
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -20,6 +21,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()

@@ -11,11 +11,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewind.functions.times import day_of
 from tradewind.model import Schema, ddl
 from tradewind.operators.joins import without_known
 from tradewind.runtime import settle
 
+LOAD_ID = "load_id"
+
 _CREATED_HERE = "tradewind.created"
+_UNWRITTEN = "tradewind.unwritten"
+_LAST_LOAD = "tradewind.last_load."
+_ROWS_PER_SORTED_PAGE = 500
 
 
 class ForeignTableError(Exception):
@@ -32,12 +38,21 @@ class Table:
     """A named table. `schema` includes the columns in `partition_by`.
 
     Writes shuffle their rows by partition unless told that they are `grouped`: each task holds few partitions.
+    If the table is `dated_by` a timestamp, writes derive the column `day` from it. If it is `sorted_by` a column, its
+    files have small pages in that order, so that a filter on a few values reads only their pages.
     """
 
     spark: SparkSession
     name: str
     schema: Schema
     partition_by: Sequence[str] = ()
+    dated_by: str | None = None
+    sorted_by: str | None = None
+
+    @classmethod
+    def of_loads(cls, spark: SparkSession, name: str, schema: Schema, dated_by: str) -> "Table":
+        """A table for `append_once`. It has one partition per day, however many loads fill it."""
+        return cls(spark, name, {**schema, LOAD_ID: "string", "day": "date"}, ["day"], dated_by)
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -46,9 +61,11 @@ class Table:
         """Create the table, or else register any partition that a stopped job wrote without telling the catalog."""
         if not self.exists():
             partitioning = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+            pages = f", 'parquet.page.row.count.limit' '{_ROWS_PER_SORTED_PAGE}'" if self.sorted_by else ""
             self.spark.sql(
                 f"CREATE TABLE {self.name} ({ddl(self.schema)}) USING parquet "
-                f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} TBLPROPERTIES ('{_CREATED_HERE}' = 'true')"
+                f"OPTIONS (partitionOverwriteMode 'dynamic'{pages}) {partitioning} "
+                f"TBLPROPERTIES ('{_CREATED_HERE}' = 'true', '{_UNWRITTEN}' = 'true')"
             )
         elif self.partition_by:
             self.spark.catalog.recoverPartitions(self.name)
@@ -59,23 +76,23 @@ class Table:
             self._require_own()
             self.spark.sql(f"DROP TABLE {self.name}")
 
+    def properties(self) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+
     def get_property(self, key: str) -> str | None:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(key)
+        return self.properties().get(key)
 
-    def set_property(self, key: str, value: int) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{key}' = '{value}')")
+    def set_property(self, key: str, value: int | str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({_literal(key)} = {_literal(value)})")
 
     def read(self) -> DataFrame:
         """The current rows, including those that a stream wrote through its own copy of the session."""
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name).select(*self.schema)
 
-    def partition_values(self) -> list[str]:
-        """The last partition column's value in each partition, as text and from the catalog alone."""
-        return [name.rpartition("=")[2] for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
-
-    def is_empty(self) -> bool:
-        return not self.partition_values() if self.partition_by else self.read().isEmpty()
+    def is_unwritten(self) -> bool:
+        """Whether no write has begun since the table was created. This lists neither partitions nor files."""
+        return self.get_property(_UNWRITTEN) == "true"
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows, pruned to the partition values that occur in `rows`."""
@@ -87,11 +104,36 @@ class Table:
         return stored
 
     def append(self, rows: DataFrame, grouped: bool = False) -> None:
-        self._arrange(rows, grouped).write.insertInto(self.name)
+        self._insert(rows, grouped, overwrite=False)
+
+    def append_once(self, rows: DataFrame, load_id: str) -> None:
+        """Append a load. If its writer repeats it, only the rows that did not arrive the first time are added."""
+        self.append(self.still_to_load(rows, load_id, self._given_columns()))
+
+    def still_to_load(self, rows: DataFrame, load_id: str, columns: Sequence[str]) -> DataFrame:
+        """Note that a load begins, and return those of its rows that an earlier attempt has not stored.
+
+        A load is named `writer-number`, and a writer only ever repeats its latest, so one property per writer tells a
+        repeat. Only then are stored rows read, and only those of the load's days.
+        """
+        schema, last_load = {name: self.schema[name] for name in columns}, _LAST_LOAD + load_id.rpartition("-")[0]
+        rows = conform(rows, schema)
+        if self.get_property(last_load) == load_id:
+            stored = self.read_partitions_of(rows.select(day_of(self.dated_by).alias("day")))
+            rows = settle(rows.exceptAll(stored.where(F.col(LOAD_ID) == load_id).select(*columns)))
+        else:
+            self.set_property(last_load, load_id)
+        return rows.withColumn(LOAD_ID, F.lit(load_id))
+
+    def continue_loads_of(self, other: "Table") -> None:
+        """Recognise a repeat of the loads that `other`, whose rows this table takes over, has begun last."""
+        for key, value in other.properties().items():
+            if key.startswith(_LAST_LOAD):
+                self.set_property(key, value)
 
     def overwrite(self, rows: DataFrame, grouped: bool = False) -> None:
         """Replace all rows. A partitioned table keeps its old ones until the new ones are computed."""
-        if self.partition_by and not self.is_empty():
+        if self.partition_by and not self.is_unwritten():
             self.replace_partitions(settle(self.read().select(*self.partition_by).distinct()), rows, grouped)
         else:
             self.overwrite_partitions(rows, grouped)
@@ -99,18 +141,11 @@ class Table:
     def overwrite_partitions(self, rows: DataFrame, grouped: bool = False) -> None:
         """Replace the partitions that `rows` fall into and leave the others alone."""
         self._require_own()
-        self._arrange(rows, grouped).write.insertInto(self.name, overwrite=True)
-
-    def write_partition(self, rows: DataFrame, value: str) -> None:
-        """Make `rows` the contents of one partition. Writing them again changes nothing."""
-        self._require_own()
-        (column,) = self.partition_by
-        statement = f"INSERT OVERWRITE {self.name} PARTITION ({column} = :value) SELECT * FROM {{rows}}"
-        rows.sparkSession.sql(statement, {"value": value}, rows=conform(rows, self._data_schema()))
+        self._insert(rows, grouped, overwrite=True)
 
     def replace_partitions(self, covered: DataFrame, rows: DataFrame, grouped: bool = False) -> None:
         """Make `rows` the contents of the partitions that occur in `covered`, emptying those that get no row."""
-        if self.is_empty():
+        if self.is_unwritten():
             self.append(rows, grouped)
             return
         rows = settle(rows)
@@ -120,14 +155,16 @@ class Table:
     def drop_partitions(self, partitions: Iterable[Sequence]) -> None:
         """Drop partitions, each given by its values of the partition columns."""
         self._require_own()
-        spec = ", ".join(f"{column} = :{column}" for column in self.partition_by)
-        for values in partitions:
-            arguments = dict(zip(self.partition_by, map(str, values), strict=True))
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({spec})", arguments)
+        specs = [
+            f"PARTITION ({', '.join(f'{name} = {_literal(value)}' for name, value in zip(self.partition_by, values))})"
+            for values in partitions
+        ]
+        if specs:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs)}")
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys are not stored yet. Null equals null and NaN equals NaN."""
-        if not self.is_empty():
+        if not self.is_unwritten():
             rows = without_known(rows, self.read_partitions_of(rows.select(*keys)), keys)
         self.append(rows)
 
@@ -136,7 +173,7 @@ class Table:
 
         Both frames hold the partition column. `outdated` is read twice, so cache or settle a costly one.
         """
-        if self.is_empty():
+        if self.is_unwritten():
             self.append(rows)
             return
         rows = settle(rows)
@@ -172,7 +209,22 @@ class Table:
     def _data_schema(self) -> Schema:
         return {name: data_type for name, data_type in self.schema.items() if name not in self.partition_by}
 
-    def _arrange(self, rows: DataFrame, grouped: bool = False) -> DataFrame:
+    def _given_columns(self) -> list[str]:
+        return [name for name in self._data_schema() if name != LOAD_ID]
+
+    def _insert(self, rows: DataFrame, grouped: bool, overwrite: bool) -> None:
         """Put the partition columns last. Rebalancing merges small partitions' files and splits hot partitions."""
-        arranged = conform(rows, {**self._data_schema(), **{name: self.schema[name] for name in self.partition_by}})
-        return arranged.hint("rebalance", *self.partition_by) if self.partition_by and not grouped else arranged
+        if self.dated_by:
+            rows = rows.withColumn("day", day_of(self.dated_by))
+        rows = conform(rows, {**self._data_schema(), **{name: self.schema[name] for name in self.partition_by}})
+        if self.partition_by and not grouped:
+            rows = rows.hint("rebalance", *self.partition_by)
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, self.sorted_by)
+        if self.is_unwritten():
+            self.set_property(_UNWRITTEN, "false")
+        rows.write.insertInto(self.name, overwrite)
+
+
+def _literal(value: object) -> str:
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -28,6 +28,9 @@ LATEST = "latest"
 # Where a stream without a checkpoint begins: EARLIEST, LATEST, or each partition's `next_offset`.
 Start = str | DataFrame
 
+# For each topic, an offset for each partition.
+Offsets = dict[str, dict[int, int]]
+
 # Producers wait for the partition leader alone and send once 64 KiB or 100 ms have gathered.
 PRODUCER_OPTIONS = {
     "kafka.acks": "1",
@@ -51,6 +54,9 @@ class Topics(Protocol):
     def subscribe(self, names: Sequence[str], start: Start, checkpoint: str) -> DataFrame:
         """Stream the named topics. `start` counts only the first time that `checkpoint` is used."""
 
+    def beginning(self, checkpoint: str) -> Offsets | None:
+        """Where the stream of `checkpoint` first started, leaving out partitions read whole; None if it never did."""
+
 
 def _starts_at(start: Start, end: str) -> bool:
     if isinstance(start, str) and start not in (EARLIEST, LATEST):
@@ -102,6 +108,14 @@ class FileTopics:
             messages = skip_before(messages, positions)
         return messages.repartition(self.tasks, *POSITION) if self.tasks else messages
 
+    def beginning(self, checkpoint: str) -> Offsets | None:
+        positions, offsets = self._first_positions([], EARLIEST, checkpoint), {}
+        if positions is None:
+            return offsets if storage.exists(self.spark, f"{checkpoint}/metadata") else None
+        for topic, partition, offset in positions.collect():
+            offsets.setdefault(topic, {})[partition] = offset
+        return offsets
+
     def _first_positions(self, names: Sequence[str], start: Start, checkpoint: str) -> DataFrame | None:
         """Fix the starting positions on first use and keep them in the checkpoint, so that restarts skip nothing."""
         saved = f"{checkpoint}/first_positions"
@@ -163,6 +177,14 @@ class KafkaTopics:
         reader = self.spark.readStream.format("kafka").options(**self.reader_options(names, start))
         return from_kafka_records(reader.load())
 
+    def beginning(self, checkpoint: str) -> Offsets | None:
+        """Spark's Kafka source keeps its first offsets as JSON in the last line of this file."""
+        path = f"{checkpoint}/sources/0/0"
+        if not storage.exists(self.spark, path):
+            return None
+        saved = json.loads(storage.read_text(self.spark, path).splitlines()[-1])
+        return {topic: {int(number): offset for number, offset in offsets.items()} for topic, offsets in saved.items()}
+
     def _starting_offsets(self, names: Sequence[str], start: Start) -> str:
         if _starts_at(start, EARLIEST) or _starts_at(start, LATEST):
             return start

@@ -1,7 +1,8 @@
 """The loader: parse, normalise and validate each topic, and append it to its region's table."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import replace
 from functools import partial
 
@@ -12,16 +13,17 @@ from tradewind.dataset import Dataset
 from tradewind.deployment import Deployment, Route
 from tradewind.functions.documents import OBSERVATION_LAYOUT, Layout
 from tradewind.functions.times import now
-from tradewind.model import MESSAGE_SCHEMA, POSITION, TOPICS
+from tradewind.model import MESSAGE_SCHEMA, PARTITION, POSITION, TOPICS
 from tradewind.operators.observations import accepted, check_messages, rejected
 from tradewind.operators.offsets import end_positions
 from tradewind.runtime import cached, in_parallel
-from tradewind.sources.destinations import LOAD_ID
 from tradewind.sources.topics import EARLIEST, LATEST, Start
+from tradewind.streaming.progress import noting_progress, take_over
 from tradewind.streaming.runner import Stream, checkpoint_of, run_streams
 from tradewind.workspace import Workspace
 
 _LOG = logging.getLogger(__name__)
+_JOINT_STREAM = "load_together"
 
 
 class InvalidBatchError(Exception):
@@ -40,48 +42,80 @@ def create_tables(deployment: Deployment) -> None:
     deployment.for_each_route(create)
 
 
-def write_batch(routes: Sequence[Route], checked: DataFrame, load_id: str, strict: bool = False) -> None:
-    """Store one batch of checked messages.
+def write_batch(
+    routes: Sequence[Route], checked: DataFrame, load_id: str, strict: bool = False, stream: str | None = None
+) -> None:
+    """Store one batch of checked messages and, if it comes from a `stream`, note how far each route has got.
 
     The whole batch is parsed, validated and counted before anything is written, and a table that would receive no
     rows is not touched. If `strict`, a single invalid message stops the batch instead of being set aside.
     """
     with cached(checked):
-        counts = checked.groupBy("topic", F.isnull("reason")).count().collect()
-        present = {(topic, is_valid) for topic, is_valid, _ in counts}
-        invalid = sum(count for _, is_valid, count in counts if not is_valid)
-        if strict and invalid:
+        extents = checked.groupBy(*PARTITION).agg(
+            F.min("msg_offset").alias("first"),
+            F.max("msg_offset").alias("last"),
+            F.count_if(F.isnull("reason")).alias("valid"),
+            F.count("reason").alias("invalid"),
+        )
+        extents = extents.collect()
+        if strict and (invalid := sum(extent.invalid for extent in extents)):
             raise InvalidBatchError(f"Batch {load_id} holds {invalid} invalid messages; none of it was written.")
-        writes = []
-        for route in routes:
-            if (route.topic, True) in present:
-                writes.append(partial(route.destination.append, accepted(route.select(checked)), load_id))
-            if (route.topic, False) in present:
-                writes.append(partial(route.rejects.write_partition, rejected(route.select(checked)), load_id))
-        in_parallel(checked.sparkSession, lambda write: write(), writes)
-        for route in routes:
-            if route.commit_log and route.topic in dict(present):
-                positions = end_positions(route.select(checked)).withColumn("committed_at", now())
-                route.commit_log.write_partition(positions, load_id)
-    for topic, is_valid, count in counts:
-        _LOG.info("Load %s %s %d messages of %s", load_id, "stored" if is_valid else "rejected", count, topic)
+
+        def write(route: Route) -> None:
+            own = [extent for extent in extents if extent.topic == route.topic]
+            valid, invalid = sum(extent.valid for extent in own), sum(extent.invalid for extent in own)
+            spans = {extent.partition_no: (extent.first, extent.last) for extent in own}
+            with noting_progress(route, stream, load_id, spans) if stream and own else nullcontext():
+                _write_route(route, route.select(checked), load_id, valid, invalid)
+
+        in_parallel(checked.sparkSession, write, routes)
+
+
+def _write_route(route: Route, checked: DataFrame, load_id: str, valid: int, invalid: int) -> None:
+    writes = [partial(route.destination.append, accepted(checked))] if valid else []
+    if invalid:
+        writes.append(partial(route.rejects.append_once, rejected(checked)))
+    if not writes:
+        return
+    in_parallel(checked.sparkSession, lambda write: write(load_id), writes)
+    if route.commit_log:
+        route.commit_log.append_once(end_positions(checked).withColumn("committed_at", now()), load_id)
+    _LOG.info("Load %s stored %d and rejected %d messages of %s", load_id, valid, invalid, route.topic)
 
 
 def route_stream(deployment: Deployment, route: Route, start: Start, layout: Layout = OBSERVATION_LAYOUT) -> Stream:
     """The stream that fills one destination. It subscribes to that route's topic alone."""
-    name = f"load_{route.topic}"
-    messages = deployment.topics.subscribe([route.topic], start, checkpoint_of(deployment.workspace, name))
-    checked = check_messages(messages, deployment.countries, layout)
-    return Stream(deployment.workspace, name, checked, partial(write_batch, [route]), "append", route.cadence_seconds)
+    return _stream(deployment, _own_stream(route), {route.topic: _JOINT_STREAM}, [route], start, False, layout)
 
 
 def joint_stream(deployment: Deployment, start: Start, strict: bool, layout: Layout = OBSERVATION_LAYOUT) -> Stream:
     """One stream that fills all destinations in step, on the fastest route's cadence."""
-    name = "load_together"
-    messages = deployment.topics.subscribe(deployment.topic_names, start, checkpoint_of(deployment.workspace, name))
+    others = {route.topic: _own_stream(route) for route in deployment.routes}
+    return _stream(deployment, _JOINT_STREAM, others, deployment.routes, start, strict, layout)
+
+
+def _own_stream(route: Route) -> str:
+    return f"load_{route.topic}"
+
+
+def _stream(
+    deployment: Deployment,
+    name: str,
+    others: Mapping[str, str],
+    routes: Sequence[Route],
+    start: Start,
+    strict: bool,
+    layout: Layout,
+) -> Stream:
+    """A stream that takes its routes over from `others`, the streams that fill them in the loader's other mode."""
+
+    def finish_load(route: Route, messages: DataFrame, load_id: str) -> None:
+        write_batch([route], check_messages(messages, deployment.countries, layout), load_id)
+
+    messages = take_over(deployment, name, others, routes, start, finish_load)
     checked = check_messages(messages, deployment.countries, layout)
-    stream = Stream(deployment.workspace, name, checked, partial(write_batch, deployment.routes, strict=strict))
-    return replace(stream, cadence_seconds=min(route.cadence_seconds for route in deployment.routes))
+    write = partial(write_batch, routes, strict=strict, stream=name)
+    return Stream(deployment.workspace, name, checked, write, "append", min(route.cadence_seconds for route in routes))
 
 
 def load(
@@ -95,7 +129,7 @@ def load(
 
     Each destination has an independent stream with its own cadence and checkpoint. A `strict` load sets nothing
     aside and raises `InvalidBatchError` instead; it uses one stream, so that all destinations stop at the same batch.
-    `start` counts only the first time; afterwards the checkpoints decide.
+    `start` counts only the first time; afterwards each destination carries on where it stands, in either mode.
     """
     create_tables(deployment)
     if strict:
@@ -154,7 +188,7 @@ def multi_sink_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the two regional topics, unparsed, into a table that outlasts their retention, and list what arrived."""
     workspace, name = Workspace.scratch(spark), "raw_messages"
-    table = workspace.table(name, {**MESSAGE_SCHEMA, LOAD_ID: "string"}, [LOAD_ID])
+    table = workspace.table_of_loads(name, MESSAGE_SCHEMA, dated_by="sent_at").create()
     messages = Dataset(spark, data_dir).topics().subscribe(TOPICS, EARLIEST, checkpoint_of(workspace, name))
-    run_streams([Stream(workspace, name, messages, table.write_partition)])
+    run_streams([Stream(workspace, name, messages, table.append_once)])
     return table.read().select(*POSITION, "sent_at", F.length("value").cast("bigint").alias("value_bytes"))

@@ -1,16 +1,17 @@
 """Replaying retained messages through the strict loader, to learn how far it would get."""
 
 from dataclasses import replace
-from datetime import date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.dataset import Dataset
 from tradewind.deployment import Deployment
-from tradewind.functions.times import day_of, moment
+from tradewind.functions.times import day_of
+from tradewind.model import MESSAGE_SCHEMA
 from tradewind.runtime import settle, union_all
-from tradewind.sources.destinations import LOAD_ID
+from tradewind.sources.tables import LOAD_ID
 from tradewind.sources.topics import EARLIEST
 from tradewind.streaming.loader import InvalidBatchError, create_tables, joint_stream
 from tradewind.streaming.runner import run_streams
@@ -21,9 +22,10 @@ def replay_strictly(deployment: Deployment, messages: DataFrame, days: list[date
     deployment = replace(deployment, topics=replace(deployment.topics, files_per_batch=None))
     create_tables(deployment)
     stream = joint_stream(deployment, EARLIEST, strict=True)
+    by_day = deployment.workspace.table_of_loads("messages_to_replay", MESSAGE_SCHEMA, dated_by="sent_at").create()
+    by_day.append_once(messages, "copied")
     for day in sorted(days):
-        first, last = (moment(datetime.combine(day, end)) for end in (time.min, time.max))
-        deployment.topics.replay(messages.where(F.col("sent_at").between(first, last)))
+        deployment.topics.replay(by_day.read().where(F.col("day") == day))
         try:
             run_streams([stream])
         except InvalidBatchError:

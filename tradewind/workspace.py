@@ -39,3 +39,7 @@ class Workspace:
     def table(self, name: str, schema: Schema, partition_by: Sequence[str] = ()) -> Table:
         """Open one of the workspace's tables, creating it on first use."""
         return Table(self.spark, self.qualified(name), schema, partition_by).create()
+
+    def table_of_loads(self, name: str, schema: Schema, dated_by: str) -> Table:
+        """Describe a table that streams append to, divided by the day of a timestamp. It is not created yet."""
+        return Table.of_loads(self.spark, self.qualified(name), schema, dated_by)
