@@ -149,5 +149,12 @@ def assert_rows(actual: Rows, expected: Rows) -> None:
     assert len(actual) == len(expected) and not differing, f"{len(actual)} / {len(expected)} rows: {differing[:3]}"
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the file scans of a plan without shuffles deliver when it runs."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(number).longMetric("numOutputRows").value() for number in range(leaves.size()))
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -1,8 +1,11 @@
 """Every monitor keeps its table right after each batch, whatever the order of arrival, across restarts and crashes."""
 
+from datetime import date
 from random import Random
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_feed import odd_tables
 from tests.support import (
@@ -13,6 +16,8 @@ from tests.support import (
     document,
     frame,
     messages,
+    rows_of,
+    rows_scanned,
     run_side_by_side,
     run_sql,
     write_dataset,
@@ -22,10 +27,15 @@ from tradewind.dataset import Dataset
 from tradewind.deployment import Deployment
 from tradewind.model import MESSAGE_SCHEMA
 from tradewind.registry import expected_sql
-from tradewind.streaming import alerts, filters, summaries
+from tradewind.settings import SettingsError
+from tradewind.sources.tables import Table
+from tradewind.streaming import alerts, filters, history, summaries
+from tradewind.streaming.history import History
+from tradewind.streaming.monitor import run_monitors
 from tradewind.streaming.runner import run_streams
 
 LOTS = 3
+CITY_DAYS = {"country": "string", "city_name": "string", "day": "date"}
 
 
 @pytest.fixture(scope="module")
@@ -109,3 +119,41 @@ def test_every_observation_is_either_timely_or_diverted(spark, deployment):
     timely = spark.table(deployment.workspace.qualified("timely_observations"))
     assert_rows(diverted.select("time", "kind"), [(at(hours=-2), "late"), (at(hours=1), "ahead")])
     assert_rows(timely.select("time"), [(at(hours=-1),), (at(),)])
+
+
+def test_small_batch_reads_little_of_a_large_history(spark, workspace, monkeypatch):
+    log = History(workspace, "history", {**CITY_DAYS, "id": "bigint"})
+    columns = ["'Japan' AS country", "string(id % 5000) AS city_name", "DATE '2025-07-01' + int(id / 50000) AS day"]
+    log.add(spark.range(200_000).selectExpr("id", *columns))
+
+    wanted = frame(spark, CITY_DAYS, [("Japan", "7", date(1970, 1, 1)), ("Japan", "8", date(2025, 7, 4))])
+    assert log.on_days(wanted).where("city_name = '8'").count() == 10 and rows_scanned(log.on_days(wanted)) < 2500
+    assert log.from_days(wanted).where("city_name = '7'").count() == 40 and rows_scanned(log.from_days(wanted)) < 10_000
+    monkeypatch.setattr(history, "MOST_NAMED_CITIES", 1)
+    assert log.from_days(wanted).where("city_name = '7'").count() == 40 and rows_scanned(log.from_days(wanted)) < 60_000
+
+
+def test_history_merges_its_files_and_survives_a_crash_in_a_merge(spark, workspace, monkeypatch):
+    monkeypatch.setattr(history, "BATCHES_PER_MERGE", 2)
+    log, rows = History(workspace, "history", CITY_DAYS), [("Japan", name, date(2025, 7, 1)) for name in "abcde"]
+    for number, row in enumerate(rows, 1):
+        if number == 2:
+            with monkeypatch.context() as patch, pytest.raises(StagedCrash):
+                patch.setattr(Table, "drop_partitions", Mock(side_effect=StagedCrash))
+                log.add(frame(spark, CITY_DAYS, [row]))
+        log.add(frame(spark, CITY_DAYS, [row]).subtract(log.read()))
+        assert_rows(log.read(), rows[:number])
+    assert len(rows_of(log.read().select(F.input_file_name()).distinct())) == 2
+
+
+@pytest.mark.parametrize("name", ["current_conditions", "silent_cities"])
+def test_batch_writes_only_the_cities_that_it_changes(spark, deployment, name):
+    for cities in (range(50), [7]):
+        deployment.topics.replay(messages(spark, [document(f"city {number}") for number in cities]))
+        MONITORS[name](deployment).catch_up()
+    assert spark.table(deployment.workspace.qualified(f"{name}_changes")).count() == 51
+
+
+def test_endless_monitor_needs_the_checkpoint_cleaner(deployment):
+    with pytest.raises(SettingsError, match="cleanCheckpoints"):
+        run_monitors([alerts.heat_alerts(deployment)], bounded=False)

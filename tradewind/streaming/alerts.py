@@ -5,7 +5,8 @@ history that the batch can have affected.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,9 @@ from tradewind.functions.times import DAY, HOUR, day_of, seconds, slice_start
 from tradewind.model import CITY, CITY_DAY, READING_KEY
 from tradewind.operators.joins import Dimension
 from tradewind.operators.series import find_runs, with_earlier_high
-from tradewind.runtime import settle
-from tradewind.sources.destinations import LOAD_ID
-from tradewind.sources.tables import Table
+from tradewind.runtime import cached
+from tradewind.sources.tables import LOAD_ID, Table
+from tradewind.streaming.history import History
 from tradewind.streaming.monitor import Monitor, observation_stream
 from tradewind.streaming.runner import Stream
 
@@ -39,7 +40,7 @@ def _city_days(rows: DataFrame, first: Column, last: Column) -> DataFrame:
 
 
 def _revise(
-    findings: Table, history: Table, affected: DataFrame, looks_seconds: int, find: Callable[[DataFrame], DataFrame]
+    findings: Table, history: History, affected: DataFrame, looks_seconds: int, find: Callable[[DataFrame], DataFrame]
 ) -> None:
     """Replace the findings of the affected city-days by what `find` makes of the history around them.
 
@@ -48,7 +49,7 @@ def _revise(
     shifts = range(min(0, math.floor(looks_seconds / DAY)), max(0, math.ceil(looks_seconds / DAY)) + 1)
     around = affected.withColumn("shift", F.explode(F.lit(list(shifts)))).withColumn("day", F.date_add("day", "shift"))
     needed = Dimension(around.groupBy(*CITY_DAY).agg(F.bool_or(F.col("shift") == 0).alias("is_affected")), CITY_DAY)
-    found = find(needed.attach(history.read_partitions_of(needed.rows), "left_semi"))
+    found = find(needed.attach(history.on_days(needed.rows), "left_semi"))
     findings.replace(needed.rows.where("is_affected").select(*CITY_DAY), needed.attach(found).where("is_affected"))
 
 
@@ -61,10 +62,12 @@ def _highest(readings: DataFrame) -> DataFrame:
     return readings.groupBy(*READING_KEY).agg(F.max("temperature").alias("temperature"))
 
 
-def _remember(history: Table, batch: DataFrame) -> DataFrame:
-    readings = settle(_highest(batch).withColumn("day", day_of("time")))
-    history.append(readings)
-    return readings
+@contextmanager
+def _remembered(history: History, digest: DataFrame, dated_by: str) -> Iterator[DataFrame]:
+    """Add the digest of a batch to the history, and keep it at hand for the length of a block."""
+    with cached(digest.withColumn("day", day_of(dated_by))) as rows:
+        history.add(rows)
+        yield rows
 
 
 def find_heat_alerts(readings: DataFrame, open_at: float, close_below: float) -> DataFrame:
@@ -80,24 +83,27 @@ def heat_alerts(deployment: Deployment, open_at: float = 35, close_below: float
     """Open an alert when a city reaches `open_at` degrees and close it at its first reading under `close_below`."""
     name = "heat_alerts"
     columns = {"opened_at": "timestamp_ntz", "closed_at": "timestamp_ntz", "peak_temperature": "double"}
-    history = deployment.workspace.table(f"{name}_history", _TEMPERATURE_HISTORY, ["day"])
+    history = History(deployment.workspace, f"{name}_history", _TEMPERATURE_HISTORY)
     alerts = deployment.workspace.table(name, {**_CITY_DAY_SCHEMA, **columns}, ["day"])
 
-    def write(batch: DataFrame, load_id: str) -> None:
+    def changed_since(readings: DataFrame) -> Dimension:
+        """Only a hot reading or one that falls into an alert changes anything, and nothing before that alert."""
         hot_at = F.when(F.col("temperature") >= open_at, F.col("time"))
-        spans = _remember(history, batch).groupBy(*CITY)
+        spans = readings.groupBy(*CITY)
         spans = spans.agg(F.min("time").alias("first"), F.max("time").alias("last"), F.min(hot_at).alias("since"))
-        # Only a hot reading or one that falls into an alert changes anything, and nothing before that alert.
         disturbed = alerts.read().join(spans, CITY).where("opened_at <= last AND (closed_at < first) IS NOT TRUE")
         starts = spans.select(*CITY, "since").dropna().union(disturbed.select(*CITY, "opened_at"))
-        starts = Dimension(starts.groupBy(*CITY).agg(F.min("since").alias("since")), CITY)
+        return Dimension(starts.groupBy(*CITY).agg(F.min("since").alias("since")), CITY)
+
+    def write(batch: DataFrame, load_id: str) -> None:
+        with _remembered(history, _highest(batch), "time") as readings:
+            starts = changed_since(readings)
         if starts.is_empty:
             return
-        is_recent = F.col("day") >= starts.rows.agg(day_of(F.min("since"))).first()[0]
-        outdated = settle(starts.attach(alerts.read().where(is_recent)).where("opened_at >= since"))
-        recent = starts.attach(history.read().where(is_recent)).where("time >= since")
+        recent = starts.attach(history.from_days(starts.rows.withColumn("day", day_of("since")))).where("time >= since")
         found = find_heat_alerts(_highest(recent), open_at, close_below)
-        alerts.replace(outdated.select(*CITY_DAY, "opened_at"), found.withColumn("day", day_of("opened_at")))
+        with cached(starts.attach(alerts.read()).where("opened_at >= since").select(*CITY_DAY, "opened_at")) as old:
+            alerts.replace(old, found.withColumn("day", day_of("opened_at")))
 
     stream = Stream(deployment.workspace, name, _temperature_stream(deployment, name), write)
     return Monitor(stream, lambda: alerts.read().drop("day"))
@@ -106,7 +112,7 @@ def heat_alerts(deployment: Deployment, open_at: float = 35, close_below: float
 def rapid_cooling(deployment: Deployment, min_drop: float = 8, reach_seconds: int = 4 * HOUR) -> Monitor:
     """Report the readings at least `min_drop` degrees under the city's high of the hours just before."""
     name = "rapid_cooling"
-    history = deployment.workspace.table(f"{name}_history", _TEMPERATURE_HISTORY, ["day"])
+    history = History(deployment.workspace, f"{name}_history", _TEMPERATURE_HISTORY)
     drops = deployment.workspace.table(name, {**_TEMPERATURE_HISTORY, "earlier_high": "double"}, ["day"])
 
     def find(readings: DataFrame) -> DataFrame:
@@ -114,8 +120,9 @@ def rapid_cooling(deployment: Deployment, min_drop: float = 8, reach_seconds: in
         return compared.where(hundredths(F.col("earlier_high") - F.col("temperature")) >= round(100 * min_drop))
 
     def write(batch: DataFrame, load_id: str) -> None:
-        affected = _city_days(_remember(history, batch), F.col("time"), F.col("time") + seconds(reach_seconds))
-        _revise(drops, history, affected, -reach_seconds, find)
+        with _remembered(history, _highest(batch), "time") as readings:
+            affected = _city_days(readings, F.col("time"), F.col("time") + seconds(reach_seconds))
+            _revise(drops, history, affected, -reach_seconds, find)
 
     stream = Stream(deployment.workspace, name, _temperature_stream(deployment, name), write)
     return Monitor(stream, lambda: drops.read().drop("day"))
@@ -133,7 +140,7 @@ def strong_wind_windows(
     name, overlap_seconds = "strong_wind_windows", window_seconds - step_seconds
     step_schema = {**_CITY_DAY_SCHEMA, "step_start": "timestamp_ntz", **_WIND_FIGURES, LOAD_ID: "string"}
     warning_schema = {**_CITY_DAY_SCHEMA, "window_start": "timestamp_ntz", **_WIND_FIGURES}
-    history = deployment.workspace.table(f"{name}_history", step_schema, ["day"])
+    history = History(deployment.workspace, f"{name}_history", step_schema)
     warnings = deployment.workspace.table(name, warning_schema, ["day"])
 
     def find(steps: DataFrame) -> DataFrame:
@@ -157,10 +164,9 @@ def strong_wind_windows(
             F.count("*").alias("observations"),
             F.max("wind_speed").alias("max_wind_speed"),
         )
-        steps = settle(steps.withColumns({"day": day_of("step_start"), LOAD_ID: F.lit(load_id)}))
-        history.append(steps)
-        affected = _city_days(steps, F.col("step_start") - seconds(overlap_seconds), F.col("step_start"))
-        _revise(warnings, history, affected, overlap_seconds, find)
+        with _remembered(history, steps.withColumn(LOAD_ID, F.lit(load_id)), "step_start") as steps:
+            affected = _city_days(steps, F.col("step_start") - seconds(overlap_seconds), F.col("step_start"))
+            _revise(warnings, history, affected, overlap_seconds, find)
 
     winds = observation_stream(deployment, name).where(is_plausible("wind_speed")).select(*READING_KEY, "wind_speed")
     return Monitor(Stream(deployment.workspace, name, winds, write), lambda: warnings.read().drop("day"))

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.dataset import Dataset
-from tradewind.deployment import Deployment
+from tradewind.deployment import Deployment, Route
 from tradewind.functions.measures import is_plausible
 from tradewind.functions.times import HOUR, day_of
-from tradewind.model import CITY, POSITION, READING, READING_KEY
-from tradewind.operators.joins import Dimension
+from tradewind.model import CITY, CITY_DAY, POSITION, READING, READING_KEY
+from tradewind.operators.joins import Dimension, without_known
 from tradewind.operators.observations import delay_seconds
 from tradewind.operators.readings import daily_temperatures
-from tradewind.runtime import cached, settle, union_all
-from tradewind.sources.destinations import LOAD_ID
+from tradewind.runtime import cached, union_all
+from tradewind.streaming.history import History
 from tradewind.streaming.monitor import Monitor, observation_stream
 from tradewind.streaming.runner import Stream
 
@@ -24,14 +24,18 @@ def distinct_observations(deployment: Deployment) -> Monitor:
     """
     name = "distinct_observations"
     rows = observation_stream(deployment, name).select("topic", *READING, day_of("time").alias("day"))
-    tables = {
-        topic: deployment.workspace.table(f"{topic}_{name}", dict(rows.dtypes), ["day"])
-        for topic in deployment.topic_names
-    }
+    workspace, schema = deployment.workspace, dict(rows.dtypes)
+    tables = {topic: History(workspace, f"{topic}_{name}", schema) for topic in deployment.topic_names}
 
     def write(batch: DataFrame, load_id: str) -> None:
-        offered = settle(batch.distinct())
-        deployment.for_each_route(lambda route: tables[route.topic].insert_missing(route.select(offered), rows.columns))
+        def add_unseen(route: Route) -> None:
+            table, unseen = tables[route.topic], route.select(offered)
+            if not table.table.is_unwritten():
+                unseen = without_known(unseen, table.on_days(unseen.select(*CITY_DAY).distinct()), rows.columns)
+            table.add(unseen)
+
+        with cached(batch.distinct()) as offered:
+            deployment.for_each_route(add_unseen)
 
     stream = Stream(deployment.workspace, name, rows, write)
     return Monitor(stream, lambda: union_all(table.read() for table in tables.values()).drop("day"))
@@ -44,13 +48,13 @@ def late_observations(deployment: Deployment, max_delay_seconds: int = HOUR, max
     delay = F.col("delay_seconds")
     kind = F.when(delay > max_delay_seconds, "late").when(delay < -max_lead_seconds, "ahead")
     rows = observations.withColumn("delay_seconds", delay_seconds()).withColumn("kind", kind)
-    timely = workspace.table("timely_observations", {**dict(observations.dtypes), LOAD_ID: "string"}, [LOAD_ID])
-    untimely = workspace.table(name, {**dict(rows.dtypes), LOAD_ID: "string"}, [LOAD_ID])
+    timely = workspace.table_of_loads("timely_observations", dict(observations.dtypes), dated_by="sent_at").create()
+    untimely = workspace.table_of_loads(name, dict(rows.dtypes), dated_by="sent_at").create()
 
     def write(batch: DataFrame, load_id: str) -> None:
         with cached(batch):
-            timely.write_partition(batch.where(F.isnull("kind")), load_id)
-            untimely.write_partition(batch.where(F.isnotnull("kind")).hint("rebalance"), load_id)
+            timely.append_once(batch.where(F.isnull("kind")), load_id)
+            untimely.append_once(batch.where(F.isnotnull("kind")), load_id)
 
     stream = Stream(workspace, name, rows, write)
     return Monitor(stream, lambda: untimely.read().select(*POSITION, *READING_KEY, "delay_seconds", "kind"))
@@ -73,8 +77,8 @@ def record_alerts(deployment: Deployment, stored_rows: DataFrame | None = None)
     records = Dimension(city_records(deployment.stored_rows() if stored_rows is None else stored_rows), CITY)
     observations = observation_stream(deployment, name).where(is_plausible("temperature"))
     rows = observations.select(*POSITION, *READING_KEY, "temperature")
-    schema = {**dict(rows.dtypes), "kind": "string", "record_temperature": "double", LOAD_ID: "string"}
-    table = deployment.workspace.table(name, schema, [LOAD_ID])
+    schema = {**dict(rows.dtypes), "kind": "string", "record_temperature": "double"}
+    table = deployment.workspace.table_of_loads(name, schema, dated_by="time").create()
 
     def write(batch: DataFrame, load_id: str) -> None:
         is_high = F.col("temperature") > F.col("record_high")
@@ -83,9 +87,9 @@ def record_alerts(deployment: Deployment, stored_rows: DataFrame | None = None)
             "kind": F.when(is_high, "high").otherwise("low"),
             "record_temperature": F.when(is_high, F.col("record_high")).otherwise(F.col("record_low")),
         }
-        table.write_partition(broken.withColumns(verdict).hint("rebalance"), load_id)
+        table.append_once(broken.withColumns(verdict), load_id)
 
-    return Monitor(Stream(deployment.workspace, name, rows, write), lambda: table.read().drop(LOAD_ID))
+    return Monitor(Stream(deployment.workspace, name, rows, write), lambda: table.read().select(*schema))
 
 
 def stream_distinct_observations(spark: SparkSession, data_dir: str) -> DataFrame:

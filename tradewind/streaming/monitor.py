@@ -1,20 +1,23 @@
 """The common shape of the jobs that keep a table current from the topics.
 
 Readings arrive days late and all of them count, so no monitor uses a watermark. What grows only with the cities or
-the calendar lives in Spark's state store. What grows with the observations lives in tables divided by day, of which
-a batch reads and rewrites only the days that it touches. Every write can be repeated without effect.
+the calendar lives in Spark's state store. What grows with the observations lives in a `History`, to which a batch
+appends and of which it reads only its own cities' days. Every write can be repeated without effect.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tradewind.deployment import Deployment
 from tradewind.operators.observations import accepted, check_messages
+from tradewind.settings import SettingsError
 from tradewind.sources.topics import EARLIEST
 from tradewind.streaming.runner import Stream, checkpoint_of, run_streams
 
+CHECKPOINT_CLEANER = "spark.cleaner.referenceTracking.cleanCheckpoints"
+
 
 @dataclass(frozen=True)
 class Monitor:
@@ -29,6 +32,15 @@ class Monitor:
         return self.read()
 
 
+def run_monitors(monitors: Sequence[Monitor], bounded: bool) -> None:
+    """Run monitors side by side. Batches cut lineage, so an endless run needs Spark to clear those files away."""
+    for monitor in monitors:
+        is_cleaned = monitor.stream.workspace.spark.sparkContext.getConf().get(CHECKPOINT_CLEANER, "").lower() == "true"
+        if not bounded and not is_cleaned:
+            raise SettingsError(f"Start the session with {CHECKPOINT_CLEANER}=true, or checkpoints pile up.")
+    run_streams([monitor.stream for monitor in monitors], bounded)
+
+
 def message_stream(deployment: Deployment, name: str) -> DataFrame:
     """The messages of all regional topics, from their beginning, for the stream called `name`."""
     return deployment.topics.subscribe(deployment.topic_names, EARLIEST, checkpoint_of(deployment.workspace, name))

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tradewind.dataset import Dataset
 from tradewind.deployment import Deployment
 from tradewind.functions.measures import is_plausible
-from tradewind.functions.times import DAY, HOUR, day_of, seconds, seconds_between, slice_start, time_slice
+from tradewind.functions.times import DAY, HOUR, day_of, seconds, slice_start, time_slice
 from tradewind.model import CITY, MEASURES, POSITION
 from tradewind.operators.observations import check_messages
 from tradewind.operators.series import chain_slices
 from tradewind.runtime import cached
 from tradewind.sources.tables import Table
+from tradewind.streaming.history import History
 from tradewind.streaming.monitor import Monitor, message_stream, observation_stream
 from tradewind.streaming.runner import BatchWriter, Stream
 
@@ -26,23 +27,37 @@ def _upsert_into(table: Table, keys: Sequence[str]) -> BatchWriter:
     return write
 
 
-def current_conditions(deployment: Deployment, max_lead_seconds: int = 600, buckets: int = 8) -> Monitor:
-    """Each city's latest observation. One dated too far after its sending is ignored, or it would stay forever.
+def _latest_per_city(deployment: Deployment, name: str, changes: DataFrame, order: Sequence[str], view: str) -> Monitor:
+    """Keep the view `name`, a query over `cities`: each city's last row in the given order.
 
-    The table is divided into `buckets` by city, so that a small batch rewrites only a part of it.
+    A batch appends only the cities that it changed, and the rows that these replace go when tiers are merged.
     """
-    name = "current_conditions"
+    workspace = deployment.workspace
+    fields = [*order, *(column for column in changes.columns if column not in (*CITY, *order))]
+    last = f"max(struct({', '.join(fields)})) AS last"
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*CITY).agg(F.expr(last)).select(*CITY, "last.*")
+
+    history, city = History(workspace, f"{name}_changes", dict(changes.dtypes), merge), ", ".join(CITY)
+    cities = f"SELECT {city}, last.* FROM (SELECT {city}, {last} FROM {history.table.name} GROUP BY {city})"
+    workspace.spark.sql(f"CREATE OR REPLACE VIEW {workspace.qualified(name)} AS WITH cities AS ({cities}) {view}")
+
+    def read() -> DataFrame:
+        workspace.spark.catalog.refreshTable(history.table.name)
+        return workspace.spark.table(workspace.qualified(name))
+
+    return Monitor(Stream(workspace, name, changes, lambda batch, load_id: history.add(batch), "update"), read)
+
+
+def current_conditions(deployment: Deployment, max_lead_seconds: int = 600) -> Monitor:
+    """Each city's latest observation. One dated too far after its sending is ignored, or it would stay forever."""
+    name, order = "current_conditions", ["time", "sent_at", *POSITION]
     observations = observation_stream(deployment, name)
     credible = observations.where(F.col("time") <= F.col("sent_at") + seconds(max_lead_seconds))
-    latest = credible.groupBy(*CITY).agg(F.max(F.struct("time", "sent_at", *POSITION, *MEASURES)).alias("latest"))
-    rows = latest.select(
-        *CITY,
-        *[f"latest.{column}" for column in ("time", *MEASURES, "sent_at")],
-        F.pmod(F.hash(*CITY), F.lit(buckets)).alias("bucket"),
-    )
-    table = deployment.workspace.table(name, dict(rows.dtypes), ["bucket"])
-    stream = Stream(deployment.workspace, name, rows, _upsert_into(table, CITY), "update")
-    return Monitor(stream, lambda: table.read().drop("bucket"))
+    latest = credible.groupBy(*CITY).agg(F.max(F.struct(*order, *MEASURES)).alias("latest")).select(*CITY, "latest.*")
+    view = f"SELECT {', '.join([*CITY, 'time', *MEASURES, 'sent_at'])} FROM cities"
+    return _latest_per_city(deployment, name, latest, order, view)
 
 
 def hourly_country_weather(deployment: Deployment) -> Monitor:
@@ -66,15 +81,12 @@ def silent_cities(deployment: Deployment, patience_seconds: int = DAY) -> Monito
     name = "silent_cities"
     observations = observation_stream(deployment, name)
     heard = observations.groupBy(*CITY).agg(F.max("sent_at").alias("last_sent_at"), F.count("*").alias("observations"))
-    table = deployment.workspace.table(name, {**dict(heard.dtypes), "silent_seconds": "bigint"})
-
-    def write(cities: DataFrame, load_id: str) -> None:
-        with cached(cities):
-            clock = F.lit(cities.agg(F.max("last_sent_at").cast("string")).first()[0]).cast("timestamp_ntz")
-            silent = cities.where(clock - F.col("last_sent_at") > seconds(patience_seconds))
-            table.overwrite(silent.withColumn("silent_seconds", seconds_between("last_sent_at", clock)))
-
-    return Monitor(Stream(deployment.workspace, name, heard, write, "complete"), table.read)
+    view = f"""
+        SELECT * EXCEPT (silence), CAST(silence AS bigint) AS silent_seconds
+        FROM (SELECT *, (SELECT max(last_sent_at) FROM cities) - last_sent_at AS silence FROM cities)
+        WHERE silence > INTERVAL {patience_seconds:d} SECONDS
+    """
+    return _latest_per_city(deployment, name, heard, ["last_sent_at", "observations"], view)
 
 
 def sweep_sessions(deployment: Deployment, max_pause_seconds: int = 1800) -> Monitor:
