@@ -2,6 +2,7 @@
 
 import json
 import time
+from dataclasses import replace
 from datetime import UTC
 from functools import partial
 from types import SimpleNamespace
@@ -10,12 +11,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, document, frame, rows_of
+from tests.support import StagedCrash, assert_rows, at, document, frame, rows_of, run_sql, write_dataset
 from tradewind.dataset import SCHEMAS
-from tradewind.model import CATALOG_SCHEMA, EAST_ASIA, SOUTHEAST_ASIA, TOPICS
+from tradewind.model import CATALOG_SCHEMA, COUNTRIES, EAST_ASIA, SOUTHEAST_ASIA, TOPICS
 from tradewind.operators.offsets import NEXT_OFFSET_SCHEMA, missing_ranges
 from tradewind.plans.end_to_end import run_feed_once
-from tradewind.plans.extract.sweep import finish_sweep, lookup_log, run_sweep
+from tradewind.plans.extract import sweep
+from tradewind.plans.extract.drill import resume_interrupted_sweep
+from tradewind.plans.extract.sweep import finish_sweep, live_weather_lookup, lookup_log, run_sweep
+from tradewind.registry import expected_sql
 from tradewind.runtime import ship_with_tasks
 from tradewind.sources.catalog import CatalogFiles
 from tradewind.sources.http_client import HttpClient
@@ -85,6 +89,21 @@ def test_catalog_survives_a_round_trip(spark, workspace, lines):
     assert_rows(files.write(frame(spark, CATALOG_SCHEMA, entries), entries_per_array=2).read(spark), entries)
 
 
+@pytest.mark.parametrize("lines", [False, True])
+def test_bad_catalog_entry_affects_only_itself(spark, tmp_path, lines):
+    entries = ['{"name": "A", "country": "VN", "coord": 7}', "null", '"text"', "[1]", '{"name": "B", "country": "JP"}']
+    (tmp_path / "cities.json").write_text("\ufeff" + ("\n".join(entries) if lines else f"[{','.join(entries)}]"))
+    read = CatalogFiles(str(tmp_path / "cities.json"), lines).read(spark).select("name", "country")
+    assert_rows(read, [("A", "VN"), ("B", "JP"), *[(None, None)] * 3])
+
+
+@pytest.mark.parametrize("text", ['[{"name": "A", "country": "VN"}, {"na', '{"name": "A", "country": "VN"}', "[], []"])
+def test_catalog_that_is_no_whole_array_fails_the_sweep(spark, deployment, tmp_path, text):
+    (tmp_path / "cities.json").write_text(text)
+    with pytest.raises(Exception, match="cities.json is not one whole JSON array"):
+        run_sweep(deployment, CatalogFiles(str(tmp_path / "cities.json")), recorded(spark))
+
+
 def test_sweep_asks_once_per_entry_and_a_failure_affects_only_its_own(deployment, catalog, client, calls):
     outcomes = {"Slow": "transport_error", "Limited": "rate_limited", "Unknown": "http_error", "Html": "invalid_json"}
     asked = [*[(name, "JP") for name in outcomes], ("Huế", "VN"), ("Huế", "VN")]
@@ -152,6 +171,52 @@ def test_finishing_a_sweep_asks_only_what_is_still_open(spark, deployment, catal
     assert len({row.request_id for row in in_order}) == 7
 
 
+@pytest.mark.parametrize(("sent_of_second_lot", "restart"), [(0, finish_sweep), (2, partial(run_sweep, sweep_id=1))])
+def test_killed_sweep_keeps_its_lots_and_a_restart_does_only_the_rest(
+    deployment, catalog, client, calls, sent_of_second_lot, restart
+):
+    names, lots = ["Limited", *["Same"] * 8, *"abc"], []
+    cities, service = catalog(*[(name, "VN") for name in names]), HttpService(client, 2, requests_per_lot=4)
+
+    def publish_and_die(messages):
+        lots.append(messages)
+        deployment.topics.publish(messages if len(lots) == 1 else messages.orderBy("origin").limit(sent_of_second_lot))
+        if len(lots) == 2:
+            raise StagedCrash
+
+    with pytest.raises(StagedCrash):
+        run_sweep(replace(deployment, topics=SimpleNamespace(publish=publish_and_die)), cities, service)
+    log = lookup_log(deployment.workspace)
+    assert (len(calls()), log.read().count(), deployment.retained_messages().count()) == (8, 8, 3 + sent_of_second_lot)
+
+    restart(deployment, cities, service)
+    run_sweep(deployment, cities, service, sweep_id=1)
+    assert sorted(call["q"] for call in calls()) == sorted(f"{name},VN" for name in names)
+    assert_rows(log.read().select("q", "sweep_id"), [(f"{name},VN", 1) for name in names])
+    assert_rows(deployment.retained_messages().select("origin"), [(f"{name},VN",) for name in names[1:]])
+
+
+@pytest.mark.parametrize("dataset", ["sample", "odd"])
+def test_drill_publishes_what_an_undisturbed_sweep_does(spark, datasets, dataset):
+    published = resume_interrupted_sweep(spark, datasets[dataset]).toArrow()
+    undisturbed = run_sql(expected_sql("extract_sweep"), datasets[dataset])
+    assert_rows(published.select(["topic", "document"]), undisturbed.select(["topic", "document"]))
+    assert set(published["before_stop"].to_pylist()) == {True, False}
+
+
+def test_live_lookup_uses_the_configured_service_and_invents_nothing(spark, tmp_path, calls, monkeypatch):
+    entries = [(1, name, "JP", None) for name in ("Limited", "Nara")]
+    folder = write_dataset(tmp_path, {"city_catalog": entries, "country_regions": COUNTRIES})
+    monkeypatch.delenv("API_URL", raising=False)
+    assert_rows(live_weather_lookup(spark, folder).select("outcome", "body"), [("transport_error", None)] * 2)
+
+    monkeypatch.setenv("API_KEY", ACCESS_KEY)
+    sessions = partial(FakeSession, tmp_path / "calls")
+    monkeypatch.setattr(sweep, "HttpClient", partial(HttpClient, pause_seconds=0, open_session=sessions))
+    assert_rows(live_weather_lookup(spark, folder).select("status", "outcome"), [(429, "rate_limited"), (200, "ok")])
+    assert [call["appid"] for call in calls()] == [ACCESS_KEY] * 2
+
+
 def test_whole_feed_routes_by_the_request_and_accounts_for_every_message(spark, deployment, catalog):
     service = recorded(spark, ("a,VN", 500, ""), ("a,VN", 200, document("Other", "JP").decode()), ("b,JP", 200, "{}"))
     run_feed_once(deployment, catalog(("a", "VN"), ("a", "VN"), ("b", "JP"), ("never asked", "JP")), service)

@@ -5,6 +5,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +28,7 @@ from tradewind.sources.tables import ForeignTableError
 from tradewind.sources.topics import EARLIEST, LATEST
 from tradewind.streaming import alerts, filters, summaries
 from tradewind.streaming.loader import InvalidBatchError, load
-from tradewind.streaming.runner import run_streams
+from tradewind.streaming.monitor import CHECKPOINT_CLEANER, run_monitors
 
 MONITORS = {
     "current_conditions": summaries.current_conditions,
@@ -45,8 +46,7 @@ MONITORS = {
 
 def _session() -> SparkSession:
     """Tables must outlive the process, hence the metastore. A stream must not pile up its lineage cuts for ever."""
-    builder = SparkSession.builder.appName("tradewind").enableHiveSupport()
-    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    builder = SparkSession.builder.appName("tradewind").enableHiveSupport().config(CHECKPOINT_CLEANER, "true")
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
@@ -72,8 +72,9 @@ def _check(options: Namespace) -> None:
 
 
 def _extract(options: Namespace) -> None:
-    """Look up every regional city of the catalog and publish the answers."""
-    settings, job = Settings.read(options.settings), finish_sweep if options.unfinished else run_sweep
+    """Look up every regional city of the catalog and publish the answers, or finish an interrupted sweep."""
+    settings = Settings.read(options.settings)
+    job = finish_sweep if options.unfinished else partial(run_sweep, sweep_id=options.sweep)
     _show_counts(job(_feed(options), settings.catalog(), settings.service()), "topic", "outcome")
 
 
@@ -91,7 +92,7 @@ def _bootstrap(options: Namespace) -> None:
 def _monitor(options: Namespace) -> None:
     """Keep the tables of the named monitors current from the topics."""
     feed = _feed(options)
-    run_streams([MONITORS[name](feed).stream for name in options.names], bounded=options.once)
+    run_monitors([MONITORS[name](feed) for name in options.names], bounded=options.once)
 
 
 def _backfill(options: Namespace) -> None:
@@ -178,7 +179,9 @@ def _parser() -> ArgumentParser:
     once = {"action": "store_true", "help": "stop after catching up with the topics"}
     add(_setup).add_argument("--no-seed", action="store_true", help="leave the tables empty")
     add(_check).add_argument("--probe-id", type=int, default=FIRST_ID, help="the id that each table must hold")
-    add(_extract).add_argument("--unfinished", action="store_true", help="ask only what the last sweep left open")
+    sweep = add(_extract).add_mutually_exclusive_group()
+    sweep.add_argument("--sweep", type=int, help="the sweep's rising number; one that is done is not run again")
+    sweep.add_argument("--unfinished", action="store_true", help="ask only what the last sweep left open")
     loader = add(_load)
     loader.add_argument("--start", choices=[LATEST, EARLIEST], default=LATEST, help="where the first run begins")
     loader.add_argument("--strict", action="store_true", help="stop at an invalid message instead of rejecting it")

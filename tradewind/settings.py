@@ -19,7 +19,7 @@ from tradewind.sources.catalog import CatalogFiles
 from tradewind.sources.databases import DatabaseDestination
 from tradewind.sources.destinations import FileDestination
 from tradewind.sources.http_client import HttpClient
-from tradewind.sources.services import MAX_IN_FLIGHT, HttpService, OncePerKey, WeatherService
+from tradewind.sources.services import HttpService, OncePerKey, WeatherService
 from tradewind.sources.topics import FileTopics, KafkaTopics, Topics
 from tradewind.workspace import Workspace
 
@@ -66,8 +66,9 @@ class Settings:
 
     def service(self) -> WeatherService:
         options = self._section("service")
-        max_in_flight, once_per_key = options.pop("max_in_flight", MAX_IN_FLIGHT), options.pop("once_per_key", False)
-        service = HttpService(_build("service", HttpClient, **options), max_in_flight)
+        once_per_key = options.pop("once_per_key", False)
+        limits = {name: options.pop(name) for name in ("max_in_flight", "requests_per_lot") if name in options}
+        service = HttpService(_build("service", HttpClient, **options), **limits)
         return OncePerKey(service) if once_per_key else service
 
     def _topics(self, workspace: Workspace) -> Topics:
