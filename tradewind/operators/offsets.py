@@ -26,6 +26,30 @@ def skip_before(messages: DataFrame, positions: DataFrame) -> DataFrame:
     return messages.join(positions, passed, "left_anti")
 
 
+def with_commit_time(messages: DataFrame, commits: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK) -> DataFrame:
+    """Add `committed_at` of the first batch that committed a position beyond each message; null if none has.
+
+    Messages and commits are lined up within blocks of offsets, and each block is told the first commit of all later
+    blocks, so no task sorts a whole partition.
+    """
+    commit = F.struct("batch_id", "committed_at").alias("commit")
+    marks = commits.select(*PARTITION, (F.col("next_offset") - 1).alias("msg_offset"), commit)
+    rows = messages.unionByName(marks, allowMissingColumns=True)
+    rows = rows.withColumn("block", F.expr(f"msg_offset div {offsets_per_block}"))
+
+    later_blocks = Window.partitionBy(*PARTITION).orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy(*PARTITION, "block").agg(
+        F.min("commit.batch_id").alias("batch_id"),
+        F.min_by("commit.committed_at", "commit.batch_id").alias("committed_at"),
+    )
+    beyond = F.min(F.when(F.isnotnull("batch_id"), commit)).over(later_blocks).alias("commit")
+    rows = rows.unionByName(blocks.select(*PARTITION, "block", beyond).dropna(), allowMissingColumns=True)
+
+    backwards = Window.partitionBy(*PARTITION, "block").orderBy(F.desc_nulls_first("msg_offset"))
+    rows = rows.withColumn("committed_at", F.min("commit").over(backwards)["committed_at"])
+    return rows.where(F.isnull("commit")).select(*messages.columns, "committed_at")
+
+
 def missing_ranges(messages: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK) -> DataFrame:
     """The offsets missing between neighbouring messages of a partition, with both neighbours' send times.
 

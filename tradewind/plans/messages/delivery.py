@@ -1,14 +1,14 @@
 """Audits of the way from the extract through the topics into the tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradewind.dataset import Dataset
-from tradewind.functions.times import day_of
+from tradewind.functions.times import HOUR, day_of, exact_seconds_between, slice_start
 from tradewind.model import CITY, COUNTRIES, PARTITION, READING_KEY, TOPICS, Countries
 from tradewind.operators.joins import Dimension
 from tradewind.operators.observations import accepted, check_messages, delay_seconds
-from tradewind.operators.offsets import missing_ranges
+from tradewind.operators.offsets import missing_ranges, with_commit_time
 from tradewind.runtime import settle
 
 DELAY_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -71,6 +71,43 @@ def flooding_cities(observations: DataFrame, min_percent: float = 1) -> DataFram
     return frequent.withColumn("total_observations", F.lit(total).cast("bigint"))
 
 
+def waits_by_hour(messages: DataFrame, commits: DataFrame, percent: int = 95) -> DataFrame:
+    """Per topic and hour of sending: how long messages waited for their commit, and how many still wait."""
+    hour = ["topic", "hour_start"]
+    waits = with_commit_time(messages.select(*PARTITION, "msg_offset", "sent_at"), commits).select(
+        "topic",
+        slice_start("sent_at", HOUR).alias("hour_start"),
+        exact_seconds_between("sent_at", "committed_at").alias("wait"),
+    )
+    waits = settle(waits.groupBy(*hour, "wait").agg(F.count("*").alias("messages")))
+    committed = F.sum(F.when(F.isnotnull("wait"), F.col("messages")))
+    figures = waits.groupBy(*hour).agg(
+        F.zeroifnull(committed).alias("committed_messages"),
+        (F.sum("messages") - F.zeroifnull(committed)).alias("pending_messages"),
+        (F.sum(F.col("wait") * F.col("messages")) / committed).alias("mean_wait_seconds"),
+        F.max("wait").alias("max_wait_seconds"),
+    )
+    report = figures.join(_percentile_wait(waits.dropna(), hour, percent), hour, "left")
+    return report.select(*figures.columns[:-1], F.col("wait").alias(f"p{percent}_wait_seconds"), "max_wait_seconds")
+
+
+def _percentile_wait(waits: DataFrame, keys: list[str], percent: int) -> DataFrame:
+    """The exact percentile of each group: first the second that holds it, then the wait within that second alone."""
+    waits, group = waits.withColumn("second", F.floor("wait")), Window.partitionBy(*keys)
+    seconds = waits.groupBy(*keys, "second").agg(F.sum("messages").alias("messages"))
+    before = F.sum("messages").over(group.orderBy("second")) - F.col("messages")
+    seconds = seconds.withColumn("missing", percent * F.sum("messages").over(group) - 100 * before)
+    deciding = Dimension(seconds.where("missing > 0 AND missing <= 100 * messages").drop("messages"), [*keys, "second"])
+    inside = deciding.attach(waits).withColumn("reached", 100 * F.sum("messages").over(group.orderBy("wait")))
+    return inside.where("reached >= missing").groupBy(*keys).agg(F.min("wait").alias("wait"))
+
+
+def load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long published messages waited until the loader committed them, which tells how fresh the tables were."""
+    dataset, is_regional = Dataset(spark, data_dir), F.col("topic").isin(TOPICS)
+    return waits_by_hour(*(dataset.table(name).where(is_regional) for name in ("topic_messages", "committed_offsets")))
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the stopped loader is behind in each partition, and how many unread offsets have expired."""
     dataset = Dataset(spark, data_dir)
