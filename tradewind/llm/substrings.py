@@ -68,7 +68,7 @@ def longest_repeats(docs: DataFrame, first_level: int = FIRST_LEVEL_WORDS, piece
     while not levels[-1].keys.isEmpty():
         levels.append(pieces.repeated(2 * levels[-1].length, levels[-1], np.uint64).settled())
     found = union_all(level.keys.withColumn("length", F.lit(level.length)) for level in levels)
-    return pieces.finish(found, _last_surviving_length, "repeat_words int")
+    return pieces.finish(found, _last_surviving_length, "text string, repeat_words int")
 
 
 class _Level(NamedTuple):
@@ -182,4 +182,4 @@ def _last_surviving_length(rows: pa.Table, words: Words, levels: pa.Table) -> li
         known = shards.unpack(levels.filter(pc.field("length") == length)["keys"], np.uint64)
         starts = words.window_starts(length)
         longest[words.owners()[starts[shards.is_among(words.window_keys(length)[starts], known)]]] = length
-    return [(length,) for length in longest.tolist()]
+    return list(zip(rows["text"].cast(pa.large_binary()).to_pylist(), longest.tolist()))
