@@ -19,6 +19,7 @@ from tradewind.llm.minmax import Similarity
 from tradewind.llm.mixing import emit_copies, plan_mix, weights_in_turn
 from tradewind.llm.near_duplicates import drop_near_duplicates
 from tradewind.llm.quality import judge, quantile_cut
+from tradewind.llm.words import WORD
 from tradewind.runtime import shared_folder
 
 
@@ -38,8 +39,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that ten documents or more share, and update `n_chars`. All rows stay; null texts stay null."""
-    cleaned = _unwrapped(drop_common_lines(_wrapped(docs), min_docs=10))
+    """Drop the lines that ten documents or more share, and the documents that this leaves without a word.
+
+    `n_chars` is brought up to date. A text that was null or empty before stays so.
+    """
+    trimmed = drop_common_lines(_wrapped(docs), min_docs=10)
+    cleaned = _unwrapped(trimmed.where((F.size("dropped_lines") == 0) | F.col("text").rlike(WORD)))
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cleaned
 
 
