@@ -74,9 +74,13 @@ class Similarity:
         rows = iter(np.ascontiguousarray(buckets).view(np.int64))
         return [(len(shingles), next(rows) if len(shingles) else []) for shingles in sets]
 
-    def could_be_alike(self, is_shared: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Which of some non-empty sets, laid end to end, have enough shared shingles to reach the threshold."""
-        return 100 * np.add.reduceat(is_shared, np.cumsum(sizes) - sizes, dtype=np.int64) >= self.percent * sizes
+    def private_and_slack(self, is_shared: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For non-empty sets laid end to end: how many shingles each has alone, and how many a partner may add.
+
+        Even if the partner holds all of a set's shared shingles, more additions take the pair below the threshold.
+        """
+        shared = np.add.reduceat(is_shared, np.cumsum(sizes) - sizes, dtype=np.int64)
+        return sizes - shared, 100 * shared // self.percent - sizes
 
     def merged_labels(self, sets: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
         """Give non-empty sets that are alike, directly or through others, the smallest of their labels.
@@ -86,7 +90,7 @@ class Similarity:
         sizes, labels = np.array([len(shingles) for shingles in sets]), labels.copy()
         _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         is_shared = counts[codes] > 1
-        waiting = np.flatnonzero(self.could_be_alike(is_shared, sizes))
+        waiting = np.flatnonzero(self.private_and_slack(is_shared, sizes)[1] >= 0)
         if len(waiting) < 2:
             return labels
         bits = (np.cumsum(counts > 1) - 1)[codes[is_shared]]

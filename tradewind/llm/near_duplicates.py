@@ -6,8 +6,9 @@
 3. A cell is compared within a task, which returns only enough links to connect what is alike. A crowded cell is dealt
    into blocks, each node into two, so that the blocks overlap and a large family connects at linear cost.
 4. What crowded cells still keep apart is settled exactly. A node is ruled out if too few of its shingles occur in
-   other groups, as when texts share only boilerplate. The rest meet in tiles of two blocks, except that a cell's
-   largest group is not compared with itself. Only this remainder costs more than linear time.
+   other groups, as when texts share only boilerplate. If many groups are left, all try the cell's most central
+   text, which joins the variants of one original. The rest meet in tiles of two blocks, leaving out what the counts
+   of shingles show to be pointless. Only this remainder can cost more than linear time.
 """
 
 import numpy as np
@@ -21,7 +22,7 @@ from tradewind.llm.frames import as_bytes, group_count, lookup, row_key, text_fu
 from tradewind.llm.minmax import Similarity
 from tradewind.operators.components import connected_components
 from tradewind.operators.joins import Dimension
-from tradewind.runtime import settle
+from tradewind.runtime import settle, union_all
 
 BLOCK_DOCS = 200
 
@@ -103,29 +104,64 @@ def _node_groups(nodes: DataFrame, docs: DataFrame, similarity: Similarity, bloc
     members = crowded.attach(members, "left_semi").join(groups, "node", "left")
     members = settle(members.withColumn("label", F.coalesce("label", "node")))
     undecided = _sharing_with_other_groups(texts.join(members.select("node", "label").distinct(), "node"), similarity)
-    merges = _linked(_tiles(settle(members.join(undecided, "node"))), texts, similarity)
-    regrouped = lookup(merges.toDF("label", "merged"), "label").attach(groups, "left")
-    return regrouped.select("node", F.coalesce("merged", "label").alias("label")).union(merges).distinct()
+    undecided = settle(members.join(undecided, "node"))
+    if undecided.isEmpty():
+        return groups
+    hubs = undecided.groupBy("cell").agg(F.max_by("node", "slack").alias("hub"), F.count_distinct("label").alias("n"))
+    hubs = lookup(hubs.where(F.col("n") > 2 * block_docs).drop("n"), "cell")
+    if not hubs.is_empty:
+        stars = hubs.attach(undecided).withColumns({"part": F.lit(1), "is_outer": F.expr("node = hub")})
+        merges = _linked(_tiles(stars), texts, similarity)
+        groups, undecided = _relabelled(groups, merges).union(merges), settle(_relabelled(undecided, merges))
+    merges = _linked(_tiles(_open_questions(undecided)), texts, similarity)
+    return _relabelled(groups, merges).union(merges).distinct()
+
+
+def _relabelled(rows: DataFrame, merges: DataFrame) -> DataFrame:
+    merged = lookup(merges.toDF("label", "merged"), "label").attach(rows, "left")
+    return merged.withColumn("label", F.coalesce("merged", "label")).select(*rows.columns)
 
 
 def _block(blocks: Column, draw: int) -> Column:
     return F.pmod(F.xxhash64("cell", "node", F.lit(draw)), blocks)
 
 
+def _open_questions(members: DataFrame) -> DataFrame:
+    """The members of each cell that may still be linked, as two `part`s of outer and inner nodes for `_tiles`.
+
+    A link needs each node's `private` shingles to fit into the other's `slack`. So two nodes that both have more
+    private shingles than slack, the fringe, are never linked. Part 0 sets the other nodes outside the largest group
+    against everything; part 1 sets the fringe outside that group against those inside that could suit it.
+    """
+    in_fringe, is_outside = F.col("private") > F.col("slack"), F.col("label") != F.col("largest")
+    sizes = members.groupBy("cell", "label").agg(F.count_if(~in_fringe).alias("size"))
+    members = settle(_where_shared(sizes, "cell", F.max_by("label", "size").alias("largest")).attach(members))
+
+    rest = members.where(in_fringe == is_outside)
+    limits = rest.groupBy("cell").agg(
+        F.min(F.when(~in_fringe, F.col("private"))).alias("least_private"),
+        F.max(F.when(in_fringe, F.col("slack"))).alias("most_slack"),
+    )
+    may_suit = F.when(in_fringe, F.expr("least_private <= slack")).otherwise(F.expr("private <= most_slack"))
+    rest = lookup(limits, "cell").attach(rest).where(may_suit)
+    return union_all(
+        rows.select("cell", F.lit(part).alias("part"), "node", "label", "room", is_outer.alias("is_outer"))
+        for part, (rows, is_outer) in enumerate([(members, is_outside & ~in_fringe), (rest, in_fringe)])
+    )
+
+
 def _tiles(members: DataFrame) -> DataFrame:
-    """Deal members into tiles so that any two of a cell meet, unless both belong to its largest group."""
-    sizes = members.groupBy("cell", "label").agg(F.sum("room").alias("room"))
-    cells = sizes.groupBy("cell").agg(
-        F.max_by("label", "room").alias("largest"),
-        F.ceil(F.max("room")).alias("inner"),
-        F.ceil(F.sum("room") - F.max("room")).alias("outer"),
+    """Deal each part into tiles so that every outer node meets every inner one and, in part 0, every outer one."""
+    is_outer, inner, outer = F.col("is_outer"), F.col("inner"), F.col("outer")
+    blocks = members.groupBy("cell", "part").agg(
+        F.ceil(F.sum(F.col("room") * is_outer.cast("int"))).alias("outer"),
+        F.ceil(F.sum(F.col("room") * (~is_outer).cast("int"))).alias("inner"),
     )
-    members = lookup(cells.where("outer > 0"), "cell").attach(members)
-    inner, outer, in_largest = F.col("inner"), F.col("outer"), F.col("label") == F.col("largest")
-    own = F.when(in_largest, outer + _block(inner, 2)).otherwise(_block(outer, 2))
-    partners = F.sequence(F.lit(0), F.when(in_largest, outer).otherwise(outer + inner) - 1)
-    met = members.select("cell", "node", "label", own.alias("own"), F.explode(partners).alias("other"))
-    tile = F.shiftleft(F.least("own", "other"), 32) + F.greatest("own", "other")
+    members = lookup(blocks.where("outer > 0 AND (inner > 0 OR part = 0)"), "cell", "part").attach(members)
+    own = F.when(is_outer, _block(outer, 2)).otherwise(outer + _block(inner, 2)).alias("own")
+    partners = F.when(is_outer, F.sequence(F.col("part") * outer, outer + inner - 1))
+    met = members.select("*", own, F.explode(partners.otherwise(F.sequence(F.lit(0), outer - 1))).alias("other"))
+    tile = F.xxhash64("part", F.least("own", "other"), F.greatest("own", "other"))
     return met.select("cell", "node", "label", tile.alias("tile"))
 
 
@@ -138,11 +174,14 @@ def _linked(dealt: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         return pa.table({"a": labels[labels != merged], "b": merged[labels != merged]})
 
     tiles = dealt.join(texts, "node").select("cell", "tile", "label", "text").groupBy("cell", "tile")
-    return settle(connected_components(tiles.applyInArrow(compare, "a bigint, b bigint")).toDF("node", "label"))
+    return connected_components(tiles.applyInArrow(compare, "a bigint, b bigint")).toDF("node", "label")
 
 
 def _sharing_with_other_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes with so many shingles that also occur under another label that they might be linked with one."""
+    """The nodes with so many shingles that also occur under another label that they might be linked with one.
+
+    The others of a node's shingles are `private`, and its `slack` is how many private ones a partner may have.
+    """
     shingles = texts.agg(F.sum("n_shingles")).first()[0]
     count = group_count(texts.sparkSession, shingles, _SHINGLES_PER_PIECE)
     piece = F.pmod(F.xxhash64("node"), F.lit(count)).cast("int").alias("piece")
@@ -166,7 +205,8 @@ def _sharing_with_other_groups(texts: DataFrame, similarity: Similarity) -> Data
     def judge(rows: pa.Table, shared: pa.Table) -> pa.Table:
         keys, sizes = shingles_of(rows)
         is_shared = shards.is_among(keys, shards.unpack(shared["keys"], np.uint64))
-        return rows.select(["node"]).filter(similarity.could_be_alike(is_shared, sizes))
+        private, slack = similarity.private_and_slack(is_shared, sizes)
+        return pa.table({"node": rows["node"], "private": private, "slack": slack}).filter(slack >= 0)
 
     shared = shards.answers(pieces.applyInArrow(send, shards.PACKET), np.uint64, under_two_labels)
-    return pieces.cogroup(shared.groupBy("piece")).applyInArrow(judge, "node bigint")
+    return pieces.cogroup(shared.groupBy("piece")).applyInArrow(judge, "node bigint, private bigint, slack bigint")
