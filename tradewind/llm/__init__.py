@@ -1,7 +1,7 @@
 """Preparing a text corpus for training language models: cleaning, deduplicating, labelling, mixing and searching.
 
-The operators take documents with a `doc_id` and a `text`. Those that return the documents keep their other columns,
-except that a result column replaces an input column of the same name.
+The operators take documents with an integer `doc_id` and a `text`. Those that return the documents keep their other
+columns, except that a result column replaces an input column of the same name.
 """
 
 from tradewind.runtime import ship_with_tasks
