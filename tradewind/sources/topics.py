@@ -9,12 +9,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.functions.times import moment, now
-from tradewind.model import MESSAGE_SCHEMA, PARTITION, POSITION, ddl
+from tradewind.model import MESSAGE_SCHEMA, PARTITION, POSITION, POSITION_SCHEMA, ddl
 from tradewind.operators.joins import Dimension
 from tradewind.operators.numbering import row_in_task
 from tradewind.operators.offsets import NEXT_OFFSET_SCHEMA, end_positions, skip_before
@@ -64,6 +65,14 @@ def _starts_at(start: Start, end: str) -> bool:
     return isinstance(start, str) and start == end
 
 
+@dataclass
+class _Ends:
+    """The end positions that some files of a log add up to."""
+
+    files: frozenset[str] = frozenset()
+    positions: Dimension | None = None
+
+
 @dataclass(frozen=True)
 class FileTopics:
     """Topics kept as Parquet files in one folder, for one publisher at a time.
@@ -76,6 +85,7 @@ class FileTopics:
     path: str
     files_per_batch: int | None = 10_000
     tasks: int | None = None
+    _ends: _Ends = field(default_factory=_Ends, init=False, repr=False, compare=False)
 
     def read(self, names: Sequence[str]) -> DataFrame:
         """The retained messages of the named topics with their `origin`."""
@@ -88,12 +98,23 @@ class FileTopics:
             return
         place = {"partition_no": F.spark_partition_id().cast("bigint"), "msg_offset": row_in_task(), "sent_at": now()}
         placed = union_all(messages.where(F.col("topic") == name).withColumns(place) for name in names)
-        earlier = self.read(names)
-        if earlier.inputFiles():
-            placed = Dimension(end_positions(earlier), PARTITION).attach(placed, "left")
+        if ends := self._end_positions():
+            placed = ends.attach(placed, "left")
             placed = placed.withColumn("msg_offset", F.zeroifnull("next_offset") + F.col("msg_offset"))
         conform(placed, _FILE_SCHEMA).write.mode("append").parquet(self.path)
 
+    def _end_positions(self) -> Dimension | None:
+        """Where each partition ends. After the first time, only the files that were added since are read."""
+        reader, known = self.spark.read.schema(ddl(POSITION_SCHEMA)), self._ends
+        log = reader.parquet(self._pattern())
+        files = frozenset(log.inputFiles())
+        if added := files - known.files:
+            if known.positions:
+                last_known = known.positions.rows.selectExpr(*PARTITION, "next_offset - 1")
+                log = reader.parquet(*map(unquote, added)).union(last_known)
+            known.files, known.positions = files, Dimension(end_positions(log), PARTITION)
+        return known.positions
+
     def replay(self, messages: DataFrame) -> None:
         """Append messages taken from another log, with the positions and send times that they have there."""
         conform(messages, MESSAGE_SCHEMA).write.mode("append").parquet(self.path)
