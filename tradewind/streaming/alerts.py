@@ -20,7 +20,7 @@ from tradewind.operators.joins import Dimension
 from tradewind.operators.series import find_runs, with_earlier_high
 from tradewind.runtime import cached
 from tradewind.sources.tables import LOAD_ID, Table
-from tradewind.streaming.history import History
+from tradewind.streaming.history import History, city_key, of_cities, table_by_city
 from tradewind.streaming.monitor import Monitor, observation_stream
 from tradewind.streaming.runner import Stream
 
@@ -84,29 +84,30 @@ def heat_alerts(deployment: Deployment, open_at: float = 35, close_below: float
     name = "heat_alerts"
     columns = {"opened_at": "timestamp_ntz", "closed_at": "timestamp_ntz", "peak_temperature": "double"}
     history = History(deployment.workspace, f"{name}_history", _TEMPERATURE_HISTORY)
-    alerts = deployment.workspace.table(name, {**_CITY_DAY_SCHEMA, **columns}, ["day"])
+    alerts = table_by_city(deployment.workspace, name, {**_CITY_DAY_SCHEMA, **columns}, ["day"])
 
-    def changed_since(readings: DataFrame) -> Dimension:
+    def changed_since(readings: DataFrame, earlier: DataFrame) -> Dimension:
         """Only a hot reading or one that falls into an alert changes anything, and nothing before that alert."""
         hot_at = F.when(F.col("temperature") >= open_at, F.col("time"))
         spans = readings.groupBy(*CITY)
         spans = spans.agg(F.min("time").alias("first"), F.max("time").alias("last"), F.min(hot_at).alias("since"))
-        disturbed = alerts.read().join(spans, CITY).where("opened_at <= last AND (closed_at < first) IS NOT TRUE")
+        disturbed = earlier.join(spans, CITY).where("opened_at <= last AND (closed_at < first) IS NOT TRUE")
         starts = spans.select(*CITY, "since").dropna().union(disturbed.select(*CITY, "opened_at"))
         return Dimension(starts.groupBy(*CITY).agg(F.min("since").alias("since")), CITY)
 
     def write(batch: DataFrame, load_id: str) -> None:
         with _remembered(history, _highest(batch), "time") as readings:
-            starts = changed_since(readings)
+            earlier = of_cities(alerts, readings)
+            starts = changed_since(readings, earlier)
         if starts.is_empty:
             return
         recent = starts.attach(history.from_days(starts.rows.withColumn("day", day_of("since")))).where("time >= since")
         found = find_heat_alerts(_highest(recent), open_at, close_below)
-        with cached(starts.attach(alerts.read()).where("opened_at >= since").select(*CITY_DAY, "opened_at")) as old:
-            alerts.replace(old, found.withColumn("day", day_of("opened_at")))
+        with cached(starts.attach(earlier).where("opened_at >= since").select(*CITY_DAY, "opened_at")) as outdated:
+            alerts.replace(outdated, found.select("*", day_of("opened_at").alias("day"), city_key()))
 
     stream = Stream(deployment.workspace, name, _temperature_stream(deployment, name), write)
-    return Monitor(stream, lambda: alerts.read().drop("day"))
+    return Monitor(stream, lambda: alerts.read().drop("day", "city_key"))
 
 
 def rapid_cooling(deployment: Deployment, min_drop: float = 8, reach_seconds: int = 4 * HOUR) -> Monitor:

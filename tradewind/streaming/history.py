@@ -35,9 +35,7 @@ class History:
     ):
         self.columns, self.merge = list(schema), merge
         partition_by = ["tier", "day"] if "day" in schema else ["tier"]
-        stored = {**schema, "city_key": "int", "tier": "int"}
-        self.table = Table(workspace.spark, workspace.qualified(name), stored, partition_by, sorted_by="city_key")
-        self.table.create()
+        self.table = table_by_city(workspace, name, {**schema, "tier": "int"}, partition_by)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*self.columns)
@@ -62,13 +60,13 @@ class History:
         days = sorted(wanted.groupBy("day").count().collect(), key=lambda day: day[1])
         totals = accumulate(count for _, count in days)
         quiet = [day for (day, _), total in zip(days, totals) if total <= MOST_NAMED_CITIES]
-        keys = wanted.where(F.col("day").isin(quiet)).select(_city_key()).collect()
+        keys = wanted.where(F.col("day").isin(quiet)).select(city_key()).collect()
         is_busy = F.col("day").isin([day for day, _ in days[len(quiet) :]])
         return self._either(is_busy, F.col("day").isin(quiet) & _is_among([key for (key,) in keys]))
 
     def from_days(self, wanted: DataFrame) -> DataFrame:
         """At least the rows of each `wanted` city from its `day` on. The cities that reach back furthest are named."""
-        oldest = wanted.select("day", _city_key()).orderBy("day").take(MOST_NAMED_CITIES + 1)
+        oldest = wanted.select("day", city_key()).orderBy("day").take(MOST_NAMED_CITIES + 1)
         if not oldest:
             return self.read().limit(0)
         is_recent = F.col("day") >= oldest[-1].day if len(oldest) > MOST_NAMED_CITIES else F.lit(False)
@@ -85,10 +83,22 @@ class History:
 
     def _append(self, rows: DataFrame, tier: int) -> None:
         """A literal tier would be folded out of the sort, and the writer would then sort by partition alone."""
-        self.table.append(rows.select("*", _city_key(), F.explode(F.lit([tier])).alias("tier")))
+        self.table.append(rows.select("*", city_key(), F.explode(F.lit([tier])).alias("tier")))
 
 
-def _city_key() -> Column:
+def table_by_city(workspace: Workspace, name: str, schema: Schema, partition_by: Sequence[str]) -> Table:
+    """Open a table whose files are sorted by a column `city_key`, which its writers supply."""
+    stored = {**schema, "city_key": "int"}
+    return Table(workspace.spark, workspace.qualified(name), stored, partition_by, sorted_by="city_key").create()
+
+
+def of_cities(table: Table, wanted: DataFrame) -> DataFrame:
+    """At least the rows that a `table_by_city` has of the cities in `wanted`."""
+    keys = [key for (key,) in wanted.select(city_key()).distinct().take(MOST_NAMED_CITIES + 1)]
+    return table.read() if len(keys) > MOST_NAMED_CITIES else table.read().where(_is_among(keys))
+
+
+def city_key() -> Column:
     return F.hash(*CITY).alias("city_key")
 
 
