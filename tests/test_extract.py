@@ -266,6 +266,14 @@ def test_kafka_settings(spark):
         kafka.reader_options(TOPICS, positions)
 
 
+def test_kafka_stream_remembers_where_it_began(spark, tmp_path):
+    kafka = KafkaTopics(spark, "broker:9092")
+    assert kafka.beginning(str(tmp_path)) is None
+    (tmp_path / "sources/0").mkdir(parents=True)
+    (tmp_path / "sources/0/0").write_bytes(b'\x00v1\n{"east_asia":{"1":77,"0":5}}')
+    assert kafka.beginning(str(tmp_path)) == {EAST_ASIA: {0: 5, 1: 77}}
+
+
 def test_kafka_records_are_unkeyed_and_arrive_in_utc(spark):
     records = to_kafka_records(frame(spark, "topic string, value string, origin string", [("t", "é", "a,VN")]))
     assert_rows(records, [("t", "é".encode(), [{"key": "origin", "value": b"a,VN"}])])

@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import connected_sets
-from tests.support import assert_rows, at, frame, plan_of, rows_of
+from tests.support import assert_rows, at, frame, messages, plan_of, rows_of
+from tradewind.dataset import SCHEMAS
 from tradewind.model import MESSAGE_SCHEMA, stored_schema
 from tradewind.operators.components import connected_components
 from tradewind.operators.joins import Dimension, without_known
 from tradewind.operators.numbering import number_rows, sort_for_numbering
-from tradewind.operators.offsets import missing_ranges
+from tradewind.operators.offsets import missing_ranges, with_commit_time
 from tradewind.operators.readings import pool
 from tradewind.runtime import cached
 
@@ -91,6 +92,15 @@ def test_missing_ranges_are_found_within_and_across_blocks(spark, offsets_per_bl
     assert_rows(missing_ranges(frame(spark, MESSAGE_SCHEMA, rows), offsets_per_block), expected)
 
 
+def test_commit_times_do_not_depend_on_the_blocks(spark):
+    random = Random(8)
+    commits = [("t", 0, random.randrange(10 * batch_id + 1), batch_id, at(seconds=batch_id)) for batch_id in range(12)]
+    sent = messages(spark, [b""] * 130, "t")
+    timed = with_commit_time(sent, frame(spark, SCHEMAS["committed_offsets"], commits), offsets_per_block=7)
+    expected = [(offset, next((row[4] for row in commits if row[2] > offset), None)) for offset in range(130)]
+    assert_rows(timed.select("msg_offset", "committed_at"), expected)
+
+
 def test_components_of_a_long_chain_a_hub_and_loose_links(spark, setting):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 40)
     random = Random(2)

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import connected_sets, distance_km
-from tests.support import assert_rows, frame
-from tradewind.operators.spatial import cluster_places, nearest_places
+from tests.support import assert_rows, frame, plan_of
+from tradewind.operators.spatial import cluster_places, groups_in_reach, nearest_places
 
 
 def scattered_points() -> list[tuple[float, float]]:
@@ -42,6 +42,13 @@ def test_nearest_places_are_exact_however_cells_are_divided(places, places_per_c
     assert_rows(found.select("seeker", "place", "distance_km"), expected)
 
 
+def test_seekers_are_never_dealt_out_by_cell_alone(places, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    grouped = groups_in_reach(places, places.withColumn("day", F.lit(1)), "day", 25)
+    for found in (grouped, nearest_places(places, places, 3, 25, places_per_cell=64)):
+        assert "hashpartitioning(cell" not in plan_of(found)
+
+
 @pytest.mark.parametrize("pairs_per_cell_pair", [4, 1_000_000])
 def test_clusters_are_exact_however_cells_are_divided(places, pairs_per_cell_pair):
     pairs = product(range(len(POINTS)), repeat=2)

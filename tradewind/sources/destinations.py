@@ -99,11 +99,16 @@ class FileDestination:
         return int(self.table.get_property(_LAST_ID))
 
     def append(self, readings: DataFrame, load_id: str) -> None:
+        """Each task numbers its messages in the order of their positions, so a recomputed one gives the same ids."""
+        if "msg_offset" in readings.columns:
+            readings = readings.sortWithinPartitions("partition_no", "msg_offset")
         self._append_after(self.last_given_id(), self._still_to_load(readings, load_id))
 
     def append_in_order(self, readings: DataFrame, order_by: Sequence[str], load_id: str) -> None:
         """Append readings with ids that follow `order_by` and continue the stored ids without a gap."""
-        self._append_after(self.highest_id(), self._still_to_load(sort_for_numbering(readings, order_by), load_id))
+        ordered = sort_for_numbering(readings, order_by)
+        if not ordered.isEmpty():
+            self._append_after(self.highest_id(), self._still_to_load(ordered, load_id))
 
     def _still_to_load(self, readings: DataFrame, load_id: str) -> DataFrame:
         return self.table.still_to_load(readings, load_id, [name for name in self.schema if name != "id"])
