@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.samples import DOCS, assert_columns_kept, documents, odd_docs, prose
 from tests.support import frame, rows_of
-from tradewind.llm.quality import fit_ranker, judge, preferences_from_labels, quantile_cut
+from tradewind.llm.quality import fit_ranker, preferences_from_labels, quantile_cut, with_scores
 
 LABELS = "doc_id bigint, quality int"
 SPOILERS = [str.upper, lambda text: text.replace(" ", "$$ "), lambda text: (text.split()[0] + " ") * 70]
@@ -21,7 +21,7 @@ def test_junk_is_rejected_in_unlabelled_documents_too(spark):
     corpus = documents(spark, docs + odd_docs())
 
     rated = fit_ranker(corpus, preferences_from_labels(frame(spark, LABELS, labels), 2000)).rate(corpus)
-    result = judge(rated, quantile_cut(rated)).toArrow().to_pylist()
+    result = with_scores(rated, quantile_cut(rated)).toArrow().to_pylist()
     unseen = [row["predicted"] == (row["doc_id"] % 4 > 0) for row in result if row["doc_id"] in range(200, 401)]
     assert len(unseen) == 201 and sum(unseen) >= 199 and unseen[-1]
     assert len(result) == len(docs + odd_docs())
@@ -41,11 +41,11 @@ def test_graded_preferences_give_a_graded_ranking(spark):
 @pytest.mark.parametrize(("share", "kept"), [(0, 10), (0.2, 8), (0.3, 8), (0.5, 5), (0.9, 1), (1, 0), (None, 8)])
 def test_cut_is_the_exact_quantile_and_ties_stay(spark, share, kept):
     rated = frame(spark, "strength double", [(float(value),) for value in (-20, -9, 7, 7, 7, 8, 9, 10, 11, 12)])
-    assert judge(rated, quantile_cut(rated, share)).where("predicted = 1").count() == kept
+    assert with_scores(rated, quantile_cut(rated, share)).where("predicted = 1").count() == kept
 
 
 def test_without_labels_of_both_kinds_nothing_is_rejected(spark):
     docs = frame(spark, DOCS, [(1, "$$$"), (2, None)])
     ranker = fit_ranker(docs, preferences_from_labels(frame(spark, LABELS, [(1, 1)]), 10))
     for rated, expected in ((ranker.rate(docs), [(1,), (1,)]), (ranker.rate(documents(spark, [])), [])):
-        assert rows_of(judge(rated, quantile_cut(rated)).select("predicted")) == expected
+        assert rows_of(with_scores(rated, quantile_cut(rated)).select("predicted")) == expected

@@ -95,9 +95,12 @@ def quantile_cut(rated: DataFrame, reject_share: float | None = None) -> float:
     return float(np.clip(0, below + 0.5 / _STEPS_PER_UNIT, above - 0.5 / _STEPS_PER_UNIT))
 
 
-def judge(rated: DataFrame, cut: float, passing_score: float = PASSING_SCORE) -> DataFrame:
-    """Add `score`, the logistic of the strength, shifted to `passing_score` at the cut, and `predicted`: 1 to keep."""
-    score = 1 / (1 + F.exp(cut - F.col("strength") - math.log(passing_score / (1 - passing_score))))
+def with_scores(rated: DataFrame, cut: float, passing_score: float = PASSING_SCORE) -> DataFrame:
+    """Add a `score` from 0 to 1 that is `passing_score` at the cut, and `predicted`: 1 for the documents to keep.
+
+    The score is a logistic of half the strength, which keeps even the strongest documents apart in a double.
+    """
+    score = 1 / (1 + F.exp((cut - F.col("strength")) / 2 - math.log(passing_score / (1 - passing_score))))
     return rated.withColumns({"score": score, "predicted": (score >= passing_score).cast("int")})
 
 
@@ -113,37 +116,39 @@ def _ramps(features: np.ndarray, knots: np.ndarray) -> np.ndarray:
 
 
 def _fit(features: np.ndarray, winners: np.ndarray, losers: np.ndarray, penalty: float) -> Ranker:
-    """Minimise the mean logistic loss of the pairs' feature differences, plus a ridge penalty, by Newton's method."""
+    """Fit the weights to the pairs' feature differences.
+
+    Pairs fix only the order, not where good ends and bad begins. So the strengths are then shifted, and stretched if
+    the two sides lie well apart, until they are the log odds of belonging to the winners.
+    """
     knots = np.linspace(*np.quantile(features, [0.001, 0.999], axis=0), 7)
     ramps = _ramps(features, knots)
-    differences, weights = ramps[winners] - ramps[losers], np.zeros(ramps.shape[1])
+    weights = _least_logistic_loss(ramps[winners] - ramps[losers], penalty)
+
+    strengths = ramps @ weights
+    middle = (strengths[winners].mean() + strengths[losers].mean()) / 2
+    placed = np.column_stack([strengths - middle, np.ones(len(strengths))])
+    sides = np.vstack([placed[np.unique(winners)], -placed[np.unique(losers)]])
+    stretch, shift = _least_logistic_loss(sides, penalty / 100)
+    stretch = max(stretch, 1)
+    return Ranker(knots, stretch * weights, float(shift - stretch * middle))
+
+
+def _least_logistic_loss(rows: np.ndarray, penalty: float) -> np.ndarray:
+    """The weights under which the rows most likely all score above 0, given a ridge penalty, by Newton's method."""
+    weights = np.zeros(rows.shape[1])
 
     def loss(trial: np.ndarray) -> float:
-        return np.logaddexp(0, -differences @ trial).mean() + penalty / 2 * trial @ trial
+        return np.logaddexp(0, -(rows @ trial)).mean() + penalty / 2 * trial @ trial
 
     for _ in range(50):
-        upsets = _logistic(-differences @ weights)
-        gradient = penalty * weights - upsets @ differences / len(upsets)
-        curvature = (differences.T * (upsets * (1 - upsets))) @ differences / len(upsets)
+        upsets = _logistic(-(rows @ weights))
+        gradient = penalty * weights - upsets @ rows / len(rows)
+        curvature = (rows.T * (upsets * (1 - upsets))) @ rows / len(rows)
         step = np.linalg.solve(curvature + penalty * np.eye(len(weights)), gradient)
         if gradient @ step < 1e-12:
             break
         while loss(weights - step) > loss(weights):
             step /= 2
         weights = weights - step
-
-    strengths = ramps @ weights
-    return Ranker(knots, weights, _even_odds(strengths[np.unique(winners)], strengths[np.unique(losers)]))
-
-
-def _even_odds(winners: np.ndarray, losers: np.ndarray) -> float:
-    """Pairs fix strengths only up to a shift. This one makes as many winners expected below 0 as losers above."""
-    high = np.abs(np.concatenate([winners, losers])).max() + 20
-    low = -high
-    for _ in range(60):
-        shift = (low + high) / 2
-        if _logistic(-winners - shift).sum() > _logistic(losers + shift).sum():
-            low = shift
-        else:
-            high = shift
-    return float(shift)
+    return weights

@@ -14,7 +14,7 @@ from tradewind.llm.minmax import Similarity
 from tradewind.llm.mixing import plan_mix, weights_in_turn
 from tradewind.llm.near_duplicates import near_duplicate_groups
 from tradewind.llm.personal_data import COMMON_KINDS, find_personal_data
-from tradewind.llm.quality import judge, quantile_cut
+from tradewind.llm.quality import quantile_cut, with_scores
 from tradewind.llm.search import quantised, top_k
 from tradewind.llm.substrings import remove_repeated_passages
 from tradewind.llm.words import SPACE
@@ -57,7 +57,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, and whether it passes; the held-out rows show how well the labels are learned."""
     rated = settle(learn_quality(spark, data_dir).rate(_texts(spark, data_dir)).drop("text"))
-    return judge(rated, quantile_cut(rated)).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+    scored = with_scores(rated, quantile_cut(rated))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
