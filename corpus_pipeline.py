@@ -18,7 +18,7 @@ from tradewind.llm.lines import drop_common_lines
 from tradewind.llm.minmax import Similarity
 from tradewind.llm.mixing import emit_copies, plan_mix, weights_in_turn
 from tradewind.llm.near_duplicates import drop_near_duplicates
-from tradewind.llm.quality import judge, quantile_cut
+from tradewind.llm.quality import quantile_cut, with_scores
 from tradewind.llm.words import WORD
 from tradewind.runtime import shared_folder
 
@@ -35,7 +35,7 @@ def _unwrapped(rows: DataFrame) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents below the quality cut. Null texts are rated as empty; without labels all documents stay."""
     rated = learn_quality(spark, sf_dir).rate(_wrapped(docs))
-    return _unwrapped(judge(rated, quantile_cut(rated)).where("predicted = 1"))
+    return _unwrapped(with_scores(rated, quantile_cut(rated)).where("predicted = 1"))
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
