@@ -7,6 +7,7 @@ from tradewind.llm.quality import Ranker, fit_ranker, preferences_from_labels
 from tradewind.sources import storage
 
 _FOLDS = 5
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,8 +15,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Rows read from Parquet, dealt out if their files have too few row groups to occupy the cores."""
+    """Rows read from Parquet, dealt out if their files have too few row groups to occupy the cores.
+
+    Unless the session chooses its own size, Arrow batches are also set to 2 MB: with ten thousand whole texts at a
+    time, every core would keep taking and releasing hundreds of megabytes, in the JVM and in Python.
+    """
     spark = rows.sparkSession
+    spark.conf.set(_ARROW_BATCH_BYTES, spark.conf.get(_ARROW_BATCH_BYTES, "2m"))
     cores, files = spark.sparkContext.defaultParallelism, rows.inputFiles()
     too_few = 0 < 2 * len(files) <= cores and 2 * sum(storage.row_groups(spark, file) for file in files) <= cores
     return rows.repartition(cores) if too_few else rows
