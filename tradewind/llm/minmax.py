@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
 from tradewind.llm.frames import Texts
 from tradewind.llm.words import Words, combine
@@ -36,12 +37,14 @@ class Similarity:
 
     def shingle_sets(self, texts: Texts) -> list[np.ndarray]:
         """Each text's distinct shingles as 64-bit hashes, with A-Z lower-cased. A shorter text is one shingle."""
-        width, split = self.shingle_words, (text.lower().split() for text in texts)
-        words = Words.of(own + [b""] * (width - len(own)) if 0 < len(own) < width else own for own in split)
+        width, words = self.shingle_words, Words.of([text.lower() for text in texts])
         keys, sets = words.window_keys(width), []
         for start, end in pairwise(words.bounds.tolist()):
-            own = np.sort(keys[start : max(start, end - width + 1)])
-            sets.append(np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]]))
+            if end - start >= width:
+                own = np.sort(keys[start : end - width + 1])
+                sets.append(np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]]))
+            else:
+                sets.append(np.array([xxh3_64_intdigest(words.hashes[start:end])] if end > start else [], np.uint64))
         return sets
 
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:

@@ -143,7 +143,7 @@ class _Pieces:
 
 def _in_order(rows: pa.Table) -> tuple[pa.Table, Words]:
     rows = rows.sort_by([("rank", "ascending"), ("tie", "ascending")])
-    return rows, Words.of(map(bytes.split, as_bytes(rows["text"])))
+    return rows, Words.of(as_bytes(rows["text"]))
 
 
 def _occurs_twice(keys: np.ndarray, _: np.ndarray) -> np.ndarray:

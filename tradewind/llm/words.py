@@ -1,6 +1,6 @@
 """Hashing words and runs of words. A word is a run of anything but ASCII white space, as for `bytes.split`."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -9,6 +9,8 @@ from xxhash import xxh3_64_intdigest
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each ordered pair of hashes. The multipliers are those of SplitMix64."""
@@ -27,9 +29,24 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, texts: Iterable[list[bytes]]) -> "Words":
-        hashed = [np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)) for words in texts]
-        return cls(np.concatenate([np.empty(0, np.uint64), *hashed]), np.cumsum([0, *map(len, hashed)]))
+    def of(cls, texts: Sequence[bytes]) -> "Words":
+        """Hash all words side by side, eight bytes at a time. Only those of over 32 bytes are hashed one by one."""
+        data = b" ".join([b"", *texts, b" " * 8])
+        codes = np.frombuffer(data, np.uint8)
+        is_space = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+        starts = np.flatnonzero(is_space[:-1] > is_space[1:]) + 1
+        lengths = np.flatnonzero(is_space[:-1] < is_space[1:]) + 1 - starts
+
+        eight_from = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+        hashes = combine(lengths.view(np.uint64), eight_from[starts] & _FIRST_BYTES.take(lengths, mode="clip"))
+        longer = np.flatnonzero(lengths > 8)
+        for done in (8, 16, 24):
+            left = lengths[longer] - done
+            chunks = eight_from[starts[longer] + done] & _FIRST_BYTES.take(left, mode="clip")
+            hashes[longer] = combine(hashes[longer], chunks)
+            longer = longer[left > 8]
+        hashes[longer] = [xxh3_64_intdigest(data[at : at + size]) for at, size in zip(starts[longer], lengths[longer])]
+        return cls(hashes, np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)])))
 
     def owners(self) -> np.ndarray:
         """The number of the text that each position lies in."""
