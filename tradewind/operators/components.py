@@ -3,16 +3,18 @@
 Each pass sorts the links by node across the cluster, and every task merges what its share of them connects. Nodes
 that several tasks saw tie those tasks' results together, which gives the next pass a much smaller graph. A hub's links
 are split over many tasks like any other range, and random roots keep long chains from needing many passes.
+Once the links that are left fit the memory allowed to one task, a last contraction needs no shuffle.
 """
 
 from collections.abc import Iterator
-from itertools import batched, count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradewind.operators.joins import Dimension
 from tradewind.runtime import settle, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -26,26 +28,30 @@ def connected_components(links: DataFrame, batches_per_contraction: int = BATCHE
     A task holds at most `batches_per_contraction` Arrow batches of links in memory.
     """
     node_type = dict(links.dtypes)["a"]
+    batch_rows = int(links.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
 
-    def merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for share in batched(batches, batches_per_contraction):
-            yield _local_roots(pa.Table.from_batches(share))
+    def contracted(pairs: DataFrame, seed: int, batches_at_once: int | None) -> DataFrame:
+        def merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            while share := list(islice(batches, batches_at_once)):
+                yield _local_roots(pa.Table.from_batches(share))
+
+        ranked = pairs.select("a", "b", *[F.xxhash64(end, F.lit(seed)).alias(f"rank_{end}") for end in "ab"])
+        return ranked.mapInArrow(merge_locally, f"node {node_type}, root {node_type}")
 
     links, labellings = settle(links.select("a", "b").distinct()), []
     for seed in count():
+        if links.count() <= batches_per_contraction * batch_rows:
+            labellings.append(settle(contracted(links.coalesce(1), seed, None).toDF("node", "component")))
+            break
         both_ways = links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))").orderBy("a", "b")
-        ranked = both_ways.select("a", "b", *[F.xxhash64(end, F.lit(seed)).alias(f"rank_{end}") for end in "ab"])
-        roots = ranked.mapInArrow(merge_locally, f"node {node_type}, root {node_type}")
+        roots = contracted(both_ways, seed, batches_per_contraction)
         roots = settle(roots.withColumn("component", F.min("root").over(Window.partitionBy("node"))).distinct())
         labellings.append(roots.where("root = component").select("node", "component"))
-        links = roots.where("root != component").selectExpr("root AS a", "component AS b")
-        if links.isEmpty():
-            break
-        links = links.distinct()
+        links = roots.where("root != component").selectExpr("root AS a", "component AS b").distinct()
 
     labels = labellings.pop()
     for finer in reversed(labellings):
-        joined = finer.join(labels.toDF("component", "merged_into"), "component", "left")
+        joined = Dimension(labels.toDF("component", "merged_into"), ["component"]).attach(finer, "left")
         labels = joined.select("node", F.coalesce("merged_into", "component").alias("component"))
     return labels
 
