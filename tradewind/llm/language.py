@@ -8,18 +8,20 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewind.llm.frames import Texts, text_function, with_fields
 from tradewind.llm.gru import PAD, Network
+from tradewind.runtime import settle
 
 UNDETERMINED = "und"
 DOCS_PER_LANGUAGE = 2_000
+EXCERPT_BYTES = 1024
 MAX_LANGUAGES = 200
 WINDOW_BYTES = 96
 
-_EXCERPT_BYTES = 1024
 _TRAINING_WINDOWS = 48
 _WINDOWS_AT_ONCE = 512
 
@@ -59,30 +61,43 @@ class LanguageIdentifier:
 
 
 def fit_identifier(
-    docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE, units: int = 16, steps: int = 200, seed: int = 0
+    docs: DataFrame,
+    docs_per_language: int = DOCS_PER_LANGUAGE,
+    excerpt_bytes: int = EXCERPT_BYTES,
+    units: int = 16,
+    steps: int = 200,
+    seed: int = 0,
 ) -> LanguageIdentifier:
     """Train on `text` and `lang`, ignoring rows without a language or without a letter.
 
     The sample is bounded: at most `docs_per_language` documents of each of up to `MAX_LANGUAGES` languages, chosen by
-    hash, and of each one kilobyte from a place that the hash picks.
+    hash, and of each `excerpt_bytes` from a place that the hash picks.
     """
-    labelled = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    draw, data = F.xxhash64("text", F.lit(seed)), F.col("text").cast("binary")
-    start = F.pmod(draw, F.greatest(F.length(data) - _EXCERPT_BYTES, F.lit(0)) + 1).cast("int") + 1
-    excerpts = labelled.select("lang", draw.alias("draw"), F.substring(data, start, _EXCERPT_BYTES).alias("excerpt"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    sample = excerpts.withColumn("place", place).where(F.col("place") <= docs_per_language)
-    sample = sample.select("lang", "excerpt").limit(MAX_LANGUAGES * docs_per_language + 1).toArrow()
-    by_language = sample.group_by("lang").aggregate([("excerpt", "list")]).sort_by("lang")
-    if by_language.num_rows > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} different values.")
-
+    sample = _sample(docs, docs_per_language, excerpt_bytes, seed)
+    by_language = sample.group_by("lang").aggregate([("excerpt", "list")])
+    excerpts = dict(sorted(zip(by_language["lang"].to_pylist(), by_language["excerpt_list"].to_pylist())))
     random = np.random.default_rng(seed)
-    network = Network.random(units, by_language.num_rows, random)
-    if by_language.num_rows:
-        streams = [b"\n".join(sorted(excerpts)) + b"\n" for excerpts in by_language["excerpt_list"].to_pylist()]
+    network = Network.random(units, len(excerpts), random)
+    if excerpts:
+        streams = [b"\n".join(sorted(own)) + b"\n" for own in excerpts.values()]
         network = network.trained(_batches(streams, random), steps)
-    return LanguageIdentifier(by_language["lang"].to_pylist(), network)
+    return LanguageIdentifier(list(excerpts), network)
+
+
+def _sample(docs: DataFrame, docs_per_language: int, excerpt_bytes: int, seed: int) -> pa.Table:
+    """Each language is thinned to about twice its share before the shuffle, so that none is a hot key."""
+    draw, data = F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 1), F.col("text").cast("binary")
+    start = (draw % (F.greatest(F.length(data) - excerpt_bytes, F.lit(0)) + 1)).cast("int") + 1
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    excerpts = labelled.select("lang", draw.alias("draw"), F.substring(data, start, excerpt_bytes).alias("excerpt"))
+
+    sizes = settle(excerpts.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
+    if sizes.count() > MAX_LANGUAGES:
+        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} different values.")
+    is_drawn = F.col("draw") / 2.0**63 * F.col("texts") < 2 * docs_per_language
+    thinned = excerpts.join(F.broadcast(sizes), "lang").where(is_drawn).distinct()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    return thinned.withColumn("place", place).where(F.col("place") <= docs_per_language).toArrow()
 
 
 def _has_letter(text: bytes) -> bool:
