@@ -5,8 +5,6 @@ import re
 from collections import defaultdict
 from random import Random
 
-import pytest
-
 from tests.llm import brute_force
 from tests.llm.samples import assert_columns_kept, odd_docs, with_clashing_columns
 from tests.support import assert_rows, frame, plan_of
