@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewind.operators.joins import Dimension
-from tradewind.runtime import settle, ship_with_tasks
+from tradewind.runtime import settle_compactly, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -38,14 +38,15 @@ def connected_components(links: DataFrame, batches_per_contraction: int = BATCHE
         ranked = pairs.select("a", "b", *[F.xxhash64(end, F.lit(seed)).alias(f"rank_{end}") for end in "ab"])
         return ranked.mapInArrow(merge_locally, f"node {node_type}, root {node_type}")
 
-    links, labellings = settle(links.select("a", "b").distinct()), []
+    links, labellings = settle_compactly(links.select("a", "b").distinct()), []
     for seed in count():
         if links.count() <= batches_per_contraction * batch_rows:
-            labellings.append(settle(contracted(links.coalesce(1), seed, None).toDF("node", "component")))
+            labellings.append(settle_compactly(contracted(links.coalesce(1), seed, None).toDF("node", "component")))
             break
         both_ways = links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))").orderBy("a", "b")
         roots = contracted(both_ways, seed, batches_per_contraction)
-        roots = settle(roots.withColumn("component", F.min("root").over(Window.partitionBy("node"))).distinct())
+        component = F.min("root").over(Window.partitionBy("node"))
+        roots = settle_compactly(roots.withColumn("component", component).distinct())
         labellings.append(roots.where("root = component").select("node", "component"))
         links = roots.where("root != component").selectExpr("root AS a", "component AS b").distinct()
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.runtime import settle
+from tradewind.runtime import settle_compactly
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 ROWS_PER_SALT = 2_000_000
@@ -27,7 +27,7 @@ class Dimension:
         broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
         rows_per_salt: int = ROWS_PER_SALT,
     ):
-        self.rows = settle(rows)
+        self.rows = settle_compactly(rows)
         self.keys = list(keys)
         self.rows_per_salt = rows_per_salt
         size = self.rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
@@ -57,7 +57,7 @@ class Dimension:
 
         Counting a fixed number of buckets instead of the keys needs next to no shuffle and bounds the result.
         """
-        counts = settle(facts.groupBy(self._bucket().alias("_bucket")).count())
+        counts = settle_compactly(facts.groupBy(self._bucket().alias("_bucket")).count())
         total = counts.agg(F.sum("count")).first()[0] or 0
         fair_share = max(self.rows_per_salt, 2 * total // _HASH_BUCKETS)
         salts = F.ceil(F.col("count") / fair_share).cast("int")

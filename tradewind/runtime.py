@@ -12,9 +12,13 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewind.sources import storage
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_TASK_BYTES = 4 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
@@ -36,6 +40,15 @@ def settle(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def settle_compactly(rows: DataFrame) -> DataFrame:
+    """`settle` rows whose order does not matter, to be read by no more tasks than their size and the cores call for."""
+    spark, settled = rows.sparkSession, settle(rows)
+    stored, cores = settled._jdf.queryExecution().logical().rdd(), spark.sparkContext.defaultParallelism
+    if stored.getNumPartitions() <= cores:
+        return settled
+    return settled.coalesce(max(cores, storage.size_in_bytes(spark, stored.getCheckpointFile().get()) // _TASK_BYTES))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in the executors' cache for the length of a block that runs several actions on them."""
