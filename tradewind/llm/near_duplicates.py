@@ -22,7 +22,7 @@ from tradewind.llm.frames import as_bytes, group_count, lookup, row_key, text_fu
 from tradewind.llm.minmax import Similarity
 from tradewind.operators.components import connected_components
 from tradewind.operators.joins import Dimension
-from tradewind.runtime import settle, union_all
+from tradewind.runtime import settle_compactly, union_all
 
 BLOCK_DOCS = 200
 
@@ -65,14 +65,14 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, block_docs: int) -> D
     sketch = text_function(similarity.sketches, "n_shingles bigint, buckets array<bigint>")
     keyed = docs.select(row_key(), "text")
     sketched = with_fields(keyed, sketch("text")).withColumn("digest", F.unhex(F.md5("text"))).drop("text")
-    sketched = settle(sketched.withColumn("row_no", F.monotonically_increasing_id()))
+    sketched = settle_compactly(sketched.withColumn("row_no", F.monotonically_increasing_id()))
 
     copies = _where_shared(sketched.where("n_shingles > 0"), "digest", F.min("row_no").alias("node"))
     rows = copies.attach(sketched, "left").withColumn("node", F.coalesce("node", "row_no"))
     groups = _node_groups(rows.where("node = row_no"), keyed, similarity, block_docs)
 
-    rows = lookup(groups, "node").attach(settle(rows.select("row_key", "n_shingles", "node")), "left")
-    rows = settle(rows.select("row_key", "n_shingles", F.coalesce("label", "node").alias("label")))
+    rows = lookup(groups, "node").attach(settle_compactly(rows.select("row_key", "n_shingles", "node")), "left")
+    rows = settle_compactly(rows.select("row_key", "n_shingles", F.coalesce("label", "node").alias("label")))
     first = F.min(F.struct(F.col("row_key.id").isNull(), "row_key"))["row_key"]
     leaders = _where_shared(rows, "label", first.alias("leader"))
     return leaders.attach(rows, "left").withColumn("leader", F.coalesce("leader", "row_key"))
@@ -86,13 +86,13 @@ def _where_shared(rows: DataFrame, key: str, figure: Column) -> Dimension:
 def _node_groups(nodes: DataFrame, docs: DataFrame, similarity: Similarity, block_docs: int) -> DataFrame:
     """A `label` for each `node` that is linked to another; it is one of the nodes of its group."""
     room = (F.greatest(F.col("n_shingles") / _SHINGLES_PER_DOC, F.lit(1)) / block_docs).alias("room")
-    entries = settle(nodes.select("node", "row_key", "n_shingles", "buckets"))
+    entries = settle_compactly(nodes.select("node", "row_key", "n_shingles", "buckets"))
     banded = entries.select("node", F.explode("buckets").alias("bucket"))
     cells = _where_shared(banded, "bucket", F.min("node").alias("cell"))
-    members = settle(cells.attach(banded).select("cell", "node").distinct())
+    members = settle_compactly(cells.attach(banded).select("cell", "node").distinct())
     wanted = entries.join(members, "node", "left_semi").select("node", "row_key", "n_shingles", room)
-    texts = settle(docs.join(wanted, "row_key").dropDuplicates(["row_key"]).drop("row_key"))
-    members = settle(members.join(texts.select("node", "room"), "node"))
+    texts = settle_compactly(docs.join(wanted, "row_key").dropDuplicates(["row_key"]).drop("row_key"))
+    members = settle_compactly(members.join(texts.select("node", "room"), "node"))
 
     crowded = lookup(members.groupBy("cell").agg(F.ceil(F.sum("room")).alias("blocks")).where("blocks > 1"), "cell")
     blocks = F.array(*[_block(2 * F.col("blocks"), draw) for draw in range(2)])
@@ -102,9 +102,9 @@ def _node_groups(nodes: DataFrame, docs: DataFrame, similarity: Similarity, bloc
         return groups
 
     members = crowded.attach(members, "left_semi").join(groups, "node", "left")
-    members = settle(members.withColumn("label", F.coalesce("label", "node")))
-    undecided = _sharing_with_other_groups(texts.join(members.select("node", "label").distinct(), "node"), similarity)
-    undecided = settle(members.join(undecided, "node"))
+    members = settle_compactly(members.withColumn("label", F.coalesce("label", "node")))
+    undecided = _sharing_with_other_groups(members.select("node", "label").distinct(), texts, similarity)
+    undecided = settle_compactly(members.join(undecided, "node"))
     if undecided.isEmpty():
         return groups
     hubs = undecided.groupBy("cell").agg(F.max_by("node", "slack").alias("hub"), F.count_distinct("label").alias("n"))
@@ -112,7 +112,7 @@ def _node_groups(nodes: DataFrame, docs: DataFrame, similarity: Similarity, bloc
     if not hubs.is_empty:
         stars = hubs.attach(undecided).withColumns({"part": F.lit(1), "is_outer": F.expr("node = hub")})
         merges = _linked(_tiles(stars), texts, similarity)
-        groups, undecided = _relabelled(groups, merges).union(merges), settle(_relabelled(undecided, merges))
+        groups, undecided = _relabelled(groups, merges).union(merges), settle_compactly(_relabelled(undecided, merges))
     merges = _linked(_tiles(_open_questions(undecided)), texts, similarity)
     return _relabelled(groups, merges).union(merges).distinct()
 
@@ -135,7 +135,7 @@ def _open_questions(members: DataFrame) -> DataFrame:
     """
     in_fringe, is_outside = F.col("private") > F.col("slack"), F.col("label") != F.col("largest")
     sizes = members.groupBy("cell", "label").agg(F.count_if(~in_fringe).alias("size"))
-    members = settle(_where_shared(sizes, "cell", F.max_by("label", "size").alias("largest")).attach(members))
+    members = settle_compactly(_where_shared(sizes, "cell", F.max_by("label", "size").alias("largest")).attach(members))
 
     rest = members.where(in_fringe == is_outside)
     limits = rest.groupBy("cell").agg(
@@ -177,7 +177,7 @@ def _linked(dealt: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     return connected_components(tiles.applyInArrow(compare, "a bigint, b bigint")).toDF("node", "label")
 
 
-def _sharing_with_other_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _sharing_with_other_groups(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes with so many shingles that also occur under another label that they might be linked with one.
 
     The others of a node's shingles are `private`, and its `slack` is how many private ones a partner may have.
@@ -185,7 +185,7 @@ def _sharing_with_other_groups(texts: DataFrame, similarity: Similarity) -> Data
     shingles = texts.agg(F.sum("n_shingles")).first()[0]
     count = group_count(texts.sparkSession, shingles, _SHINGLES_PER_PIECE)
     piece = F.pmod(F.xxhash64("node"), F.lit(count)).cast("int").alias("piece")
-    pieces = texts.select(piece, "node", "label", "text").repartition("piece").groupBy("piece")
+    pieces = nodes.join(texts, "node").select(piece, "node", "label", "text").repartition("piece").groupBy("piece")
 
     def shingles_of(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         sets = similarity.shingle_sets(as_bytes(rows["text"]))
