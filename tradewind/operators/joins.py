@@ -1,4 +1,4 @@
-"""Joining a large, skewed table with a table that has one row per key."""
+"""Joining a large, skewed table with a table that has one row, or a few, per key."""
 
 from collections.abc import Sequence
 
@@ -14,7 +14,7 @@ _HASH_BUCKETS = 1 << 16
 
 
 class Dimension:
-    """Rows with unique `keys`, computed and measured once so that they can be joined to many frames.
+    """Rows with few to each of their `keys`, computed and measured once so that they can be joined to many frames.
 
     They are broadcast if their measured size allows it. Beyond that the join shuffles, and each hot key of the
     other side is dealt out over as many tasks as its rows need.
@@ -34,11 +34,14 @@ class Dimension:
         self.is_empty = size == 0
         self.is_small = size <= broadcast_limit_bytes
 
-    def attach(self, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """Join `facts` on the keys; `how` is inner, left, left_semi or left_anti."""
+    def attach(self, facts: DataFrame, how: str = "inner", fact_keys: DataFrame | None = None) -> DataFrame:
+        """Join `facts` on the keys; `how` is inner, left, left_semi or left_anti.
+
+        Finding hot keys takes a pass of its own, for which costly facts can offer a cheaper frame of their keys.
+        """
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        hot = self._hot_buckets(facts)
+        hot = self._hot_buckets(facts if fact_keys is None else fact_keys)
 
         def salted(rows: DataFrame, salt: Column) -> DataFrame:
             marked = rows.withColumn("_bucket", self._bucket()).join(F.broadcast(hot), "_bucket", "left")
