@@ -51,7 +51,7 @@ def scan_licenses(
     stated = with_fields(rows.where("is_license_file"), match("row.text"))
     inherited = lookup(_nearest(rows.select("directory").dropna().distinct(), _declared(stated)), "directory")
 
-    rows = inherited.attach(with_fields(rows, match("row.text")), "left")
+    rows = inherited.attach(with_fields(rows, match("row.text")), "left", fact_keys=rows)
     choices = {"license": F.col("own"), "cosine": F.col("own_cosine"), "license_path": F.col("row.path")}
     chosen = {name: F.when(F.col("own").isNotNull(), own).otherwise(F.col(name)) for name, own in choices.items()}
     return unpacked(rows.withColumns(chosen), *chosen)
