@@ -28,13 +28,17 @@ Rows = DataFrame | pa.Table | Iterable[Iterable]
 
 
 def start_session(folder: str) -> SparkSession:
-    """A local session in a zone with daylight saving, so that any dependence on the session time zone shows."""
+    """A local session in a zone with daylight saving, so that any dependence on the session time zone shows.
+
+    The tests run thousands of tiny jobs, for which the JVM's optimising compiler costs more than it gains.
+    """
     return (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", folder)
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
