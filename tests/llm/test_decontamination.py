@@ -7,13 +7,13 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.samples import DOCS, assert_columns_kept, documents, fields, odd_docs, prose
 from tests.support import assert_rows, frame, plan_of
-from tradewind.llm.decontamination import AUTOMATON_STATES, find_benchmark_passages
+from tradewind.llm.decontamination import find_benchmark_passages, screen
 
 ITEMS = "item_id bigint, text string"
 
 
-@pytest.mark.parametrize("states", [AUTOMATON_STATES, 10_000])
-def test_hits_match_brute_force_also_with_a_divided_benchmark(spark, states):
+@pytest.mark.parametrize("sizes", [{}, {"automaton_states": 10_000}, {"automaton_states": 7_000, "screen_windows": 99}])
+def test_hits_match_brute_force_also_with_a_divided_benchmark(spark, sizes):
     random = Random(3)
     items = [(number, prose(random, random.randint(8, 40))) for number in range(12)]
     items += [(100, items[0][1]), (20, "Déjà vu"), (21, None), (22, "?!"), (None, "no id here"), items[1], (2, "x y")]
@@ -26,11 +26,26 @@ def test_hits_match_brute_force_also_with_a_divided_benchmark(spark, states):
     docs = [(number, random.choice([str, str.upper])(leak() + " " + leak())) for number in range(60)]
     docs += [(60, "déjà VU, DÉJÀ vu, déjà vus"), (61, "No id here"), *odd_docs()]
     benchmark = frame(spark, ITEMS, items)
-    result = find_benchmark_passages(documents(spark, docs), benchmark, automaton_states=states).toArrow().to_pylist()
+    result = find_benchmark_passages(documents(spark, docs), benchmark, **sizes).toArrow().to_pylist()
     assert_rows(fields(result, "doc_id", "n_words", "n_hit", "item_ids"), brute_force.benchmark_hits(docs, items, 10))
     assert_columns_kept(result, "n_words", "n_hit", "spans")
 
 
+def test_the_screen_passes_only_documents_with_a_window(spark):
+    random = Random(4)
+    items = [(1, prose(random, 30)), (2, "Forty two"), (3, "?")]
+    words = items[0][1].upper().split()
+    docs = [(number, prose(random, 50)) for number in range(100)] + odd_docs()
+    docs += [(100, " ".join(words[5:15])), (101, " ".join(words[5:14])), (102, words[14]), (103, "It is forty-two.")]
+    assert_rows(screen(frame(spark, DOCS, docs), frame(spark, "id int, field string", items), 10), [docs[-4], docs[-1]])
+
+
+def test_a_divided_benchmark_without_words_gives_no_hits(spark):
+    benchmark = frame(spark, ITEMS, [(1, "?!"), (2, "")])
+    found = find_benchmark_passages(frame(spark, DOCS, [(1, "a b")]), benchmark, automaton_states=40)
+    assert_rows(found, [(1, "a b", 2, 0, [], [])])
+
+
 def test_spans_point_into_the_original_text_and_need_no_shuffle(spark):
     text = "𝔘é — WHAT is...\n two  plus two? No idea. The answer: is Four!"
     item = ("q", "what is two plus two", "is four")

@@ -2,11 +2,15 @@
 
 Items and documents are normalised alike: A-Z are lower-cased, and whatever ASCII is neither letter nor digit separates
 words. The automaton holds every window of the normalised items, so each text is read once however many items there are.
+
+A benchmark too large for one automaton is divided. A window takes kilobytes in an automaton but eight bytes as a hash,
+so the hashes then screen the corpus first, and only the documents that hold one are read again for every part.
 """
 
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import repeat
 
 import ahocorasick
@@ -15,11 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.llm.frames import Texts, row_key, text_function, unpacked, with_fields
-from tradewind.llm.words import merged_ranges
+from tradewind.llm.words import Words, merged_ranges
 from tradewind.runtime import settle, union_all
 
 WINDOW_WORDS = 10
 AUTOMATON_STATES = 4_000_000
+SCREEN_WINDOWS = 8_000_000
 
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 _NORMAL_BYTES = bytes(byte if _WORD.match(chr(byte)) else 0x20 for byte in range(256)).lower()
@@ -33,6 +38,7 @@ def find_benchmark_passages(
     fields: Sequence[str] = ("text",),
     window: int = WINDOW_WORDS,
     automaton_states: int = AUTOMATON_STATES,
+    screen_windows: int = SCREEN_WINDOWS,
 ) -> DataFrame:
     """Add `n_words`, `n_hit`, `item_ids` and `spans` to `docs`. A word is hit if it lies in any window of an item.
 
@@ -42,19 +48,20 @@ def find_benchmark_passages(
     text. Null and empty texts have no words, on either side, and every document row is judged on its own.
 
     The benchmark's size is measured first. If its windows need more than `automaton_states` states, at about 50 bytes
-    each, it is divided and the corpus is read once for each part; the results are the same.
+    each, it is divided, at the cost of one more pass over the corpus per `screen_windows`. The results are the same.
     """
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
     items = benchmark.select(item_id, F.explode(F.array(*fields)).alias("field")).where("field IS NOT NULL")
     states = window * (items.agg(F.sum(F.octet_length("field") + F.octet_length("item_id") + 2)).first()[0] or 0)
-    count = max(1, -(-states // automaton_states))
-    *others, last = (items.where(F.pmod(F.xxhash64("item_id", "field"), F.lit(count)) == n) for n in range(count))
+    *others, last = _divided(items, states, automaton_states)
     if not others:
         return with_fields(docs, _scanned(last, window, "text"))
 
+    suspects = settle(screen(docs.select(row_key(), "text"), items.select("field"), window, screen_windows))
+
     def hits(part: DataFrame) -> DataFrame:
-        found = with_fields(docs.select(row_key(), "text"), _scanned(part, window, "text"))
-        return settle(found.where("n_hit > 0").select("row_key", "item_ids", "spans").distinct())
+        found = with_fields(suspects, _scanned(part, window, "text"))
+        return settle(found.where("n_hit > 0").select("row_key", "item_ids", "spans"))
 
     gathered = F.struct(*[F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "spans")])
     earlier = union_all(map(hits, others)).groupBy("row_key").agg(gathered.alias("earlier"))
@@ -63,6 +70,45 @@ def find_benchmark_passages(
     return unpacked(rows, "n_words", "n_hit", "item_ids", "spans")
 
 
+def screen(docs: DataFrame, items: DataFrame, window: int, screen_windows: int = SCREEN_WINDOWS) -> DataFrame:
+    """The distinct rows of `docs` whose `text` holds the hash of a window of any item's `field`.
+
+    No document with a hit is missed. The hashes are counted, and broadcast about `screen_windows` at a time.
+    """
+    hashed = with_fields(items, text_function(partial(_window_keys, window), "words int, keys array<bigint>")("field"))
+    windows = settle(hashed.select("words", F.explode("keys").alias("key")).distinct())
+    return union_all(_holding(docs, part) for part in _divided(windows, windows.count(), screen_windows)).distinct()
+
+
+def _divided(rows: DataFrame, size: int, size_per_part: int) -> list[DataFrame]:
+    count = max(1, -(-size // size_per_part))
+    return [rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(count)) == number) for number in range(count)]
+
+
+def _window_keys(window: int, texts: Texts) -> Iterator[tuple[int, np.ndarray]]:
+    for text in texts:
+        words = Words.of([text.translate(_NORMAL_BYTES)])
+        length = min(window, len(words.hashes))
+        yield length, words.window_keys(length).view(np.int64)
+
+
+def _holding(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    collected = windows.toArrow()
+    lengths = collected["words"].unique().to_pylist()
+    known = docs.sparkSession.sparkContext.broadcast(np.sort(collected["key"].to_numpy()))
+
+    def holds_any(texts: Texts) -> np.ndarray:
+        words, holds = Words.of([text.translate(_NORMAL_BYTES) for text in texts]), np.zeros(len(texts), bool)
+        for length in lengths:
+            starts = words.window_starts(length)
+            keys = words.window_keys(length)[starts].view(np.int64)
+            is_known = known.value.take(np.searchsorted(known.value, keys), mode="clip") == keys
+            holds[words.owners()[starts[is_known]]] = True
+        return holds
+
+    return docs.where(text_function(holds_any, "boolean")("text"))
+
+
 def _scanned(items: DataFrame, window: int, *columns: str) -> Column:
     """The findings of some items in a text column, merged with those of other items if a second column has them."""
     fields = items.select("item_id", F.col("field").cast("binary")).collect()
