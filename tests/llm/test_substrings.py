@@ -5,8 +5,9 @@ from random import Random
 import pytest
 
 from tests.llm import brute_force
-from tests.llm.samples import DOCS, assert_columns_kept, documents, odd_docs
+from tests.llm.samples import DOCS, assert_columns_kept, documents, odd_docs, prose
 from tests.support import assert_rows, frame, plan_of
+from tradewind.llm import substrings
 from tradewind.llm.substrings import longest_repeats, remove_repeated_passages
 
 
@@ -49,3 +50,14 @@ def test_doubling_goes_on_until_nothing_survives(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
+
+
+def test_a_row_that_is_repeated_very_often_overfills_no_piece(spark):
+    random = Random(6)
+    text = prose(random, 40)
+    docs = [(number, prose(random, 40)) for number in range(200)] + [(7, text)] * 150 + [(None, "too short")] * 150
+    docs += [(7, f"{prose(random, 3)} {text}"), (9, text)]
+    rows = frame(spark, DOCS, docs)
+    pieces = substrings._Pieces(rows, piece_bytes=8_000).rows.groupBy("piece").count()
+    assert max(row["count"] for row in pieces.collect()) < 50
+    assert_rows(remove_repeated_passages(rows, piece_bytes=8_000), remove_repeated_passages(rows).toArrow())

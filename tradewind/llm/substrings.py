@@ -17,13 +17,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tradewind.llm import shards
-from tradewind.llm.frames import as_bytes, group_count, unpacked
+from tradewind.llm.frames import as_bytes, group_count, lookup, unpacked
 from tradewind.llm.words import WORD, Words, merged_ranges
 from tradewind.runtime import settle, union_all
 
@@ -86,18 +86,31 @@ class _Pieces:
     """Documents dealt into pieces by ranges of a hash, so that the order of pieces also breaks ties between ids."""
 
     def __init__(self, docs: DataFrame, piece_bytes: int, settled: bool = False):
-        size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0]
-        self.count = group_count(docs.sparkSession, size, piece_bytes)
         tie = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
+        alike = docs.groupBy(tie).agg(F.sum(_row_bytes()).alias("bytes"), _repeated_bytes().alias("repeated"))
+        size, most_repeated = alike.agg(F.sum("bytes"), F.max("repeated")).first()
+        self.count = group_count(docs.sparkSession, size, piece_bytes)
         rows = docs.select(
             F.shiftright(F.shiftright(tie, 32) * self.count, 31).cast("int").alias("piece"),
             F.coalesce(F.col("doc_id").cast("bigint"), F.lit(np.iinfo(np.int64).max)).alias("rank"),
             tie.alias("tie"),
             F.col("text").alias("text"),
             F.struct("*").withField("text", F.lit("")).alias("row"),
-        ).repartition("piece")
+        )
+        if (most_repeated or 0) > piece_bytes:
+            rows = self._with_repeats_spread(rows, piece_bytes)
+        rows = rows.repartition("piece")
         self.rows = settle(rows) if settled else rows
 
+    def _with_repeats_spread(self, rows: DataFrame, piece_bytes: int) -> DataFrame:
+        """Where the repeats of a row would overfill its piece, deal them out over further pieces, which lose ties."""
+        numbered = settle(rows.withColumn("row_no", F.monotonically_increasing_id()))
+        alike = numbered.groupBy("tie").agg(F.min("row_no").alias("first_no"), _repeated_bytes().alias("repeated"))
+        marked = lookup(alike.where(F.col("repeated") > piece_bytes), "tie").attach(numbered, "left")
+        further = (self.count + F.pmod(F.xxhash64("row_no"), F.lit(self.count))).cast("int")
+        piece = F.when(F.col("row_no") > F.col("first_no"), further).otherwise(F.col("piece"))
+        return marked.withColumn("piece", piece).select(*rows.columns)
+
     def repeated(self, length: int, halves: _Level | None, dtype: type) -> _Level:
         return _Level(shards.answers(self.candidates(length, halves, dtype), dtype, _occurs_twice), length, dtype)
 
@@ -141,6 +154,15 @@ class _Pieces:
         return unpacked(finished, *fields.names)
 
 
+def _row_bytes() -> Column:
+    return F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
+
+
+def _repeated_bytes() -> Column:
+    """The size of a group of equal rows without its first."""
+    return F.sum(_row_bytes()) - F.max(_row_bytes())
+
+
 def _in_order(rows: pa.Table) -> tuple[pa.Table, Words]:
     rows = rows.sort_by([("rank", "ascending"), ("tie", "ascending")])
     return rows, Words.of(as_bytes(rows["text"]))
