@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.samples import DOCS, assert_columns_kept, documents, fields, odd_docs, prose
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of
 from tradewind.llm import near_duplicates
 from tradewind.llm.minmax import Similarity
 from tradewind.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -74,5 +74,13 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_columns_kept(result)
 
 
+def test_repeated_rows_are_thinned_out_before_they_are_shuffled(spark):
+    text = prose(Random(5), 100)
+    docs = [(None, text)] * 300 + [(7, text + " more")] * 300 + [(None, "another text")] * 300
+    kept = drop_near_duplicates(frame(spark, DOCS, docs))
+    assert_rows(kept, [(7, text + " more"), (None, "another text")])
+    assert "row_number(), 1, Partial" in plan_of(kept)
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []

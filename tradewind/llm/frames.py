@@ -57,6 +57,11 @@ def lookup(rows: DataFrame, *keys: str) -> Dimension:
     return Dimension(rows, keys, max(broadcast_limit(rows.sparkSession), 0))
 
 
+def where_shared(rows: DataFrame, key: str, *figures: Column) -> Dimension:
+    """Each key that several rows have, with any aggregates, ready to be joined back however many rows that are."""
+    return lookup(rows.groupBy(key).agg(*figures, F.count("*").alias("n")).where("n > 1").drop("n"), key)
+
+
 def group_count(spark: SparkSession, total: int | None, per_group: int) -> int:
     """How many groups keep each within `per_group` of `total` and give every shuffle partition some work."""
     return max(-(-(total or 0) // per_group), int(spark.conf.get("spark.sql.shuffle.partitions")))

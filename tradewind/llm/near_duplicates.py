@@ -18,10 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewind.llm import shards
-from tradewind.llm.frames import as_bytes, group_count, lookup, row_key, text_function, with_fields
+from tradewind.llm.frames import as_bytes, group_count, lookup, row_key, text_function, where_shared, with_fields
 from tradewind.llm.minmax import Similarity
 from tradewind.operators.components import connected_components
-from tradewind.operators.joins import Dimension
 from tradewind.runtime import settle_compactly, union_all
 
 BLOCK_DOCS = 200
@@ -54,10 +53,9 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_docs: int = BLOCK_DOCS
 ) -> DataFrame:
     """Keep exactly one row of each group of `near_duplicate_groups`, also where the leading row is repeated."""
-    leaders = _grouped_rows(docs, similarity, block_docs).where("row_key = leader").select("row_key")
-    rows = docs.select(F.struct("*").alias("row"), row_key()).join(leaders, "row_key", "left_semi")
-    repeat = F.row_number().over(Window.partitionBy("row_key").orderBy(F.to_json(F.col("row").dropFields("text"))))
-    return rows.withColumn("repeat", repeat).where("repeat = 1").select("row.*")
+    grouped, rows = _grouped_rows(docs, similarity, block_docs), docs.select(F.struct("*").alias("row"), row_key())
+    rows = _once_each(rows, grouped, F.to_json(F.col("row").dropFields("text")))
+    return rows.join(grouped.where("row_key = leader"), "row_key", "left_semi").select("row.*")
 
 
 def _grouped_rows(docs: DataFrame, similarity: Similarity, block_docs: int) -> DataFrame:
@@ -67,20 +65,25 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, block_docs: int) -> D
     sketched = with_fields(keyed, sketch("text")).withColumn("digest", F.unhex(F.md5("text"))).drop("text")
     sketched = settle_compactly(sketched.withColumn("row_no", F.monotonically_increasing_id()))
 
-    copies = _where_shared(sketched.where("n_shingles > 0"), "digest", F.min("row_no").alias("node"))
+    copies = where_shared(sketched.where("n_shingles > 0"), "digest", F.min("row_no").alias("node"))
     rows = copies.attach(sketched, "left").withColumn("node", F.coalesce("node", "row_no"))
-    groups = _node_groups(rows.where("node = row_no"), keyed, similarity, block_docs)
+    groups = _node_groups(rows.where("node = row_no"), _once_each(keyed, sketched, "text"), similarity, block_docs)
 
     rows = lookup(groups, "node").attach(settle_compactly(rows.select("row_key", "n_shingles", "node")), "left")
     rows = settle_compactly(rows.select("row_key", "n_shingles", F.coalesce("label", "node").alias("label")))
     first = F.min(F.struct(F.col("row_key.id").isNull(), "row_key"))["row_key"]
-    leaders = _where_shared(rows, "label", first.alias("leader"))
+    leaders = where_shared(rows, "label", first.alias("leader"))
     return leaders.attach(rows, "left").withColumn("leader", F.coalesce("leader", "row_key"))
 
 
-def _where_shared(rows: DataFrame, key: str, figure: Column) -> Dimension:
-    """An aggregate for each key that several rows have, ready to be joined back however many rows that are."""
-    return lookup(rows.groupBy(key).agg(figure, F.count("*").alias("n")).where("n > 1").drop("n"), key)
+def _once_each(rows: DataFrame, row_keys: DataFrame, order: Column | str) -> DataFrame:
+    """The first row of each `row_key`. Only the repeated rows are shuffled, after each task has kept one of a kind."""
+    repeated = where_shared(row_keys, "row_key")
+    if repeated.is_empty:
+        return rows
+    single, repeats = (repeated.attach(rows, how, fact_keys=row_keys) for how in ("left_anti", "left_semi"))
+    repeats = repeats.withColumn("repeat", F.row_number().over(Window.partitionBy("row_key").orderBy(order)))
+    return single.unionByName(repeats.where("repeat = 1").drop("repeat"))
 
 
 def _node_groups(nodes: DataFrame, docs: DataFrame, similarity: Similarity, block_docs: int) -> DataFrame:
@@ -88,10 +91,10 @@ def _node_groups(nodes: DataFrame, docs: DataFrame, similarity: Similarity, bloc
     room = (F.greatest(F.col("n_shingles") / _SHINGLES_PER_DOC, F.lit(1)) / block_docs).alias("room")
     entries = settle_compactly(nodes.select("node", "row_key", "n_shingles", "buckets"))
     banded = entries.select("node", F.explode("buckets").alias("bucket"))
-    cells = _where_shared(banded, "bucket", F.min("node").alias("cell"))
+    cells = where_shared(banded, "bucket", F.min("node").alias("cell"))
     members = settle_compactly(cells.attach(banded).select("cell", "node").distinct())
     wanted = entries.join(members, "node", "left_semi").select("node", "row_key", "n_shingles", room)
-    texts = settle_compactly(docs.join(wanted, "row_key").dropDuplicates(["row_key"]).drop("row_key"))
+    texts = settle_compactly(docs.join(wanted, "row_key").drop("row_key"))
     members = settle_compactly(members.join(texts.select("node", "room"), "node"))
 
     crowded = lookup(members.groupBy("cell").agg(F.ceil(F.sum("room")).alias("blocks")).where("blocks > 1"), "cell")
@@ -135,7 +138,7 @@ def _open_questions(members: DataFrame) -> DataFrame:
     """
     in_fringe, is_outside = F.col("private") > F.col("slack"), F.col("label") != F.col("largest")
     sizes = members.groupBy("cell", "label").agg(F.count_if(~in_fringe).alias("size"))
-    members = settle_compactly(_where_shared(sizes, "cell", F.max_by("label", "size").alias("largest")).attach(members))
+    members = settle_compactly(where_shared(sizes, "cell", F.max_by("label", "size").alias("largest")).attach(members))
 
     rest = members.where(in_fringe == is_outside)
     limits = rest.groupBy("cell").agg(
