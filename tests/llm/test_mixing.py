@@ -2,11 +2,11 @@
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
 
 from tests.llm import brute_force
-from tests.llm.samples import assert_columns_kept, odd_docs, with_clashing_columns
+from tests.llm.samples import assert_columns_kept, fields, odd_docs, with_clashing_columns
 from tests.support import assert_rows, frame, plan_of
 from tradewind.llm.mixing import emit_copies, plan_mix, weights_by_name, weights_in_turn
 
@@ -47,5 +47,16 @@ def test_named_weights_and_copies_do_not_depend_on_the_order_of_rows(spark):
     assert_rows(emit_copies(plan_mix(frame(spark, SOURCED, docs[::-1]).repartition(5), weigh)), mix)
 
 
+def test_a_row_that_makes_up_a_third_of_the_corpus_is_spread_over_the_tasks(spark, setting):
+    setting("spark.sql.shuffle.partitions", "8")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = [(number, "one two", "a") for number in range(1200)] + [(None, "one two", "b")] * 600
+    planned = plan_mix(frame(spark, SOURCED, docs), weights_by_name({"a": 1, "b": 1}))
+    result = planned.selectExpr("source", "copies", "spark_partition_id() AS task").toArrow().to_pylist()
+    assert Counter(fields(result, "source", "copies")) == {("a", 0): 300, ("a", 1): 900, ("b", 1): 300, ("b", 2): 300}
+    assert max(Counter(row["task"] for row in result if row["source"] == "b").values()) < 200
+
+
 def test_no_documents_give_no_rows(spark):
     assert plan_mix(frame(spark, SOURCED, []), weights_in_turn([1])).collect() == []

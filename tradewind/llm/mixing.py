@@ -8,11 +8,12 @@ document's size of its target. It is a range sort across the cluster, so no sour
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.llm.frames import lookup, unpacked
+from tradewind.llm.frames import lookup, unpacked, where_shared
 from tradewind.llm.words import WORD
+from tradewind.operators.joins import Dimension
 from tradewind.operators.numbering import number_rows, sort_for_numbering
 from tradewind.runtime import settle
 
@@ -53,8 +54,8 @@ def plan_mix(
     """
     key = F.struct(F.struct("source").alias("origin"), "doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")
-    sized = settle(docs.select(key, size)).withColumn("origin", F.col("key.origin"))
-    line, _ = number_rows(sort_for_numbering(sized, ["origin", "size", _draw("key", seed)]), first=0, name="place")
+    line = _lined_up(docs.select(key, size), ["key.origin", "size", _draw("key", seed)], "place")
+    line, repeated = line.withColumn("origin", F.col("key.origin")), where_shared(line, "key")
 
     sources = line.groupBy("origin").agg(F.sum("size").alias("source_size"), F.min("place").alias("first_place"))
     sources = settle(weigh(sources.withColumn("source", F.col("origin.source"))))
@@ -65,8 +66,7 @@ def plan_mix(
     crossed = F.floor(offset + (before + 1) * expected) - F.floor(offset + before * expected)
     line = line.withColumn("copies", F.least(crossed, F.lit(max_copies)).cast("int"))
 
-    rows = _numbering_repeats(docs.select(F.struct("*").alias("row"), key), F.to_json(F.col("row").dropFields("text")))
-    rows = rows.join(_numbering_repeats(line, F.col("place")), ["key", "repeat"])
+    rows = _with_places(docs.select(F.struct("*").alias("row"), key), line, repeated)
     return unpacked(rows, "size", "source_size", "target", "copies")
 
 
@@ -80,9 +80,20 @@ def _draw(column: str, seed: int) -> Column:
     return F.xxhash64(column, F.lit(seed))
 
 
-def _numbering_repeats(rows: DataFrame, order: Column) -> DataFrame:
-    """Tell apart the rows with the same source, id and text, so that each is joined with a place of its own."""
-    return rows.withColumn("repeat", F.row_number().over(Window.partitionBy("key").orderBy(order)))
+def _lined_up(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number rows from 0 in the given order. Ties are broken first, so that the range sort can divide them too."""
+    rows = settle(rows.withColumn(name, F.monotonically_increasing_id()))
+    return number_rows(sort_for_numbering(rows, [*order, name]), first=0, name=name)[0]
+
+
+def _with_places(rows: DataFrame, line: DataFrame, repeated: Dimension) -> DataFrame:
+    """Join each row with a place of its own. Rows with a `repeated` source, id and text take their places in turn."""
+    if repeated.is_empty:
+        return rows.join(line, "key")
+    single = repeated.attach(rows, "left_anti").join(repeated.attach(line, "left_anti"), "key")
+    repeats = _lined_up(repeated.attach(rows, "left_semi"), ["key", F.to_json(F.col("row").dropFields("text"))], "turn")
+    places = _lined_up(repeated.attach(line, "left_semi"), ["key", "place"], "turn")
+    return single.unionByName(repeats.join(places, ["key", "turn"]).drop("turn"))
 
 
 def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
