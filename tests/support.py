@@ -3,8 +3,10 @@
 import json
 import math
 import os
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -160,5 +162,20 @@ def rows_scanned(rows: DataFrame) -> int:
     return sum(leaves.apply(number).longMetric("numOutputRows").value() for number in range(leaves.size()))
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that, once the block has ended, holds the metrics of the stages that ran in it."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    numbers = {number for job in jobs for number in job.stageIds if context.statusTracker().getStageInfo(number)}
+    stages += map(context._jsc.sc().statusStore().lastStageAttempt, numbers)
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

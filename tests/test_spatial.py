@@ -1,5 +1,6 @@
 """The neighbour searches against a comparison of all pairs, on crowds, shared spots, a pole and the date line."""
 
+from functools import partial
 from itertools import product
 from random import Random
 
@@ -7,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import connected_sets, distance_km
-from tests.support import assert_rows, frame, plan_of
+from tests.support import assert_rows, frame, plan_of, stages_run
+from tradewind.operators import spatial
+from tradewind.operators.joins import Dimension
 from tradewind.operators.spatial import cluster_places, groups_in_reach, nearest_places
 
 
@@ -42,6 +45,18 @@ def test_nearest_places_are_exact_however_cells_are_divided(places, places_per_c
     assert_rows(found.select("seeker", "place", "distance_km"), expected)
 
 
+@pytest.mark.parametrize("limit_bytes", [0, 1 << 20])
+def test_more_pairs_take_more_tasks_and_give_the_same_neighbours(spark, places, monkeypatch, limit_bytes):
+    expected = nearest_places(places, places, 3, 25, places_per_cell=1000).toArrow()
+    tasks = 4 * spark.sparkContext.defaultParallelism + 8
+    monkeypatch.setattr(spatial, "PAIRS_PER_TASK", len(POINTS) * 8 * 64 // tasks)
+    monkeypatch.setattr(spatial, "Dimension", partial(Dimension, broadcast_limit_bytes=limit_bytes))
+    found = nearest_places(places, places, 3, 25, places_per_cell=64)
+    with stages_run(spark) as stages:
+        assert_rows(found, expected)
+    assert max(stage.numCompleteTasks() for stage in stages) >= tasks
+
+
 def test_seekers_are_never_dealt_out_by_cell_alone(places, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     grouped = groups_in_reach(places, places.withColumn("day", F.lit(1)), "day", 25)

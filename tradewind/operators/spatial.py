@@ -3,7 +3,7 @@
 Places are put into cubic cells in space. Places in sparse cells are compared directly. Crowded cells are divided
 again and again, and the bounding ball of each part shows whether it can still matter. Straight-line distances only
 rule parts out; every result is decided by the great-circle distance. The seekers of a cell never meet in one task:
-what they probe is sent to them.
+what they probe is sent to them. The number of tasks follows the number of pairs, so a task's memory does not.
 
 A frame of places has `place`, a unique and orderable identity, and `point`.
 """
@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from tradewind.functions.geo import AXES, chord_km, distance_km, straight_km, to_space
 from tradewind.operators.components import connected_components
 from tradewind.operators.joins import Dimension
-from tradewind.runtime import settle, union_all
+from tradewind.runtime import settle, settle_compactly, union_all
 
 PLACES_PER_CELL = 128
 PAIRS_PER_CELL_PAIR = 2048
+PAIRS_PER_TASK = 4_000_000
 
 _PARTS_PER_AXIS = 4
 _SLACK_KM = 1e-6
@@ -75,10 +76,17 @@ def _divide(places: DataFrame, cells: Dimension) -> DataFrame:
     return settle(divided.drop("box"))
 
 
-def _promising(probes: DataFrame, within: Sequence[str], wanted: int) -> DataFrame:
+def _tasks_for(probes: DataFrame, matches: int) -> int:
+    """How many tasks it takes to pair every probe with up to `matches` rows."""
+    cores = probes.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(probes.count() * matches / PAIRS_PER_TASK))
+
+
+def _promising(probes: DataFrame, within: Sequence[str], wanted: int, tasks: int) -> DataFrame:
     """Shrink each seeker's `reach` to where it is sure to find `wanted` places, and drop the cells beyond."""
     to_centre = straight_km(F.col("seeker_position"), F.col("box.centre"))
     rows = probes.withColumns({"near": to_centre - F.col("box.radius"), "far": to_centre + F.col("box.radius")})
+    rows = rows.where("near <= reach").repartition(tasks, *within, "seeker")
     per_seeker = Window.partitionBy(*within, "seeker")
     rows = rows.withColumn("enclosed", F.sum("box.size").over(per_seeker.orderBy("far")))
     enough_at = F.min(F.when(F.col("enclosed") >= wanted, F.col("far"))).over(per_seeker)
@@ -88,9 +96,10 @@ def _promising(probes: DataFrame, within: Sequence[str], wanted: int) -> DataFra
 def groups_in_reach(places: DataFrame, others: DataFrame, group: str, radius_km: float) -> DataFrame:
     """Repeat each place for every `group` of `others` in the cells around it, which includes all within the radius."""
     side = _search_side_km(radius_km)
-    occupied = _in_space(others).select(_cell(side).alias("cell"), group)
+    occupied = Dimension(_in_space(others).select(_cell(side).alias("cell"), group).distinct(), ["cell"])
     probes = _in_space(places).withColumn("cell", _cells_around(side))
-    return Dimension(occupied.distinct(), ["cell"]).attach(probes).select(*places.columns, group).distinct()
+    tasks = _tasks_for(probes, occupied.rows.select(group).distinct().count())
+    return occupied.attach_in_tasks(probes, tasks, ["place"]).select(*places.columns, group).distinct()
 
 
 def nearest_places(
@@ -106,13 +115,13 @@ def nearest_places(
     Returns `seeker`, `distance_km`, the candidate's columns and its `rank` from 1. Ties go to the smaller `place`.
     """
     side, keys = _search_side_km(radius_km), [*within, "cell"]
-    with_seeker = count + 1
+    with_seeker, by_seeker = count + 1, [*within, "seeker"]
 
     # Of many candidates on one spot, only the first few can win a tie.
     on_spot = Window.partitionBy(*within, "point.lon", "point.lat").orderBy("place")
     places = candidates.withColumn("rank", F.row_number().over(on_spot)).where(F.col("rank") <= with_seeker)
     places = settle(_in_space(places.drop("rank")).withColumn("cell", _cell(side)))
-    probes = _in_space(seekers).select(
+    probes = _in_space(settle(seekers.select(*within, "place", "point"))).select(
         *within,
         F.col("place").alias("seeker"),
         F.col("point").alias("seeker_point"),
@@ -125,17 +134,19 @@ def nearest_places(
     while True:
         is_crowded = (F.col("box.size") > places_per_cell) & (F.col("box.extent") > _SMALLEST_DIVISIBLE_KM)
         crowded = Dimension(_summarise(places, keys).where(is_crowded), keys)
+        tasks = _tasks_for(probes, max(places_per_cell, _PARTS_PER_AXIS ** len(AXES)))
+        sparse = places if crowded.is_empty else crowded.attach(places, "left_anti")
+        pairs.append(Dimension(sparse, keys).attach_in_tasks(probes, tasks, by_seeker))
         if crowded.is_empty:
-            pairs.append(Dimension(places, keys).attach(probes))
             break
-        pairs.append(Dimension(crowded.attach(places, "left_anti"), keys).attach(probes))
         places = _divide(places, crowded)
         parts = Dimension(_summarise(places, [*keys, "parent"]), [*within, "parent"])
-        deeper = parts.attach(probes.withColumnRenamed("cell", "parent"))
-        probes = settle(_promising(deeper, within, with_seeker).select(*probes.columns))
+        deeper = parts.attach_in_tasks(probes.withColumnRenamed("cell", "parent"), tasks, by_seeker)
+        probes = settle_compactly(_promising(deeper, within, with_seeker, tasks).select(*probes.columns))
 
+    may_count = straight_km(F.col("seeker_position"), F.col("position")) <= F.col("reach") + _SLACK_KM
     distance = distance_km(F.col("seeker_point"), F.col("point")).alias("distance_km")
-    measured = union_all(part.select("seeker", distance, *candidates.columns) for part in pairs)
+    measured = union_all(part.where(may_count).select("seeker", distance, *candidates.columns) for part in pairs)
     in_reach = measured.where((F.col("distance_km") <= radius_km) & (F.col("seeker") != F.col("place")))
     by_distance = Window.partitionBy(*within, "seeker").orderBy("distance_km", "place")
     return in_reach.withColumn("rank", F.row_number().over(by_distance)).where(F.col("rank") <= count)
