@@ -12,8 +12,9 @@ from tests.brute_force import connected_sets
 from tests.support import assert_rows, at, frame, messages, plan_of, rows_of
 from tradewind.dataset import SCHEMAS
 from tradewind.model import MESSAGE_SCHEMA, stored_schema
+from tradewind.operators import joins
 from tradewind.operators.components import connected_components
-from tradewind.operators.joins import Dimension, without_known
+from tradewind.operators.joins import Dimension, SparseDimension, without_known
 from tradewind.operators.numbering import number_rows, sort_for_numbering
 from tradewind.operators.offsets import missing_ranges, with_commit_time
 from tradewind.operators.readings import pool
@@ -43,6 +44,19 @@ def test_large_dimension_is_not_broadcast_and_splits_the_hot_key(spark, skewed_f
     assert max(hot_rows_by_task.values()) < hot_rows_by_task.total() / 2
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("most_blocks", [1, 1000])
+def test_sparse_dimension_is_exact_however_full_its_filter(spark, skewed_facts, monkeypatch, how, most_blocks):
+    monkeypatch.setattr(joins, "_MOST_BLOCKS", most_blocks)
+    rows = spark.range(1, 3000, 3).selectExpr("nullif(id, 4) AS key", "string(id) AS label")
+    assert_rows(SparseDimension(rows, ["key"]).attach(skewed_facts, how), skewed_facts.join(rows, "key", how))
+
+
+def test_sparse_dimension_refuses_keys_that_hash_differently(spark, skewed_facts):
+    with pytest.raises(ValueError, match="same types"):
+        SparseDimension(spark.range(9).selectExpr("int(id) AS key"), ["key"]).attach(skewed_facts)
+
+
 def test_without_known_takes_null_and_nan_for_values(spark):
     offered = frame(spark, "a string, b double", [("x", None), (None, math.nan), ("x", 1.0), ("x", 1.0), ("y", 0.0)])
     known = frame(spark, "a string, b double", [("x", None), ("x", None), (None, math.nan), ("y", -0.0)])

@@ -1,14 +1,16 @@
 """Set-up and upkeep of the regional tables: each job is safe to repeat, also after a stop."""
 
 import re
+from random import Random
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import StagedCrash, assert_rows, at, document, frame, messages, plan_of, rows_of
+from tests.support import StagedCrash, assert_rows, at, document, frame, messages, plan_of, rows_of, stages_run
 from tradewind.dataset import SCHEMAS
 from tradewind.model import EAST_ASIA, SOUTHEAST_ASIA, stored_schema
+from tradewind.operators.joins import ROWS_PER_SALT, Dimension
 from tradewind.plans.messages.backfill import backfill
 from tradewind.plans.messages.recovery import reload_rejects
 from tradewind.plans.tables.compaction import compact
@@ -45,6 +47,16 @@ def east(spark, deployment):
     return table
 
 
+@pytest.fixture
+def long_names(spark, east, monkeypatch):
+    """Made-up names that do not compress, stored once each from id 100, with no join side small enough to broadcast."""
+    monkeypatch.setattr(Dimension.__init__, "__defaults__", (0, ROWS_PER_SALT))
+    random = Random(5)
+    names = [random.randbytes(50).hex() for _ in range(5000)]
+    east.append_once(stored(spark, *[(row_id, name, 0, 1.0) for row_id, name in enumerate(names, 100)]), "long")
+    return names
+
+
 def files(table, condition="true"):
     return set(rows_of(table.read().where(condition).select(F.input_file_name())))
 
@@ -120,6 +132,16 @@ def test_corrections_rewrite_only_changed_days_and_nothing_the_second_time(spark
     assert spark.table(deployment.workspace.qualified("supplied_rejects")).count() == 1
 
 
+def test_corrections_do_not_shuffle_the_rows_that_they_leave_alone(spark, deployment, long_names):
+    corrections = supplied(spark, (1, long_names[7], 0, 8.0), (2, long_names[8], 0, 1.0), (3, "new", 0, 2.0))
+    with stages_run(spark) as stages:
+        report = rows_of(apply_corrections(deployment, corrections).select("id", "temperature", "action"))
+    concerned = [row for row in report if row[2] != "kept"]
+    assert_rows(concerned, [(107, 8.0, "updated"), (108, 1.0, "updated"), (5100, 2.0, "inserted")])
+    assert len(report) == 5006
+    assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < sum(map(len, long_names)) / 4
+
+
 def test_second_removal_of_repeats_writes_nothing(deployment, east):
     report = remove_repeats(deployment).select("id", "copies", "conflicting")
     assert_rows(report, [(5, 3, True), (6, 1, False), (9, 1, False)])

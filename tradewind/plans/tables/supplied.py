@@ -9,7 +9,7 @@ from tradewind.dataset import SCHEMAS, Dataset
 from tradewind.deployment import Deployment, Route
 from tradewind.functions.times import day_of, seconds_between
 from tradewind.model import MEASURES, READING_KEY, TOPICS
-from tradewind.operators.joins import Dimension
+from tradewind.operators.joins import Dimension, SparseDimension
 from tradewind.operators.observations import violation
 from tradewind.operators.series import nearest_in_time
 from tradewind.runtime import union_all
@@ -52,14 +52,15 @@ def apply_corrections(deployment: Deployment, supplied: DataFrame) -> DataFrame:
     def correct(route: Route) -> DataFrame:
         table, types = route.file_table(), route.destination.schema
         values = [F.max_by(F.col(measure).cast(types[measure]), "entry_id").alias(measure) for measure in MEASURES]
-        latest = route.select(valid).groupBy(*READING_KEY)
-        latest = Dimension(latest.agg(F.max("entry_id").alias("entry_id"), F.struct(*values).alias("new")), READING_KEY)
+        per_key = route.select(valid).groupBy(*[F.col(key).cast(types[key]).alias(key) for key in READING_KEY])
+        latest = per_key.agg(F.max("entry_id").alias("entry_id"), F.struct(*values).alias("new"))
+        latest = SparseDimension(latest, READING_KEY)
 
         days = latest.rows.agg(F.collect_set(day_of("time"))).first()[0]
-        matched = latest.attach(table.read().where(F.col("day").isin(days)), "left")
+        matched = latest.attach(table.read().where(F.col("day").isin(days)), "left", grouped_by=["day"])
         matched = matched.withColumn("differs", F.col("new") != F.struct(*MEASURES))
         corrected = {name: F.when(F.isnull("new"), F.col(name)).otherwise(F.col("new")[name]) for name in MEASURES}
-        table.rewrite(matched.withColumns(corrected), changed=F.col("differs"), grouped=latest.is_small)
+        table.rewrite(matched.withColumns(corrected), changed=F.col("differs"), grouped=True)
 
         stored_keys = latest.attach(route.destination.read_days(days).select(*READING_KEY), "left_semi").distinct()
         unmatched = latest.rows.join(stored_keys, READING_KEY, "left_anti").select(*READING_KEY, "entry_id", "new.*")
