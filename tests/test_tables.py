@@ -150,6 +150,15 @@ def test_second_removal_of_repeats_writes_nothing(deployment, east):
     assert files(east) == after_first_run
 
 
+def test_removal_of_repeats_does_not_shuffle_the_rows_stored_once(spark, deployment, east, long_names):
+    east.append_once(stored(spark, (9000, long_names[7], 0, 1.0)), "replay")
+    with stages_run(spark) as stages:
+        report = rows_of(remove_repeats(deployment).select("id", "copies", "conflicting"))
+    assert_rows([row for row in report if row[1] > 1], [(5, 3, True), (9000, 2, False)])
+    assert len(report) == east.read().count() == 5003
+    assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < sum(map(len, long_names)) / 4
+
+
 def test_second_merge_adds_neither_rows_nor_rejects(spark, deployment, east):
     values = [document("a", "JP"), document("d", "JP", celsius=1), document("d", "JP", celsius=2), b"foo"]
     for _ in range(2):

@@ -9,7 +9,7 @@ from tradewind.dataset import Dataset
 from tradewind.deployment import Deployment, Route
 from tradewind.functions.times import day_of, moment
 from tradewind.model import CITY, MEASURES, READING_KEY, reading_schema, stored_schema
-from tradewind.operators.joins import Dimension
+from tradewind.operators.joins import SparseDimension, possible_repeats
 from tradewind.operators.numbering import number_rows, sort_for_numbering
 from tradewind.runtime import union_all
 from tradewind.sources.tables import Table
@@ -21,7 +21,8 @@ ARCHIVE_BEFORE = datetime(2025, 7, 15)
 def _repeated_readings(rows: DataFrame) -> DataFrame:
     """Each city and time stored more than once: its `last_id`, its `copies` and whether they are `conflicting`."""
     differ = [f"NOT min({name}) <=> max({name}) OR count({name}) BETWEEN 1 AND count(*) - 1" for name in MEASURES]
-    groups = rows.groupBy(*READING_KEY).agg(
+    candidates = possible_repeats(rows, READING_KEY)
+    groups = candidates.groupBy(*READING_KEY).agg(
         F.max("id").alias("last_id"), F.count("*").alias("copies"), F.expr(" OR ".join(differ)).alias("conflicting")
     )
     return groups.where("copies > 1")
@@ -35,10 +36,11 @@ def remove_repeats(deployment: Deployment) -> DataFrame:
 
     def clean(route: Route) -> DataFrame:
         table = route.file_table()
-        repeats = Dimension(_repeated_readings(table.read()), READING_KEY)
+        repeats = SparseDimension(_repeated_readings(table.read()), READING_KEY)
         if not repeats.is_empty:
-            touched = repeats.attach(table.read_partitions_of(repeats.rows.select(day_of("time").alias("day"))), "left")
-            table.overwrite_partitions(touched.where("(id < last_id) IS NOT TRUE"), grouped=repeats.is_small)
+            on_their_days = table.read_partitions_of(repeats.rows.select(day_of("time").alias("day")))
+            touched = repeats.attach(on_their_days, "left", grouped_by=["day"])
+            table.overwrite_partitions(touched.where("(id < last_id) IS NOT TRUE"), grouped=True)
         kept = route.read()
         report = repeats.attach(kept, "left").select(*kept.columns, "copies", "conflicting")
         return report.fillna({"copies": 1, "conflicting": False})
